@@ -37,24 +37,24 @@ def _range_numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     sort_cols = [F.col(k) for k in keys] + list(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .sortWithinPartitions(*sort_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_rk_mid", F.monotonically_increasing_id()))
     ranged = checkpointed(ranged)
     return (ranged
-            .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-            .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-            .drop("_mid"))
+            .withColumn("_rk_part", F.shiftright(F.col("_rk_mid"), _LOCAL_BITS))
+            .withColumn("_rk_local", F.col("_rk_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+            .drop("_rk_mid"))
 
 
 def _offset_positions(ranged: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    firsts = ranged.groupBy("_part", *keys).agg(
-        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    firsts = ranged.groupBy("_rk_part", *keys).agg(
+        F.min("_rk_local").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n"))
+    w = Window.partitionBy(*keys).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(w), F.lit(0)))
     # offsets has at most (partitions + groups) rows; callers keep groups bounded.
-    joined = ranged.join(F.broadcast(offsets.drop("_n")), ["_part", *keys])
+    joined = ranged.join(F.broadcast(offsets.drop("_rk_n")), ["_rk_part", *keys])
     return (joined
-            .withColumn(out, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("int"))
-            .drop("_part", "_local", "_first", "_before"))
+            .withColumn(out, (F.col("_rk_before") + F.col("_rk_local") - F.col("_rk_first") + 1).cast("int"))
+            .drop("_rk_part", "_rk_local", "_rk_first", "_rk_before"))
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "position",
@@ -91,15 +91,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start: Column
     such as the last id already used, given as a literal or scalar column.
     """
     ranged = _range_numbered(df, [], order, partitions)
-    counts = ranged.groupBy("_part").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("_rk_part").agg(F.min("_rk_local").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n"))
+    w = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: a tiny table, and its window runs on a tiny input
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    offsets = counts.withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(w), F.lit(0))).drop("_rk_n")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (start_col + F.col("_before") + F.col("_local") - F.col("_first") + 1)
+    return (ranged.join(F.broadcast(offsets), "_rk_part")
+            .withColumn(out, (start_col + F.col("_rk_before") + F.col("_rk_local") - F.col("_rk_first") + 1)
                         .cast("long"))
-            .drop("_part", "_local", "_first", "_before"))
+            .drop("_rk_part", "_rk_local", "_rk_first", "_rk_before"))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], by: str, cols: Sequence[str]) -> DataFrame:
@@ -108,6 +108,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], by: str, cols: Sequence[st
     An aggregate, not a window: partial aggregation collapses a hot key before
     the shuffle.
     """
-    picked = F.min(F.struct(F.col(by).alias("_by"), *[F.col(c) for c in cols])).alias("_first")
+    picked = F.min(F.struct(F.col(by).alias("_by"), *[F.col(c) for c in cols])).alias("_rk_first")
     out = df.groupBy(*keys).agg(picked)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols])

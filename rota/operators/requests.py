@@ -184,12 +184,12 @@ def lateness(log: DataFrame, min_seconds: int = 60, partitions: int | None = Non
     """
     rows = log.select("seq", "ts").dropDuplicates(["seq"])
     ranged = _range_numbered(rows, [], [F.col("seq")], partitions)
-    w_local = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    w_local = Window.partitionBy("_rk_part").orderBy("_rk_local").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_prev_local", F.max("ts").over(w_local))
-    part_max = ranged.groupBy("_part").agg(F.max("ts").alias("_pmax"))
-    w_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = part_max.select("_part", F.max("_pmax").over(w_parts).alias("_prev_parts"))
-    j = local.join(F.broadcast(before), "_part")
+    part_max = ranged.groupBy("_rk_part").agg(F.max("ts").alias("_pmax"))
+    w_parts = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = part_max.select("_rk_part", F.max("_pmax").over(w_parts).alias("_prev_parts"))
+    j = local.join(F.broadcast(before), "_rk_part")
     prev = F.greatest(F.col("_prev_local"), F.col("_prev_parts"))
     lag = F.timestamp_diff("SECOND", F.col("ts"), prev)
     return (j.withColumn("lag_seconds", lag.cast("long"))
