@@ -91,12 +91,14 @@ def strict_int(text: Column) -> Column:
 
 
 def lenient_date(text: Column) -> Column:
-    """Date of a lenient year-month-day text, or null for impossible or out-of-range dates."""
+    """Date of a lenient year-month-day text, or null for impossible or out-of-range dates.
+
+    Every step is null-safe (``try_`` casts and parses), because Spark may
+    evaluate shared sub-expressions before the guarding condition.
+    """
     ok = text.rlike(LENIENT_DATE_PATTERN)
     year = F.regexp_extract(text, LENIENT_DATE_PATTERN, 1).try_cast("long")
-    month = F.regexp_extract(text, LENIENT_DATE_PATTERN, 2).cast("int")
-    day = F.regexp_extract(text, LENIENT_DATE_PATTERN, 3).cast("int")
-    plausible = ok & year.between(1, 9999) & month.between(1, 12) & (day >= 1)
-    first = F.make_date(year.cast("int"), month, F.lit(1))
-    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)),
-                                    F.make_date(year.cast("int"), month, day)))
+    month = F.regexp_extract(text, LENIENT_DATE_PATTERN, 2).try_cast("int")
+    day = F.regexp_extract(text, LENIENT_DATE_PATTERN, 3).try_cast("int")
+    canonical = F.format_string("%04d-%02d-%02d", year, month, day)
+    return F.when(ok & year.between(1, 9999), F.try_to_date(canonical, "yyyy-MM-dd"))

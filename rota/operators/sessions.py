@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rota.functions import dates as D
-from rota.functions import text as X
 from rota.operators.ordering import number_rows
 
 SESSION_COLUMNS = ["id", "account_id", "session_token", "created_at", "expires_at", "csrf_token"]
@@ -65,20 +64,20 @@ def close_sessions(sessions: DataFrame, logouts: DataFrame):
 def open_sessions(sessions: DataFrame, grants: DataFrame, last_id=None):
     """New one-day sessions for ``grants`` (``seq, ts, account_id, session_token, csrf_token``).
 
-    Returns ``(new session rows with seq, outcomes)``. Over-long tokens are
-    ``too_long`` and open nothing; others get ids after ``last_id`` (default:
-    the highest session id) in seq order.
+    Returns ``(new session rows with seq, outcomes)``. Tokens longer than the
+    store's limits are ``too_long`` and open nothing; others are stored as
+    supplied and get ids after ``last_id`` (default: the highest session id) in
+    seq order.
     """
-    bad = X.too_long(F.col("session_token"), TOKEN_LIMIT) | X.too_long(F.col("csrf_token"), CSRF_LIMIT)
+    bad = (F.length("session_token") > TOKEN_LIMIT) | (F.length("csrf_token") > CSRF_LIMIT)
     judged = grants.withColumn("outcome", F.when(bad, "too_long").otherwise("ok"))
     if last_id is None:
         last_id = F.coalesce(sessions.select(F.max("id")).scalar(), F.lit(0))
     opened = number_rows(judged.filter(F.col("outcome") == "ok"), [F.col("seq")], "id", last_id)
     rows = opened.select(
         "id", "seq", "account_id",
-        X.fit(F.col("session_token"), TOKEN_LIMIT).alias("session_token"),
-        F.col("ts").alias("created_at"), D.plus_one_day(F.col("ts")).alias("expires_at"),
-        X.fit(F.col("csrf_token"), CSRF_LIMIT).alias("csrf_token"))
+        "session_token", F.col("ts").alias("created_at"),
+        D.plus_one_day(F.col("ts")).alias("expires_at"), "csrf_token")
     return rows, judged.select("seq", "outcome")
 
 
@@ -127,3 +126,18 @@ SELECT id, account_id, expires_at,
        CAST(date_diff('microsecond', expires_at, TIMESTAMP '2024-02-01 00:00:00') // 86400000000 AS INTEGER)
          AS age_days
 FROM sessions WHERE expires_at <= TIMESTAMP '2024-02-01 00:00:00'"""
+
+OPEN_LOGIN_SESSIONS_SQL = """
+WITH e AS (SELECT email, min(account_id) AS account_id FROM email_password_logins GROUP BY 1),
+ok AS (SELECT l.*, e.account_id FROM login_attempts l JOIN e USING (email)
+       WHERE l.password_ok AND length(session_token) <= 44 AND length(csrf_token) <= 24)
+SELECT (SELECT max(id) FROM sessions) + row_number() OVER (ORDER BY seq) AS id, seq, account_id,
+       session_token, ts AS created_at, ts + INTERVAL 1 DAY AS expires_at, csrf_token FROM ok"""
+
+CLOSE_SESSIONS_SQL = """
+WITH lo AS (SELECT DISTINCT seq, ts, session_token FROM request_log
+            WHERE method = 'POST' AND split_part(path, '?', 1) = '/core/auth/logout'),
+m AS (SELECT lo.seq, s.id, row_number() OVER (PARTITION BY lo.seq ORDER BY s.id) AS rn
+      FROM lo JOIN sessions s ON s.session_token = lo.session_token AND lo.ts < s.expires_at
+       AND (s.created_at IS NULL OR s.created_at <= lo.ts))
+SELECT * FROM sessions WHERE id NOT IN (SELECT id FROM m WHERE rn = 1)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rota.operators import accounts as acc
 from rota.operators import logins as lg
+from rota.operators import sessions as ss
 from rota.plans import accounts as plans
 from rota.sources.schemas import SCHEMAS
 from rota.sources.tables import read_current, read_table
@@ -22,6 +23,7 @@ T = dt.datetime
     ("change_passwords", lg.CHANGE_PASSWORDS_SQL),
     ("email_case_collisions", lg.EMAIL_CASE_COLLISIONS_SQL),
     ("account_summary", acc.ACCOUNT_SUMMARY_SQL),
+    ("open_login_sessions", ss.OPEN_LOGIN_SESSIONS_SQL),
 ])
 def test_login_jobs_match_sql(spark, small_root, odd_root, name, sql):
     for root in (small_root, odd_root):

@@ -22,6 +22,7 @@ T = dt.datetime
     ("daily_active_accounts", rq.DAILY_ACTIVE_ACCOUNTS_SQL),
     ("top_request_tokens", rq.TOP_REQUEST_TOKENS_SQL),
     ("request_lateness", rq.REQUEST_LATENESS_SQL),
+    ("close_sessions", ss.CLOSE_SESSIONS_SQL),
 ])
 def test_session_jobs_match_sql(spark, small_root, odd_root, name, sql):
     for root in (small_root, odd_root):
