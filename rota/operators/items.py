@@ -44,7 +44,8 @@ def valid_commands(commands: DataFrame, ops=OPS) -> DataFrame:
 def command_effects(rows: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
     """Each distinct task row with its replay result: ``deleted`` and ``new_due``.
 
-    ``new_due`` is null when no valid command changes the row. Repeated
+    ``new_due`` is null when no valid command changes the row; ``matched``
+    tells whether any valid command names the row. Repeated
     deliveries do not matter: every aggregate here is idempotent.
     """
     valid = valid_commands(commands, ops)
@@ -69,8 +70,9 @@ def command_effects(rows: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
     completion_wins = c_seq.isNotNull() & (r_seq.isNull() | (c_seq > r_seq))
     new_due = (F.when(completion_wins, F.date_add(F.col("_c.day"), F.col("cooldown_days")))
                .when(r_seq.isNotNull(), F.col("_r.day")))
+    matched = F.col("_c").isNotNull() | F.col("_r").isNotNull() | F.col("_deleted").isNotNull()
     return per_row.select(*ITEM_COLUMNS, F.coalesce(F.col("_deleted"), F.lit(False)).alias("deleted"),
-                          new_due.alias("new_due"))
+                          new_due.alias("new_due"), matched.alias("matched"))
 
 
 def apply_commands(items: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
