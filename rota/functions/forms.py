@@ -1,4 +1,9 @@
-"""Form bodies as arrays of decoded name/value pairs, all on the JVM side."""
+"""Form bodies as parallel arrays of decoded names and values, all on the JVM side.
+
+The body is split and decoded once per row (two ``transform`` calls); field
+lookups then use the built-in, code-generated ``array_position`` and
+``array_remove`` instead of a lambda per field.
+"""
 
 from __future__ import annotations
 
@@ -8,29 +13,30 @@ from pyspark.sql import functions as F
 from rota.functions.text import percent_decode
 
 
-def form_pairs(body: Column) -> Column:
-    """``array<struct<name, value>>`` of an URL-encoded body; a null body gives an empty array.
+def _parts(body: Column) -> Column:
+    return F.filter(F.split(F.coalesce(body, F.lit("")), "&"), lambda p: p != F.lit(""))
 
-    Pairs are separated by '&'; a pair without '=' is a name with an empty value;
-    empty pairs are skipped. Names and values are percent-decoded with '+' as space.
-    """
-    parts = F.filter(F.split(F.coalesce(body, F.lit("")), "&"), lambda p: p != F.lit(""))
 
-    def pair(p: Column) -> Column:
-        eq = F.instr(p, "=")
-        name = F.when(eq > 0, F.substring_index(p, "=", 1)).otherwise(p)
-        value = F.when(eq > 0, F.substr(p, eq + 1)).otherwise(F.lit(""))
-        return F.struct(percent_decode(name, True).alias("name"),
-                        percent_decode(value, True).alias("value"))
+def form_names(body: Column) -> Column:
+    """Decoded field names of an URL-encoded body, in order ('+' is a space)."""
+    def name(p: Column) -> Column:
+        return percent_decode(F.when(F.instr(p, "=") > 0, F.substring_index(p, "=", 1)).otherwise(p), True)
+    return F.transform(_parts(body), name)
 
-    return F.transform(parts, pair)
+
+def form_values(body: Column) -> Column:
+    """Decoded field values, aligned with :func:`form_names`; a pair without '=' has an empty value."""
+    def value(p: Column) -> Column:
+        eq = F.instr(p, "=")
+        return percent_decode(F.when(eq > 0, F.substr(p, eq + 1)).otherwise(F.lit("")), True)
+    return F.transform(_parts(body), value)
 
 
-def field_count(pairs: Column, name: str) -> Column:
-    return F.size(F.filter(pairs, lambda kv: kv["name"] == F.lit(name)))
+def field_count(names: Column, name: str) -> Column:
+    return F.size(names) - F.size(F.array_remove(names, F.lit(name)))
 
 
-def field_value(pairs: Column, name: str) -> Column:
+def field_value(names: Column, values: Column, name: str) -> Column:
     """Value of field ``name`` when it occurs exactly once, else null."""
-    matches = F.filter(pairs, lambda kv: kv["name"] == F.lit(name))
-    return F.when(F.size(matches) == 1, matches.getItem(0)["value"])
+    at = F.array_position(names, F.lit(name))
+    return F.when(field_count(names, name) == 1, F.try_element_at(values, at.cast("int")))

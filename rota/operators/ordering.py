@@ -57,6 +57,27 @@ def _offset_positions(ranged: DataFrame, keys: Sequence[str], out: str) -> DataF
             .drop("_rk_part", "_rk_local", "_rk_first", "_rk_before"))
 
 
+def _window_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Number distinct rows per group with one window; exact repeats share a rank and collapse."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn("_rk_rank", F.rank().over(w))
+            .withColumn("_rk_row", F.row_number().over(w))
+            .withColumn(out, F.dense_rank().over(w).cast("int"))
+            .filter(F.col("_rk_rank") == F.col("_rk_row"))
+            .drop("_rk_rank", "_rk_row"))
+
+
+def hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> list:
+    """Groups of ``keys`` holding more than ``hot_rows`` rows.
+
+    A partially aggregated count; at most ``count(df) / hot_rows`` groups can
+    qualify, so the list is small by construction and safe to bring to the
+    driver and broadcast.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rk_rows"))
+    return sizes.filter(F.col("_rk_rows") > hot_rows).select(*keys).collect()
+
+
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "position",
               hot_rows: int = HOT_GROUP_ROWS, partitions: int | None = None) -> DataFrame:
     """Distinct rows of ``df`` numbered 1..n without gaps within each ``keys`` group.
@@ -65,21 +86,14 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out:
     every column not in ``keys``), so exact repeats collapse to one row.
     """
     keys = list(keys)
-    sizes = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-             .filter(F.col("_rows") > hot_rows).select(*keys, F.lit(True).alias("_hot")))
-    # At most count(df) / hot_rows groups qualify: a bounded list, safe to broadcast.
-    tagged = df.join(F.broadcast(sizes), keys, "left")
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    small = (tagged.filter(F.col("_hot").isNull()).drop("_hot")
-             .withColumn("_rank", F.rank().over(w))
-             .withColumn("_row", F.row_number().over(w))
-             .withColumn(out, F.dense_rank().over(w).cast("int"))
-             .filter(F.col("_rank") == F.col("_row"))
-             .drop("_rank", "_row"))
-
-    hot_rows_df = tagged.filter(F.col("_hot").isNotNull()).drop("_hot").dropDuplicates()
-    big = _offset_positions(_range_numbered(hot_rows_df, keys, order, partitions), keys, out)
+    hot = hot_groups(df, keys, hot_rows)
+    if not hot:
+        return _window_positions(df, keys, order, out)
+    key_schema = df.select(*keys).schema
+    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, key_schema))
+    small = _window_positions(df.join(hot_df, keys, "left_anti"), keys, order, out)
+    big_rows = df.join(hot_df, keys, "left_semi").dropDuplicates()
+    big = _offset_positions(_range_numbered(big_rows, keys, order, partitions), keys, out)
     return small.unionByName(big)
 
 

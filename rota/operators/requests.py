@@ -76,19 +76,19 @@ def decode(log: DataFrame) -> DataFrame:
     rows = log.dropDuplicates(["seq"])
     op, segment = route(F.col("method"), F.col("path"))
     staged = rows.select("seq", "ts", "session_token", op.alias("op"), segment.alias("_seg"),
-                         forms.form_pairs(F.col("body")).alias("_kv"))
-    kv = F.col("_kv")
+                         forms.form_names(F.col("body")).alias("_names"),
+                         forms.form_values(F.col("body")).alias("_values"))
+    names, values = F.col("_names"), F.col("_values")
+    staged = staged.withColumn("_due", D.lenient_date(forms.field_value(names, values, "due_date")))
     item_id = D.strict_int(X.percent_decode(F.col("_seg"), plus_is_space=False))
     has_id = F.col("op").isin("complete", "reschedule", "delete")
-    due_text = forms.field_value(kv, "due_date")
-    form_ok = F.lit(True)
     checks = None
     for name, fields in REQUIRED_FIELDS.items():
         ok = F.lit(True)
         for f in fields:
-            ok = ok & (forms.field_count(kv, f) == 1)
+            ok = ok & (forms.field_count(names, f) == 1)
         if name == "reschedule":
-            ok = ok & D.lenient_date(due_text).isNotNull()
+            ok = ok & F.col("_due").isNotNull()
         checks = F.when(F.col("op") == name, ok) if checks is None else checks.when(F.col("op") == name, ok)
     form_ok = checks.otherwise(F.lit(True))
     problem = (F.when(F.col("op").isNull(), "not_found")
@@ -98,14 +98,14 @@ def decode(log: DataFrame) -> DataFrame:
     clean = F.col("problem").isNull()
 
     def field(name: str, ops: tuple[str, ...]) -> Column:
-        return F.when(clean & F.col("op").isin(*ops), forms.field_value(kv, name))
+        return F.when(clean & F.col("op").isin(*ops), forms.field_value(names, values, name))
 
     return judged.select(
         "seq", "ts", "session_token", "op",
         F.when(clean & has_id, item_id).alias("item_id"),
         field("title", ("create",)).alias("title"),
         field("cooldown", ("create",)).alias("cooldown"),
-        F.when(clean & (F.col("op") == "reschedule"), D.lenient_date(due_text)).alias("due_date"),
+        F.when(clean & (F.col("op") == "reschedule"), F.col("_due")).alias("due_date"),
         field("email", ("add_login", "login")).alias("email"),
         field("csrf_token", CSRF_OPS).alias("form_csrf_token"),
         "problem",
@@ -116,10 +116,12 @@ def due_date_texts(log: DataFrame) -> DataFrame:
     """Reschedule requests whose body holds exactly one due_date: its text and lenient parse."""
     rows = log.dropDuplicates(["seq"])
     op, _ = route(F.col("method"), F.col("path"))
-    kv = forms.form_pairs(F.col("body"))
     staged = (rows.filter(op == "reschedule")
-              .select("seq", forms.field_value(kv, "due_date").alias("text"),
-                      (forms.field_count(kv, "due_date") == 1).alias("_one")))
+              .select("seq", forms.form_names(F.col("body")).alias("_names"),
+                      forms.form_values(F.col("body")).alias("_values")))
+    names, values = F.col("_names"), F.col("_values")
+    staged = staged.select("seq", forms.field_value(names, values, "due_date").alias("text"),
+                           (forms.field_count(names, "due_date") == 1).alias("_one"))
     return staged.filter("_one").select("seq", "text", D.lenient_date(F.col("text")).alias("due_date"))
 
 

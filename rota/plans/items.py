@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.operators import board, items
+from rota.session import checkpointed
 from rota.sources.tables import read_table, write_and_publish
 
 TODAY = "2024-01-15"
@@ -50,10 +51,11 @@ def foreign_item_commands(spark: SparkSession, root: str) -> DataFrame:
 def touched_account_boards(spark: SparkSession, root: str, today: str = TODAY) -> DataFrame:
     """Boards after the commands, only for accounts whose commands changed something."""
     stored, commands = _tables(spark, root)
-    new = items.apply_commands(stored, commands)
     touched = (items.command_outcomes(stored, commands).filter(F.col("outcome") == "ok")
                .select("account_id").distinct())
-    return board.boards_for(new, touched, today)
+    # the new table is what a daily run writes; the board reads it back from there
+    new = checkpointed(items.apply_commands(stored, commands).join(touched, "account_id", "left_semi"))
+    return board.due_board(new, today)
 
 
 def end_of_day_tables(spark: SparkSession, root: str):
@@ -68,7 +70,8 @@ def end_of_day_tables(spark: SparkSession, root: str):
 def end_of_day_board(spark: SparkSession, root: str, today: str = END_OF_DAY) -> DataFrame:
     """Every account's board after the month's creations and commands."""
     new, _, _ = end_of_day_tables(spark, root)
-    return board.due_board(new, today)
+    # the new table is what a daily run writes; the board reads it back from there
+    return board.due_board(checkpointed(new), today)
 
 
 def run_end_of_day(spark: SparkSession, root: str, out_base: str, version: str | None = None):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rota.operators import items as item_ops
 from rota.operators import requests as request_ops
 from rota.operators import sessions as session_ops
+from rota.session import checkpointed
 from rota.sources.schemas import STORE_TABLES
 from rota.sources.tables import read_table, write_and_publish
 
@@ -35,7 +36,10 @@ NEEDS_SECRETS = ("login", "add_login", "change_password", "bootstrap")
 def replay_log(tables: dict[str, DataFrame], log: DataFrame):
     """Returns ``(new store tables, outcomes)``; outcomes are ``seq, op, account_id, outcome``."""
     items, sessions, accounts = tables["upkeep_items"], tables["sessions"], tables["accounts"]
-    judged = request_ops.authorize(log, sessions)
+    # decoded and authorized once: four handlers and the outcome table read it
+    judged = checkpointed(request_ops.authorize(log, sessions).select(
+        "seq", "ts", "session_token", "op", "authenticated", "account_id", "outcome",
+        "item_id", "title", "cooldown", "due_date"))
     passed = judged.filter(F.col("outcome") == "ok")
 
     creates = passed.filter(F.col("op") == "create").select("seq", "ts", "account_id", "title", "cooldown")
