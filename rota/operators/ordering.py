@@ -114,14 +114,3 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start: Column
             .withColumn(out, (start_col + F.col("_rk_before") + F.col("_rk_local") - F.col("_rk_first") + 1)
                         .cast("long"))
             .drop("_rk_part", "_rk_local", "_rk_first", "_rk_before"))
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], by: str, cols: Sequence[str]) -> DataFrame:
-    """For each ``keys`` group, the ``cols`` of the row with the lowest ``by``.
-
-    An aggregate, not a window: partial aggregation collapses a hot key before
-    the shuffle.
-    """
-    picked = F.min(F.struct(F.col(by).alias("_by"), *[F.col(c) for c in cols])).alias("_rk_first")
-    out = df.groupBy(*keys).agg(picked)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols])
