@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rota.functions import dates as D
 from rota.functions import text as X
+from rota.operators.board import board_sql
 from rota.operators.ordering import number_rows
 
 ITEM_COLUMNS = ["id", "account_id", "description", "cooldown_days", "due"]
@@ -229,3 +230,28 @@ f AS (SELECT * FROM c WHERE id IN (SELECT id FROM upkeep_items)
 SELECT f.account_id, count(DISTINCT f.seq) AS foreign_commands,
        count(DISTINCT u.account_id) AS owners, min(f.ts) AS first_seen
 FROM f JOIN upkeep_items u ON u.id = f.id GROUP BY f.account_id"""
+
+
+def _subquery(sql: str) -> str:
+    return "(" + sql + ")"
+
+
+def touched_boards_sql(today: str) -> str:
+    """DuckDB SQL of the boards of accounts with at least one ok command, after the replay."""
+    replayed = replay_sql()
+    touched = ("SELECT DISTINCT account_id FROM " + _subquery(ITEM_COMMAND_OUTCOMES_SQL)
+               + " WHERE outcome = 'ok'")
+    source = f"(SELECT * FROM {_subquery(replayed)} WHERE account_id IN ({touched}))"
+    return board_sql(source, today)
+
+
+def end_of_day_sql(today: str) -> str:
+    """DuckDB SQL of every board after the creations and the command replay."""
+    created = ("SELECT id, account_id, description, cooldown_days, due FROM "
+               + _subquery(CREATE_ITEMS_SQL) + " WHERE outcome = 'ok'")
+    source = f"(SELECT * FROM {_subquery(replay_sql())} UNION ALL {created})"
+    return board_sql(source, today)
+
+
+TOUCHED_ACCOUNT_BOARDS_SQL = touched_boards_sql("2024-01-15")
+END_OF_DAY_BOARD_SQL = end_of_day_sql("2024-02-01")

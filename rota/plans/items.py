@@ -90,8 +90,12 @@ def run_end_of_day(spark: SparkSession, root: str, out_base: str, version: str |
 
 def run_item_commands(spark: SparkSession, root: str, out_base: str, ops=items.OPS,
                       version: str | None = None):
-    """Apply the command feed (optionally only some ops) and publish the new task table."""
+    """Apply the command feed (optionally only some ops) and publish the new task table.
+
+    With a subset of ops, only commands of those ops are judged and reported.
+    """
     stored, commands = _tables(spark, root)
+    commands = commands.filter(F.col("op").isin(*ops))
     return write_and_publish(spark, out_base, {
         "upkeep_items": items.apply_commands(stored, commands, ops),
         "item_command_outcomes": items.command_outcomes(stored, commands, ops),

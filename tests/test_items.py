@@ -21,6 +21,8 @@ T = dt.datetime
     ("item_command_outcomes", items.ITEM_COMMAND_OUTCOMES_SQL),
     ("create_items", items.CREATE_ITEMS_SQL),
     ("foreign_item_commands", items.FOREIGN_ITEM_COMMANDS_SQL),
+    ("touched_account_boards", items.TOUCHED_ACCOUNT_BOARDS_SQL),
+    ("end_of_day_board", items.END_OF_DAY_BOARD_SQL),
 ])
 def test_item_jobs_match_sql(spark, small_root, odd_root, name, sql):
     for root in (small_root, odd_root):

@@ -205,3 +205,18 @@ def test_approx_active_within_five_percent(spark, small_root):
 def test_lateness_with_many_partitions_matches_single(spark, small_root):
     log = read_table(spark, small_root, "request_log")
     assert rows_of_spark(rq.lateness(log, 60, partitions=13)) == rows_of_spark(rq.lateness(log, 60, partitions=1))
+
+
+def test_route_day_report_counts_authorized_rows(spark, small_root):
+    import collections
+    rows = rq.authorize(read_table(spark, small_root, "request_log"),
+                        read_table(spark, small_root, "sessions")).collect()
+    want = collections.Counter()
+    guests = collections.Counter()
+    for r in rows:
+        key = (r.ts.date(), r.op, r.outcome)
+        want[key] += 1
+        guests[key] += 0 if r.authenticated else 1
+    got = {(r.day, r.op, r.outcome): (r.requests, r.guests)
+           for r in plans.requests_by_route_day(spark, small_root).collect()}
+    assert got == {k: (want[k], guests[k]) for k in want}
