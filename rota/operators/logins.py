@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rota.functions import dates as D
 from rota.functions import text as X
 from rota.operators.ordering import number_rows
+from rota.operators.skew import HOT_KEY_ROWS, split_join
 from rota.session import checkpointed
 
 EMAIL_LIMIT = 255
@@ -35,13 +36,15 @@ def login_methods(accounts: DataFrame, logins: DataFrame) -> DataFrame:
                     F.col("email").isNull().alias("can_add_login")))
 
 
-def login_outcomes(attempts: DataFrame, logins: DataFrame) -> DataFrame:
+def login_outcomes(attempts: DataFrame, logins: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``seq, outcome, account_id, email`` of each attempt: ok, unknown_email or wrong_password.
 
-    The typed email must equal a stored one byte for byte.
+    The typed email must equal a stored one byte for byte. Emails with more
+    than ``hot_rows`` attempts (a targeted shared login) are split off the
+    shuffled join.
     """
-    by_email = logins.groupBy("email").agg(F.min("account_id").alias("account_id"))
-    j = attempts.join(by_email, "email", "left")
+    by_email = logins.groupBy(F.col("email").alias("_email")).agg(F.min("account_id").alias("account_id"))
+    j = split_join(attempts, by_email, "email", "_email", "left", hot_rows=hot_rows).drop("_email")
     outcome = (F.when(F.col("account_id").isNull(), "unknown_email")
                .when(~F.col("password_ok"), "wrong_password").otherwise("ok"))
     return j.select("seq", "ts", "email", outcome.alias("outcome"), "account_id",

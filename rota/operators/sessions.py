@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rota.functions import dates as D
 from rota.operators.ordering import number_rows
+from rota.operators.skew import HOT_KEY_ROWS, split_join
 
 SESSION_COLUMNS = ["id", "account_id", "session_token", "created_at", "expires_at", "csrf_token"]
 TOKEN_LIMIT = 44
@@ -22,20 +23,23 @@ def live_at(ts: Column, created_at: Column, expires_at: Column) -> Column:
     return (ts < expires_at) & (created_at.isNull() | (created_at <= ts))
 
 
-def resolve_identity(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+def resolve_identity(requests: DataFrame, sessions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One identity per distinct request seq: ``seq, authenticated, session_id, account_id, csrf_token``.
 
     Requests without a cookie never enter the join, so the many null tokens do
-    not pile onto one join partition. A hot token is a skewed join key, which
-    adaptive execution splits; the per-seq minimum is a plain aggregate.
+    not pile onto one join partition. Tokens sending more than ``hot_rows``
+    requests (a replaying client) join a broadcast copy of their few sessions
+    instead of a shuffle (:func:`rota.operators.skew.split_join`); the per-seq
+    minimum is a plain aggregate.
     """
     r = requests.select("seq", "ts", "session_token")
     s = sessions.select(F.col("id").alias("_sid"), F.col("account_id").alias("_acct"),
                         F.col("session_token").alias("_tok"), F.col("created_at").alias("_created"),
                         F.col("expires_at").alias("_expires"), F.col("csrf_token").alias("_csrf"))
-    cond = ((F.col("session_token") == F.col("_tok"))
-            & live_at(F.col("ts"), F.col("_created"), F.col("_expires")))
-    matched = (r.filter(F.col("session_token").isNotNull()).join(s, cond, "left")
+    live = live_at(F.col("ts"), F.col("_created"), F.col("_expires"))
+    joined = split_join(r.filter(F.col("session_token").isNotNull()), s, "session_token", "_tok", "left",
+                        extra=live, hot_rows=hot_rows)
+    matched = (joined
                .select("seq", F.when(F.col("_sid").isNotNull(),
                                      F.struct("_sid", "_acct", "_csrf")).alias("_m")))
     cookieless = r.filter(F.col("session_token").isNull()).select(

@@ -1,0 +1,49 @@
+"""Joins that stay balanced when a few key values carry a large share of the rows.
+
+A hot key in a shuffled join sends all of its rows to one task. Here the hot
+values are found first with a partially aggregated count: at most
+``rows / hot_rows`` values can qualify, so the list is small by construction.
+Rows with a hot key join a broadcast copy of the other side's rows for those
+keys, counted first and broadcast only below ``max_broadcast_rows``; all other
+rows take the ordinary shuffled join. Beyond the cap the plain join is used and
+adaptive execution splits the skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def hot_values(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """Values of ``key`` held by more than ``hot_rows`` rows of ``df`` (nulls excluded)."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_sk_rows"))
+    return [r[0] for r in counts.filter(F.col("_sk_rows") > hot_rows).select(key).collect()]
+
+
+def split_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+               extra: Column | None = None, hot_rows: int = HOT_KEY_ROWS,
+               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``left.join(right, left_key == right_key [& extra], how)`` with hot left keys split off.
+
+    ``how`` is ``inner`` or ``left``; column names of the two sides must not clash.
+    """
+    def cond(r: DataFrame) -> Column:
+        c = F.col(left_key) == r[right_key]
+        return c if extra is None else c & extra
+
+    hot = hot_values(left, left_key, hot_rows)
+    if not hot:
+        return left.join(right, cond(right), how)
+    key_type = left.schema[left_key].dataType
+    hot_df = F.broadcast(left.sparkSession.createDataFrame([(v,) for v in hot], f"_sk_key {key_type.simpleString()}"))
+    right_hot = right.join(hot_df, right[right_key] == hot_df["_sk_key"], "left_semi")
+    if right_hot.count() > max_broadcast_rows:
+        return left.join(right, cond(right), how)
+    left_hot = left.join(hot_df, F.col(left_key) == hot_df["_sk_key"], "left_semi")
+    left_cold = left.join(hot_df, F.col(left_key) == hot_df["_sk_key"], "left_anti")
+    return (left_cold.join(right, cond(right), how)
+            .unionByName(left_hot.join(F.broadcast(right_hot), cond(right_hot), how)))

@@ -1,0 +1,20 @@
+from rota.operators import logins as lg
+from rota.operators import sessions as ss
+from rota.sources.tables import read_table
+from tests.oracle import rows_of_spark
+
+
+def test_identity_with_hot_tokens_split_off(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        log, sessions = read_table(spark, root, "request_log"), read_table(spark, root, "sessions")
+        plain = ss.resolve_identity(log, sessions)
+        split = ss.resolve_identity(log, sessions, hot_rows=50)
+        assert rows_of_spark(plain) == rows_of_spark(split)
+        assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_login_outcomes_with_hot_emails_split_off(spark, small_root):
+    attempts = read_table(spark, small_root, "login_attempts")
+    logins = read_table(spark, small_root, "email_password_logins")
+    assert rows_of_spark(lg.login_outcomes(attempts, logins)) == rows_of_spark(
+        lg.login_outcomes(attempts, logins, hot_rows=5))
