@@ -151,8 +151,8 @@ def traffic_by_day(authorized: DataFrame) -> DataFrame:
 
 
 def identities_with_time(log: DataFrame, sessions: DataFrame) -> DataFrame:
-    times = log.select("seq", "ts", "session_token").dropDuplicates(["seq"])
-    return times.join(resolve_identity(log, sessions), "seq")
+    """Identity of each distinct seq together with its ``ts`` and cookie token."""
+    return resolve_identity(log, sessions, keep=("ts", "session_token"))
 
 
 def top_tokens(log: DataFrame, sessions: DataFrame, limit: int = 20) -> DataFrame:

@@ -23,16 +23,19 @@ def live_at(ts: Column, created_at: Column, expires_at: Column) -> Column:
     return (ts < expires_at) & (created_at.isNull() | (created_at <= ts))
 
 
-def resolve_identity(requests: DataFrame, sessions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def resolve_identity(requests: DataFrame, sessions: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """One identity per distinct request seq: ``seq, authenticated, session_id, account_id, csrf_token``.
 
     Requests without a cookie never enter the join, so the many null tokens do
     not pile onto one join partition. Tokens sending more than ``hot_rows``
     requests (a replaying client) join a broadcast copy of their few sessions
     instead of a shuffle (:func:`rota.operators.skew.split_join`); the per-seq
-    minimum is a plain aggregate.
+    minimum is a plain aggregate. Columns named in ``keep`` (equal across
+    copies of a seq) are carried through that aggregate.
     """
-    r = requests.select("seq", "ts", "session_token")
+    extra = [c for c in keep if c not in ("seq",)]
+    r = requests.select("seq", *dict.fromkeys(["ts", "session_token", *extra]))
     s = sessions.select(F.col("id").alias("_sid"), F.col("account_id").alias("_acct"),
                         F.col("session_token").alias("_tok"), F.col("created_at").alias("_created"),
                         F.col("expires_at").alias("_expires"), F.col("csrf_token").alias("_csrf"))
@@ -40,12 +43,13 @@ def resolve_identity(requests: DataFrame, sessions: DataFrame, hot_rows: int = H
     joined = split_join(r.filter(F.col("session_token").isNotNull()), s, "session_token", "_tok", "left",
                         extra=live, hot_rows=hot_rows)
     matched = (joined
-               .select("seq", F.when(F.col("_sid").isNotNull(),
-                                     F.struct("_sid", "_acct", "_csrf")).alias("_m")))
+               .select("seq", *extra, F.when(F.col("_sid").isNotNull(),
+                                             F.struct("_sid", "_acct", "_csrf")).alias("_m")))
     cookieless = r.filter(F.col("session_token").isNull()).select(
-        "seq", F.lit(None).cast("struct<_sid:bigint,_acct:bigint,_csrf:string>").alias("_m"))
-    best = matched.unionByName(cookieless).groupBy("seq").agg(F.min("_m").alias("_m"))
-    return best.select("seq", F.col("_m").isNotNull().alias("authenticated"),
+        "seq", *extra, F.lit(None).cast("struct<_sid:bigint,_acct:bigint,_csrf:string>").alias("_m"))
+    best = (matched.unionByName(cookieless).groupBy("seq")
+            .agg(F.min("_m").alias("_m"), *[F.any_value(c).alias(c) for c in extra]))
+    return best.select("seq", *extra, F.col("_m").isNotNull().alias("authenticated"),
                        F.col("_m._sid").alias("session_id"), F.col("_m._acct").alias("account_id"),
                        F.col("_m._csrf").alias("csrf_token"))
 

@@ -65,10 +65,20 @@ def read_epochs(spark: SparkSession, out: str, schema: str | None = None) -> Dat
     return reader.parquet(out)
 
 
-def earlier_max(spark: SparkSession, out: str, column: str, epoch_id: int, schema: str):
-    """Largest ``column`` written by epochs before ``epoch_id`` (None if none)."""
-    return (read_epochs(spark, out, schema).filter(F.col("epoch") < epoch_id)
-            .agg(F.max(column)).first()[0])
+def record_last_id(spark: SparkSession, out: str, epoch_id: int, last_id: int) -> None:
+    """Note the highest id used once batch ``epoch_id`` is written (one row per batch)."""
+    spark.createDataFrame([(int(last_id),)], "last_id bigint").coalesce(1).write.mode(
+        "overwrite").parquet(f"{out}/_last_id/epoch={epoch_id}")
+
+
+def last_id_before(spark: SparkSession, out: str, epoch_id: int):
+    """Highest id used by batches before ``epoch_id``, or None before the first.
+
+    A replayed batch reads the same value it read the first time, so it
+    reassigns the same ids.
+    """
+    marks = read_epochs(spark, f"{out}/_last_id", "last_id bigint")
+    return marks.filter(F.col("epoch") < epoch_id).agg(F.max("last_id")).first()[0]
 
 
 def start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True):

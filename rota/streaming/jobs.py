@@ -75,12 +75,13 @@ def start_item_creates(spark: SparkSession, source: str, accounts: DataFrame, it
     stored_max = items.agg(F.max("id")).first()[0] or 0
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        before = S.earlier_max(spark, f"{out}/outcomes", "id", epoch_id, CREATE_SINK)
-        last = max(stored_max, before or 0)
+        last = max(stored_max, S.last_id_before(spark, out, epoch_id) or 0)
         result = items_ops.create_items(items, accounts, batch, F.lit(last))
         result.write.mode("overwrite").parquet(f"{out}/outcomes/epoch={epoch_id}")
-        (spark.read.parquet(f"{out}/outcomes/epoch={epoch_id}").filter(F.col("outcome") == "ok")
-         .select(*items_ops.ITEM_COLUMNS).write.mode("overwrite").parquet(f"{out}/tasks/epoch={epoch_id}"))
+        written = spark.read.parquet(f"{out}/outcomes/epoch={epoch_id}")
+        (written.filter(F.col("outcome") == "ok").select(*items_ops.ITEM_COLUMNS)
+         .write.mode("overwrite").parquet(f"{out}/tasks/epoch={epoch_id}"))
+        S.record_last_id(spark, out, epoch_id, written.agg(F.max("id")).first()[0] or last)
 
     return S.start(creates, "append", write, checkpoint, available_now)
 
@@ -173,10 +174,12 @@ def start_login_sessions(spark: SparkSession, source: str, logins: DataFrame, se
     stored_max = sessions.agg(F.max("id")).first()[0] or 0
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        before = S.earlier_max(spark, out, "id", epoch_id, SESSION_SINK)
+        last = max(stored_max, S.last_id_before(spark, out, epoch_id) or 0)
         judged = login_ops.login_outcomes(batch, logins).filter(F.col("outcome") == "ok")
-        rows, _ = session_ops.open_sessions(sessions, judged, F.lit(max(stored_max, before or 0)))
+        rows, _ = session_ops.open_sessions(sessions, judged, F.lit(last))
         rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        written = spark.read.parquet(f"{out}/epoch={epoch_id}")
+        S.record_last_id(spark, out, epoch_id, written.agg(F.max("id")).first()[0] or last)
 
     return S.start(attempts, "append", write, checkpoint, available_now)
 

@@ -151,3 +151,41 @@ def test_failed_login_windows_equal_batch(spark, small_root, scratch_dir):
 @pytest.mark.parametrize("name", ["stream_item_state", "stream_password_changes", "failed_login_windows"])
 def test_registered_streams_run_on_table_files(spark, small_root, name):
     assert getattr(streams, name)(spark, small_root).count() >= 0
+
+
+def _link_files(src, dst, names):
+    os.makedirs(dst, exist_ok=True)
+    for name in names:
+        os.link(f"{src}/{name}", f"{dst}/{name}")
+
+
+def test_item_creates_restart_keeps_ids_unique(spark, small_root, scratch_dir):
+    out, ckpt, feed = _paths(scratch_dir)
+    full = split_feed(small_root, "item_creates", f"{scratch_dir}/all", parts=4)
+    names = sorted(os.listdir(full))
+    accounts, items = read_table(spark, small_root, "accounts"), read_table(spark, small_root, "upkeep_items")
+    _link_files(full, feed, names[:2])
+    J.start_item_creates(spark, feed, accounts, items, out, ckpt, max_files=1).awaitTermination()
+    first = {r.seq: r.id for r in J.item_creates_result(spark, out).collect()}
+    _link_files(full, feed, names[2:])
+    J.start_item_creates(spark, feed, accounts, items, out, ckpt, max_files=1).awaitTermination()
+    got = J.item_creates_result(spark, out).collect()
+    assert len(got) == len({r.seq for r in got}) == len(item_plans.create_items(spark, small_root).collect())
+    ids = [r.id for r in got if r.id is not None]
+    assert len(ids) == len(set(ids))
+    assert all({r.seq: r.id for r in got}[s] == i for s, i in first.items())
+    later = [r.id for r in got if r.seq not in first and r.id is not None]
+    assert min(later) > max(i for i in first.values() if i is not None)
+
+
+def test_request_outcomes_restart_neither_repeats_nor_loses(spark, small_root, scratch_dir):
+    out, ckpt, feed = _paths(scratch_dir)
+    full = split_feed(small_root, "request_log", f"{scratch_dir}/all", parts=3)
+    names = sorted(os.listdir(full))
+    sessions = read_table(spark, small_root, "sessions")
+    _link_files(full, feed, names[:1])
+    J.start_request_outcomes(spark, feed, sessions, out, ckpt, max_files=1).awaitTermination()
+    _link_files(full, feed, names[1:])
+    J.start_request_outcomes(spark, feed, sessions, out, ckpt, max_files=1).awaitTermination()
+    assert rows_of_spark(J.request_outcomes_result(spark, out)) == rows_of_spark(
+        request_plans.authorize_requests(spark, small_root))
