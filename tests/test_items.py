@@ -7,7 +7,7 @@ from rota.operators import items
 from rota.plans import items as plans
 from rota.sources.schemas import SCHEMAS
 from rota.sources.tables import read_current
-from tests.oracle import assert_matches_sql, rows_of_spark
+from tests.oracle import _key, assert_matches_sql, rows_of_spark
 
 D = dt.date
 T = dt.datetime
@@ -54,7 +54,7 @@ def sequential_replay(item_rows, cmd_rows):
                     state[r] = ts.date() + dt.timedelta(days=r[3])
                 except OverflowError:
                     pass
-    return sorted((r[0], r[1], r[2], r[3], d) for r, d in state.items() if r not in gone)
+    return sorted(((r[0], r[1], r[2], r[3], d) for r, d in state.items() if r not in gone), key=_key)
 
 
 def test_replay_edge_cases(spark):
