@@ -36,6 +36,37 @@ def account_summary(accounts: DataFrame, items: DataFrame, sessions: DataFrame,
                     F.coalesce("requests", zero).alias("requests"))
 
 
+def reminder_candidates(items: DataFrame, sessions: DataFrame, log: DataFrame, now, today,
+                        quiet_days: int = 7) -> DataFrame:
+    """Accounts with overdue tasks that have not been seen signed in for ``quiet_days``.
+
+    ``last_seen`` is the latest signed-in request at or before ``now`` (null
+    if none); an account qualifies when that is null or older than
+    ``now - quiet_days``.
+    """
+    t_day, t_now = D.lit_date(today), D.lit_ts(now)
+    overdue = (distinct_items(items.filter(F.col("due") < t_day)).groupBy("account_id")
+               .agg(F.count(F.lit(1)).alias("overdue_tasks")))
+    seen = (resolve_identity(log.filter(F.col("ts") <= t_now), sessions, keep=("ts",))
+            .filter(F.col("authenticated")).groupBy("account_id").agg(F.max("ts").alias("last_seen")))
+    cutoff = t_now - F.make_dt_interval(F.lit(quiet_days))
+    return (overdue.join(seen, "account_id", "left")
+            .filter(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff))
+            .select("account_id", "overdue_tasks", "last_seen"))
+
+
+REMINDER_CANDIDATES_SQL = """
+WITH o AS (SELECT account_id, count(*) AS overdue_tasks FROM (SELECT DISTINCT * FROM upkeep_items)
+           WHERE due < DATE '2024-01-15' GROUP BY 1),
+r AS (SELECT DISTINCT seq, ts, session_token FROM request_log WHERE ts <= TIMESTAMP '2024-01-15 12:00:00'),
+m AS (SELECT r.seq, r.ts, s.account_id, row_number() OVER (PARTITION BY r.seq ORDER BY s.id) AS rn
+      FROM r JOIN sessions s ON s.session_token = r.session_token AND r.ts < s.expires_at
+       AND (s.created_at IS NULL OR s.created_at <= r.ts)),
+seen AS (SELECT account_id, max(ts) AS last_seen FROM m WHERE rn = 1 GROUP BY 1)
+SELECT o.account_id, o.overdue_tasks, seen.last_seen FROM o LEFT JOIN seen USING (account_id)
+WHERE seen.last_seen IS NULL OR seen.last_seen < TIMESTAMP '2024-01-15 12:00:00' - INTERVAL 7 DAY"""
+
+
 ACCOUNT_SUMMARY_SQL = """
 WITH a AS (SELECT DISTINCT id AS account_id FROM accounts),
 t AS (SELECT account_id, count(*) AS tasks, count(*) FILTER (WHERE due <= DATE '2024-01-15') AS due_now

@@ -146,6 +146,18 @@ def created_rows(created: DataFrame) -> DataFrame:
     return created.filter(F.col("outcome") == "ok").select(*ITEM_COLUMNS)
 
 
+def command_activity(items: DataFrame, commands: DataFrame) -> DataFrame:
+    """Per sending account: commands sent, how many completed, rescheduled or deleted a task, and rejects."""
+    judged = command_outcomes(items, commands)
+    ok = F.col("outcome") == "ok"
+    return judged.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("commands"),
+        F.count_if(ok & (F.col("op") == "complete")).alias("completed"),
+        F.count_if(ok & (F.col("op") == "reschedule")).alias("rescheduled"),
+        F.count_if(ok & (F.col("op") == "delete")).alias("deleted"),
+        F.count_if(~ok).alias("rejected"))
+
+
 def foreign_commands(items: DataFrame, commands: DataFrame) -> DataFrame:
     """Senders of commands naming tasks that exist but belong to another account."""
     owners = items.select("id", F.col("account_id").alias("owner")).distinct()
@@ -255,3 +267,11 @@ def end_of_day_sql(today: str) -> str:
 
 TOUCHED_ACCOUNT_BOARDS_SQL = touched_boards_sql("2024-01-15")
 END_OF_DAY_BOARD_SQL = end_of_day_sql("2024-02-01")
+
+COMMAND_ACTIVITY_BY_ACCOUNT_SQL = f"""
+SELECT account_id, count(*) AS commands,
+       count(*) FILTER (WHERE outcome = 'ok' AND op = 'complete') AS completed,
+       count(*) FILTER (WHERE outcome = 'ok' AND op = 'reschedule') AS rescheduled,
+       count(*) FILTER (WHERE outcome = 'ok' AND op = 'delete') AS deleted,
+       count(*) FILTER (WHERE outcome <> 'ok') AS rejected
+FROM ({ITEM_COMMAND_OUTCOMES_SQL}) GROUP BY account_id"""

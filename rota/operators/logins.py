@@ -64,6 +64,17 @@ def failed_login_emails(attempts: DataFrame, logins: DataFrame, limit: int = 20)
                       "email", "failures", "wrong_password", "known")
 
 
+def failure_rate_by_day(attempts: DataFrame, logins: DataFrame) -> DataFrame:
+    """Per day: login attempts, failures, unknown emails, failure rate and distinct failing emails."""
+    judged = login_outcomes(attempts, logins)
+    failed = F.col("outcome") != "ok"
+    return judged.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(failed).alias("failures"),
+        F.count_if(F.col("outcome") == "unknown_email").alias("unknown_email"),
+        (F.count_if(failed) / F.count(F.lit(1))).alias("failure_rate"),
+        F.countDistinct(F.when(failed, F.col("email"))).alias("failing_emails"))
+
+
 def change_passwords(logins: DataFrame, changes: DataFrame):
     """Judge password changes and store each account's latest accepted hash.
 
@@ -273,3 +284,14 @@ WITH d AS (SELECT DISTINCT account_id, email FROM email_password_logins),
 n AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized, email, account_id FROM d)
 SELECT normalized, list_sort(list(DISTINCT email)) AS emails, count(DISTINCT account_id) AS accounts
 FROM n GROUP BY 1 HAVING count(DISTINCT email) >= 2"""
+
+LOGIN_FAILURE_RATE_BY_DAY_SQL = """
+WITH e AS (SELECT email, min(account_id) AS account_id FROM email_password_logins GROUP BY 1),
+j AS (SELECT l.*, CASE WHEN e.account_id IS NULL THEN 'unknown_email'
+                       WHEN NOT l.password_ok THEN 'wrong_password' ELSE 'ok' END AS outcome
+      FROM login_attempts l LEFT JOIN e USING (email))
+SELECT CAST(ts AS DATE) AS day, count(*) AS attempts, count(*) FILTER (WHERE outcome <> 'ok') AS failures,
+       count(*) FILTER (WHERE outcome = 'unknown_email') AS unknown_email,
+       count(*) FILTER (WHERE outcome <> 'ok') / count(*) AS failure_rate,
+       count(DISTINCT email) FILTER (WHERE outcome <> 'ok') AS failing_emails
+FROM j GROUP BY 1"""

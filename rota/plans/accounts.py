@@ -123,3 +123,15 @@ def account_summary(spark: SparkSession, root: str, now: str = NOW, today: str =
         read_table(spark, root, "accounts"), read_table(spark, root, "upkeep_items"),
         read_table(spark, root, "sessions"), read_table(spark, root, "email_password_logins"),
         read_table(spark, root, "request_log"), now, today)
+
+
+def reminder_candidates(spark: SparkSession, root: str, now: str = NOW, today: str = TODAY,
+                        quiet_days: int = 7) -> DataFrame:
+    """Accounts to remind: overdue tasks and no signed-in request for ``quiet_days``."""
+    return acc.reminder_candidates(read_table(spark, root, "upkeep_items"), read_table(spark, root, "sessions"),
+                                   read_table(spark, root, "request_log"), now, today, quiet_days)
+
+
+def login_failure_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return lg.failure_rate_by_day(read_table(spark, root, "login_attempts"),
+                                  read_table(spark, root, "email_password_logins"))

@@ -44,6 +44,10 @@ def item_command_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return items.command_outcomes(*_tables(spark, root))
 
 
+def command_activity_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return items.command_activity(*_tables(spark, root))
+
+
 def foreign_item_commands(spark: SparkSession, root: str) -> DataFrame:
     return items.foreign_commands(*_tables(spark, root))
 

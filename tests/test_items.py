@@ -23,6 +23,7 @@ T = dt.datetime
     ("foreign_item_commands", items.FOREIGN_ITEM_COMMANDS_SQL),
     ("touched_account_boards", items.TOUCHED_ACCOUNT_BOARDS_SQL),
     ("end_of_day_board", items.END_OF_DAY_BOARD_SQL),
+    ("command_activity_by_account", items.COMMAND_ACTIVITY_BY_ACCOUNT_SQL),
 ])
 def test_item_jobs_match_sql(spark, small_root, odd_root, name, sql):
     for root in (small_root, odd_root):

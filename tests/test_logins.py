@@ -24,6 +24,8 @@ T = dt.datetime
     ("email_case_collisions", lg.EMAIL_CASE_COLLISIONS_SQL),
     ("account_summary", acc.ACCOUNT_SUMMARY_SQL),
     ("open_login_sessions", ss.OPEN_LOGIN_SESSIONS_SQL),
+    ("reminder_candidates", acc.REMINDER_CANDIDATES_SQL),
+    ("login_failure_rate_by_day", lg.LOGIN_FAILURE_RATE_BY_DAY_SQL),
 ])
 def test_login_jobs_match_sql(spark, small_root, odd_root, name, sql):
     for root in (small_root, odd_root):
