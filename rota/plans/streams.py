@@ -26,8 +26,8 @@ def _run(spark, name, starter):
 def stream_item_state(spark: SparkSession, root: str) -> DataFrame:
     items = read_table(spark, root, "upkeep_items")
     out, _ = _run(spark, "item_state", lambda o, c: J.start_item_state(
-        spark, S.feed_glob(root, "item_commands"), items, o, c))
-    return J.item_state_result(spark, out)
+        spark, S.feed_glob(root, "item_commands"), o, c))
+    return J.item_state_result(spark, out, items)
 
 
 def stream_item_creates(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_item_creates(spark: SparkSession, root: str) -> DataFrame:
 def stream_password_changes(spark: SparkSession, root: str) -> DataFrame:
     logins = read_table(spark, root, "email_password_logins")
     out, _ = _run(spark, "password_changes", lambda o, c: J.start_password_changes(
-        spark, S.feed_glob(root, "password_changes"), logins, o, c))
+        spark, S.feed_glob(root, "password_changes"), o, c))
     return J.password_changes_result(spark, out, logins)
 
 

@@ -20,39 +20,36 @@ from rota.streaming import common as S
 
 # --------------------------------------------------------------------------- task state
 
-ITEM_STATE_SINK = ("id bigint, account_id bigint, description string, cooldown_days int, due date, "
-                   "deleted boolean, last struct<seq:bigint,day:date>")
+ITEM_STATE_SINK = "id bigint, account_id bigint, op string, day date, last struct<seq:bigint,due_date:date>"
 
 
-def start_item_state(spark: SparkSession, source: str, items: DataFrame, out: str, checkpoint: str,
+def start_item_state(spark: SparkSession, source: str, out: str, checkpoint: str,
                      max_files: int | None = None, available_now: bool = True):
-    """Keep each commanded task row's deleted flag and last valid command in state.
-
-    State per task row is a boolean and one (seq, day) pair: no labels, which
-    would change at midnight without any event. Both aggregates are
-    idempotent and order-free, so late and repeated commands need no watermark.
+    """Keep, per task key, what the replay needs: deletes, the latest reschedule, and the latest
+    complete of each day.
+
+    That state is everything :func:`rota.operators.items.command_effects` reads,
+    so the stream never joins the task table per trigger; the result joins it
+    once. State rows hold seqs and dates only: no labels, which would change at
+    midnight without any event. The aggregate is idempotent and order-free, so
+    late and repeated commands need no watermark.
     """
     cmds = items_ops.valid_commands(S.read_feed(spark, source, "item_commands", max_files))
-    rows = items_ops.distinct_rows(items)
-    j = cmds.join(rows, items_ops.KEY)
-    op = F.col("op")
-    day = F.to_date("ts")
-    usable = (op != "complete") | D.in_date_range(day, F.col("cooldown_days"))
-    value = (F.when(op == "complete", F.date_add(day, F.col("cooldown_days")))
-             .when(op == "reschedule", F.col("due_date")))
-    state = (j.filter(usable).groupBy(*items_ops.ITEM_COLUMNS)
-             .agg(F.max(op == "delete").alias("deleted"),
-                  F.max(F.when(op != "delete", F.struct(F.col("seq").alias("seq"), value.alias("day"))))
-                  .alias("last")))
+    day = F.when(F.col("op") == "complete", F.to_date("ts"))
+    state = (cmds.groupBy("id", "account_id", "op", day.alias("day"))
+             .agg(F.max(F.struct("seq", "due_date")).alias("last")))
     return S.start(state, "update", S.epoch_writer(out), checkpoint, available_now)
 
 
-def item_state_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = S.read_epochs(spark, out, ITEM_STATE_SINK)
-    latest = rows.groupBy(*items_ops.ITEM_COLUMNS).agg(
-        F.max_by(F.struct("deleted", "last"), "epoch").alias("s"))
-    return latest.select("id", "account_id", "cooldown_days", F.col("s.deleted").alias("deleted"),
-                         F.when(~F.col("s.deleted"), F.col("s.last.day")).alias("due"))
+def item_state_result(spark: SparkSession, out: str, items: DataFrame) -> DataFrame:
+    """Each task row named by a valid command, with its deleted flag and replayed due day."""
+    state = (S.read_epochs(spark, out, ITEM_STATE_SINK)
+             .groupBy("id", "account_id", "op", "day").agg(F.max("last").alias("last")))
+    commands = state.select(F.col("last.seq").alias("seq"), F.col("day").cast("timestamp_ntz").alias("ts"),
+                            "id", "account_id", "op", F.col("last.due_date").alias("due_date"))
+    eff = items_ops.command_effects(items_ops.distinct_rows(items), commands).filter("matched")
+    return eff.select("id", "account_id", "cooldown_days", "deleted",
+                      F.when(~F.col("deleted"), F.coalesce("new_due", "due")).alias("due"))
 
 
 # --------------------------------------------------------------------------- task creation
@@ -95,14 +92,17 @@ def item_creates_result(spark: SparkSession, out: str) -> DataFrame:
 PASSWORD_SINK = "account_id bigint, winner struct<seq:bigint,new_password_hash:string>"
 
 
-def start_password_changes(spark: SparkSession, source: str, logins: DataFrame, out: str,
-                           checkpoint: str, max_files: int | None = None, available_now: bool = True):
-    """Keep, per account, the accepted change with the highest seq (an upsert by account)."""
+def start_password_changes(spark: SparkSession, source: str, out: str, checkpoint: str,
+                           max_files: int | None = None, available_now: bool = True):
+    """Keep, per account, the accepted change with the highest seq (an upsert by account).
+
+    A change is accepted when confirmed, verified and within the hash limit;
+    whether the account has a login is settled when the result is joined to
+    the login table, so no trigger reads that table.
+    """
     changes = S.read_feed(spark, source, "password_changes", max_files)
-    holders = logins.select("account_id").distinct()
-    ok = (changes.join(holders, "account_id")
-          .filter(F.col("confirm_ok") & F.col("password_ok")
-                  & (F.length("new_password_hash") <= login_ops.HASH_LIMIT)))
+    ok = changes.filter(F.col("confirm_ok") & F.col("password_ok")
+                        & (F.length("new_password_hash") <= login_ops.HASH_LIMIT))
     winners = ok.groupBy("account_id").agg(F.max(F.struct("seq", "new_password_hash")).alias("winner"))
     return S.start(winners, "update", S.epoch_writer(out), checkpoint, available_now)
 

@@ -49,8 +49,8 @@ def test_item_state_converges_to_replay(spark, small_root, scratch_dir):
     out, ckpt, feed = _paths(scratch_dir)
     split_feed(small_root, "item_commands", feed)
     items = read_table(spark, small_root, "upkeep_items")
-    J.start_item_state(spark, feed, items, out, ckpt, max_files=1).awaitTermination()
-    got = J.item_state_result(spark, out)
+    J.start_item_state(spark, feed, out, ckpt, max_files=1).awaitTermination()
+    got = J.item_state_result(spark, out, items)
     stored = item_ops.distinct_rows(items)
     eff = item_ops.command_effects(stored, read_table(spark, small_root, "item_commands"))
     want = (eff.filter("matched")
@@ -67,13 +67,14 @@ def test_item_state_restart_gives_same_result(spark, small_root, scratch_dir):
     items = read_table(spark, small_root, "upkeep_items")
     for name in sorted(os.listdir(full))[:2]:
         os.link(f"{full}/{name}", f"{feed}/{name}")
-    J.start_item_state(spark, feed, items, out, ckpt, max_files=1).awaitTermination()
+    J.start_item_state(spark, feed, out, ckpt, max_files=1).awaitTermination()
     for name in sorted(os.listdir(full))[2:]:
         os.link(f"{full}/{name}", f"{feed}/{name}")
-    J.start_item_state(spark, feed, items, out, ckpt, max_files=1).awaitTermination()
+    J.start_item_state(spark, feed, out, ckpt, max_files=1).awaitTermination()
     once_out, once_ckpt = f"{scratch_dir}/once/out", f"{scratch_dir}/once/ckpt"
-    J.start_item_state(spark, full, items, once_out, once_ckpt).awaitTermination()
-    assert rows_of_spark(J.item_state_result(spark, out)) == rows_of_spark(J.item_state_result(spark, once_out))
+    J.start_item_state(spark, full, once_out, once_ckpt).awaitTermination()
+    assert rows_of_spark(J.item_state_result(spark, out, items)) == rows_of_spark(
+        J.item_state_result(spark, once_out, items))
 
 
 def test_item_creates_stream_matches_batch_except_ids(spark, small_root, scratch_dir):
@@ -95,7 +96,7 @@ def test_password_stream_matches_batch(spark, small_root, scratch_dir):
     out, ckpt, feed = _paths(scratch_dir)
     split_feed(small_root, "password_changes", feed)
     logins = read_table(spark, small_root, "email_password_logins")
-    J.start_password_changes(spark, feed, logins, out, ckpt, max_files=1).awaitTermination()
+    J.start_password_changes(spark, feed, out, ckpt, max_files=1).awaitTermination()
     new, _ = login_ops.change_passwords(logins.dropDuplicates(), read_table(spark, small_root, "password_changes"))
     assert rows_of_spark(J.password_changes_result(spark, out, logins)) == rows_of_spark(new)
 
