@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.operators import requests as rq
+from rota.operators.requests import logout_requests
 from rota.operators import sessions as ss
 from rota.sources.tables import read_table, write_and_publish
 
@@ -54,13 +55,6 @@ def request_lateness(spark: SparkSession, root: str) -> DataFrame:
     return rq.lateness(read_table(spark, root, "request_log"), 60)
 
 
-def logout_requests(log: DataFrame) -> DataFrame:
-    """Distinct-seq POST requests to the logout path (before any '?')."""
-    path = F.substring_index(F.col("path"), "?", 1)
-    return (log.filter((F.col("method") == "POST") & (path == "/core/auth/logout"))
-            .dropDuplicates(["seq"]))
-
-
 def close_sessions(spark: SparkSession, root: str) -> DataFrame:
     log, sessions = _log_and_sessions(spark, root)
     remaining, _ = ss.close_sessions(sessions, logout_requests(log))

@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rota.functions import dates as D
 from rota.operators import items as items_ops
 from rota.operators import logins as login_ops
 from rota.operators import requests as request_ops
 from rota.operators import sessions as session_ops
-from rota.plans.requests import logout_requests
 from rota.streaming import common as S
 
 # --------------------------------------------------------------------------- task state
@@ -126,7 +124,7 @@ def start_logouts(spark: SparkSession, source: str, sessions: DataFrame, out: st
     log = S.read_feed(spark, source, "request_log", max_files)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _, outcomes = session_ops.close_sessions(sessions, logout_requests(batch))
+        _, outcomes = session_ops.close_sessions(sessions, request_ops.logout_requests(batch))
         outcomes.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
     return S.start(log, "append", write, checkpoint, available_now)

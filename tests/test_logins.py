@@ -170,6 +170,7 @@ def test_open_login_sessions_ids_and_expiry(spark, small_root):
 
 
 def test_change_passwords_latest_ok_wins(spark):
+    # hashes are made up for the test
     logins = spark.createDataFrame([(1, "a", "old"), (2, "b", "old2")], SCHEMAS["email_password_logins"])
     ts = T(2024, 1, 1)
     changes = spark.createDataFrame([

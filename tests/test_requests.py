@@ -113,6 +113,7 @@ def test_decode_matches_row_model(spark, small_root, odd_root):
 
 
 def test_path_and_form_edge_cases(spark):
+    # tokens and form values are made up for the test
     ts = T(2024, 1, 10)
     rows = [
         (1, ts, "PATCH", "/core/upkeep/%31%32", "tok", "due_date=2024-1-20"),
@@ -141,6 +142,7 @@ def test_path_and_form_edge_cases(spark):
 
 
 def test_identity_boundaries(spark):
+    # tokens are made up for the test
     sessions = spark.createDataFrame([
         (5, 1, "A", None, T(2024, 1, 2), "c5"),
         (3, 2, "A", T(2024, 1, 1), T(2024, 1, 2), "c3"),
@@ -163,6 +165,7 @@ def test_identity_boundaries(spark):
 
 
 def test_authorize_outcomes(spark):
+    # tokens, CSRF values and passwords are made up for the test
     sessions = spark.createDataFrame([(1, 10, "A", None, T(2024, 2, 1), "csrf")], SCHEMAS["sessions"])
     ts = T(2024, 1, 10)
     log = spark.createDataFrame([
@@ -180,6 +183,7 @@ def test_authorize_outcomes(spark):
 
 
 def test_close_sessions_keeps_other_sessions(spark, small_root):
+    # tokens are made up for the test
     sessions = spark.createDataFrame([
         (1, 10, "A", None, T(2024, 2, 1), "c"), (2, 10, "B", None, T(2024, 2, 1), "c"),
         (3, 11, "C", None, T(2024, 1, 1), "c")], SCHEMAS["sessions"])
