@@ -69,7 +69,7 @@ def command_effects(rows: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
     )
     c_seq, r_seq = F.col("_c.seq"), F.col("_r.seq")
     completion_wins = c_seq.isNotNull() & (r_seq.isNull() | (c_seq > r_seq))
-    new_due = (F.when(completion_wins, F.date_add(F.col("_c.day"), F.col("cooldown_days")))
+    new_due = (F.when(completion_wins, D.add_days_checked(F.col("_c.day"), F.col("cooldown_days")))
                .when(r_seq.isNotNull(), F.col("_r.day")))
     matched = F.col("_c").isNotNull() | F.col("_r").isNotNull() | F.col("_deleted").isNotNull()
     return per_row.select(*ITEM_COLUMNS, F.coalesce(F.col("_deleted"), F.lit(False)).alias("deleted"),
@@ -133,7 +133,7 @@ def create_items(items: DataFrame, accounts: DataFrame, creates: DataFrame,
     accepted = accepted.select(
         "seq", "outcome", "id", "account_id",
         X.fit(F.col("title"), DESCRIPTION_LIMIT).alias("description"),
-        F.col("_cd").alias("cooldown_days"), F.date_add(day, F.col("_cd")).alias("due"))
+        F.col("_cd").alias("cooldown_days"), D.add_days_checked(day, F.col("_cd")).alias("due"))
     rejected = judged.filter(F.col("outcome") != "ok").select(
         "seq", "outcome", F.lit(None).cast("long").alias("id"), "account_id",
         F.lit(None).cast("string").alias("description"), F.lit(None).cast("int").alias("cooldown_days"),
