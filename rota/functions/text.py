@@ -17,7 +17,8 @@ def too_long(text: Column, limit: int) -> Column:
 
 def fit(text: Column, limit: int) -> Column:
     """``text`` cut to ``limit`` characters when the excess is only spaces."""
-    return F.when(F.length(text) > limit, F.substring(text, 1, limit)).otherwise(text)
+    cut = (F.length(text) > limit) & ~too_long(text, limit)
+    return F.when(cut, F.substring(text, 1, limit)).otherwise(text)
 
 
 def percent_decode(text: Column, plus_is_space: bool) -> Column:
