@@ -47,7 +47,7 @@ def model_add_logins(logins, accounts, adds):
     known = set(accounts.id)
     out = {}
     for r in adds.drop_duplicates().sort_values("seq").itertuples():
-        email = r.email[:255] if len(r.email) > 255 else r.email
+        email = r.email[:255] if len(r.email) > 255 and not too_long(r.email, 255) else r.email
         if too_long(r.email, 255) or len(r.password_hash) > 100:
             o = "too_long"
         elif r.account_id not in known:
@@ -112,7 +112,7 @@ def test_register_accounts_sequential(spark, small_root, odd_root):
         taken = set(logins.email)
         want, k = {}, 0
         for r in _pdf(f"{root}/login_adds.parquet").sort_values("seq").itertuples():
-            email = r.email[:255] if len(r.email) > 255 else r.email
+            email = r.email[:255] if len(r.email) > 255 and not too_long(r.email, 255) else r.email
             if too_long(r.email, 255) or len(r.password_hash) > 100:
                 want[r.seq] = ("too_long", None, email)
             elif email in taken:
