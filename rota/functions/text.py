@@ -30,4 +30,6 @@ def percent_decode(text: Column, plus_is_space: bool) -> Column:
     s = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     if not plus_is_space:
         s = F.regexp_replace(s, r"\+", "%2B")
-    return F.url_decode(s)
+    # most values carry no escape at all; they skip the regex and the decoder
+    plain = (F.instr(text, "%") == 0) & (F.instr(text, "+") == 0)
+    return F.when(plain, text).otherwise(F.url_decode(s))
