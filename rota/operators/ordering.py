@@ -33,9 +33,10 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 def _range_numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     partitions: int | None) -> DataFrame:
     """Rows sorted globally by (keys, order), with _part and _local index, checkpointed."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in keys] + list(order)
-    ranged = (df.repartitionByRange(n, *sort_cols)
+    # without an explicit count, adaptive execution sizes the range partitions
+    spread = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    ranged = (spread
               .sortWithinPartitions(*sort_cols)
               .withColumn("_rk_mid", F.monotonically_increasing_id()))
     ranged = checkpointed(ranged)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -20,8 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     The folder comes from ``spark.checkpoint.dir``. Jobs that cut lineage
-    (iterative rounds, id numbering) need it; it must be on storage that every
-    executor can reach.
+    (iterative rounds, id numbering, streams) need it on storage that every
+    executor can reach. When it is not set, a local session gets a fresh
+    temporary folder and a cluster session a folder under the home directory
+    of its default file system.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,9 +33,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
-        )
+        if sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="rota-checkpoints-")
+        else:
+            hadoop_fs = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
+            configured = f"{hadoop_fs.getHomeDirectory().toString()}/rota-checkpoints/{sc.applicationId}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
