@@ -4,8 +4,10 @@ Every logged request gets one outcome. The request is routed and checked
 (session, path, form, CSRF) first; requests that pass go to the job for their
 route:
 
-- create, complete, reschedule and delete change the task table (creations
-  get new ids; commands apply to the stored tasks, as in the daily batch);
+- create, complete, reschedule and delete change the task table. Creations
+  get new ids; commands apply to the stored tasks, as in the daily batch. The
+  ids in logged paths were assigned by the live store, so they cannot be
+  matched to the ids given here to tasks created in the same log;
 - logout closes the caller's session;
 - page views (board, account, forms, static files) change nothing and are ``ok``;
 - login, add_login, change_password and bootstrap need a password verdict, a
