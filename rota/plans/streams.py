@@ -19,7 +19,11 @@ def _run(spark, name, starter):
     S.use_rocksdb(spark)
     base = S.run_folder(spark, name)
     out, ckpt = f"{base}/out", f"{base}/checkpoint"
-    starter(out, ckpt).awaitTermination()
+    query = starter(out, ckpt)
+    try:
+        query.awaitTermination()
+    finally:
+        S.release(query)
     return out, ckpt
 
 

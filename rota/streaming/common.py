@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,16 @@ def read_feed(spark: SparkSession, source: str, name: str, max_files: int | None
     return reader.parquet(source)
 
 
+def pinned(df: DataFrame, key: str) -> DataFrame:
+    """The static side of a stream join, hash-partitioned on its join key and persisted.
+
+    Every micro-batch then shuffles only its own rows to match that
+    partitioning; the table is neither rescanned nor reshuffled per trigger.
+    The caller unpersists it when the stream stops.
+    """
+    return df.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB, which spills to disk instead of executor memory."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
@@ -81,8 +92,18 @@ def last_id_before(spark: SparkSession, out: str, epoch_id: int):
     return marks.filter(F.col("epoch") < epoch_id).agg(F.max("last_id")).first()[0]
 
 
-def start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True):
+def start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True,
+          pinned_tables: tuple[DataFrame, ...] = ()):
+    """Start the query; ``query.pinned_tables`` lists the persisted static tables to release."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    query = writer.start()
+    query.pinned_tables = list(pinned_tables)
+    return query
+
+
+def release(query) -> None:
+    """Unpersist the static tables a stopped query pinned."""
+    for table in getattr(query, "pinned_tables", []):
+        table.unpersist()

@@ -122,12 +122,13 @@ def start_logouts(spark: SparkSession, source: str, sessions: DataFrame, out: st
                   max_files: int | None = None, available_now: bool = True):
     """Resolve each batch's logouts against the starting session snapshot; record what closes."""
     log = S.read_feed(spark, source, "request_log", max_files)
+    by_token = S.pinned(sessions, "session_token")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _, outcomes = session_ops.close_sessions(sessions, request_ops.logout_requests(batch))
+        _, outcomes = session_ops.close_sessions(by_token, request_ops.logout_requests(batch))
         outcomes.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
-    return S.start(log, "append", write, checkpoint, available_now)
+    return S.start(log, "append", write, checkpoint, available_now, (by_token,))
 
 
 def logouts_result(spark: SparkSession, out: str, sessions: DataFrame) -> DataFrame:
@@ -145,13 +146,14 @@ def start_request_outcomes(spark: SparkSession, source: str, sessions: DataFrame
                            checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Label arriving requests; a seq seen in an earlier batch is dropped by streaming dedup."""
     log = S.read_feed(spark, source, "request_log", max_files).dropDuplicates(["seq"])
+    by_token = S.pinned(sessions, "session_token")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        labelled = request_ops.authorize(batch, sessions).select(
+        labelled = request_ops.authorize(batch, by_token).select(
             "seq", "op", "authenticated", "account_id", "outcome")
         labelled.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
-    return S.start(log, "append", write, checkpoint, available_now)
+    return S.start(log, "append", write, checkpoint, available_now, (by_token,))
 
 
 def request_outcomes_result(spark: SparkSession, out: str) -> DataFrame:
@@ -170,16 +172,17 @@ def start_login_sessions(spark: SparkSession, source: str, logins: DataFrame, se
     """Classify arriving login attempts and append a session for each success."""
     attempts = S.read_feed(spark, source, "login_attempts", max_files).dropDuplicates(["seq"])
     stored_max = sessions.agg(F.max("id")).first()[0] or 0
+    by_email = S.pinned(logins, "email")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         last = max(stored_max, S.last_id_before(spark, out, epoch_id) or 0)
-        judged = login_ops.login_outcomes(batch, logins).filter(F.col("outcome") == "ok")
+        judged = login_ops.login_outcomes(batch, by_email).filter(F.col("outcome") == "ok")
         rows, _ = session_ops.open_sessions(sessions, judged, F.lit(last))
         rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
         written = spark.read.parquet(f"{out}/epoch={epoch_id}")
         S.record_last_id(spark, out, epoch_id, written.agg(F.max("id")).first()[0] or last)
 
-    return S.start(attempts, "append", write, checkpoint, available_now)
+    return S.start(attempts, "append", write, checkpoint, available_now, (by_email,))
 
 
 def login_sessions_result(spark: SparkSession, out: str) -> DataFrame:
@@ -202,7 +205,7 @@ def start_failed_login_windows(spark: SparkSession, source: str, logins: DataFra
     watermark column keeps the same instants.
     """
     attempts = S.read_feed(spark, source, "login_attempts", max_files)
-    known = logins.groupBy("email").agg(F.lit(True).alias("_known"))
+    known = S.pinned(logins.select("email").distinct().withColumn("_known", F.lit(True)), "email")
     failed = (attempts.join(known, "email", "left")
               .filter(F.col("_known").isNull() | ~F.col("password_ok"))
               .withColumn("_t", F.col("ts").cast("timestamp"))
@@ -212,7 +215,7 @@ def start_failed_login_windows(spark: SparkSession, source: str, logins: DataFra
               .filter(F.col("failures") >= threshold)
               .select("email", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "failures"))
-    return S.start(counts, "append", S.epoch_writer(out), checkpoint, available_now)
+    return S.start(counts, "append", S.epoch_writer(out), checkpoint, available_now, (known,))
 
 
 def failed_login_windows_result(spark: SparkSession, out: str, checkpoint: str,
