@@ -68,17 +68,18 @@ def start_item_creates(spark: SparkSession, source: str, accounts: DataFrame, it
     """
     creates = S.read_feed(spark, source, "item_creates", max_files).dropDuplicates(["seq"])
     stored_max = items.agg(F.max("id")).first()[0] or 0
+    by_id = S.pinned(accounts.select("id", "created_at"), "id")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         last = max(stored_max, S.last_id_before(spark, out, epoch_id) or 0)
-        result = items_ops.create_items(items, accounts, batch, F.lit(last))
+        result = items_ops.create_items(items, by_id, batch, F.lit(last))
         result.write.mode("overwrite").parquet(f"{out}/outcomes/epoch={epoch_id}")
         written = spark.read.parquet(f"{out}/outcomes/epoch={epoch_id}")
         (written.filter(F.col("outcome") == "ok").select(*items_ops.ITEM_COLUMNS)
          .write.mode("overwrite").parquet(f"{out}/tasks/epoch={epoch_id}"))
         S.record_last_id(spark, out, epoch_id, written.agg(F.max("id")).first()[0] or last)
 
-    return S.start(creates, "append", write, checkpoint, available_now)
+    return S.start(creates, "append", write, checkpoint, available_now, (by_id,))
 
 
 def item_creates_result(spark: SparkSession, out: str) -> DataFrame:
