@@ -49,3 +49,43 @@ def test_add_logins_equals_one_at_a_time(spark, rows, stored):
                             pd.DataFrame({"id": range(4)}),
                             pd.DataFrame(add_rows, columns=["seq", "ts", "account_id", "email", "password_hash"]))
     assert {r.seq: r.outcome for r in out.collect()} == {k: v[2] for k, v in want.items()}
+
+
+attempts = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", None]), st.sampled_from(["k1", "k2", "k3", "k1 "]),
+                              st.sampled_from(["t" * 10, "t" * 45])), max_size=12)
+
+
+def model_bootstrap(used, rows, last_account):
+    used, out, k = set(used), {}, 0
+    for seq, configured, key, token in rows:
+        if configured is None:
+            o = "not_configured"
+        elif key != configured:
+            o = "key_mismatch"
+        elif key in used:
+            o = "key_reused"
+        elif len(key) > 44 or len(token) > 44:
+            o = "too_long"
+        else:
+            o, k = "ok", k + 1
+            used.add(key)
+        out[seq] = (o, last_account + k if o == "ok" else None)
+    return out
+
+
+@SETTINGS
+@given(attempts, st.sets(st.sampled_from(["k1", "k2", "k3"]), max_size=1))
+def test_bootstrap_equals_one_at_a_time(spark, rows, used):
+    # keys and tokens are made up for the test
+    ts = dt.datetime(2024, 1, 9)
+    att = [(seq * 3 + 1, ts, c, k, tok, "c" * 24) for seq, (c, k, tok) in enumerate(rows)]
+    accounts = spark.createDataFrame([(7, None)], SCHEMAS["accounts"])
+    keys = spark.createDataFrame([(k, 7, None) for k in used], SCHEMAS["bootstrap_keys"])
+    sessions = spark.createDataFrame([(40, 7, "s", None, ts, "c")], SCHEMAS["sessions"])
+    new_accounts, new_keys, new_sessions, out = logins.bootstrap_accounts(
+        accounts, keys, sessions, spark.createDataFrame(att, SCHEMAS["bootstrap_attempts"]))
+    want = model_bootstrap(used, [(a[0], a[2], a[3], a[4]) for a in att], 7)
+    assert {r.seq: (r.outcome, r.account_id) for r in out.collect()} == want
+    n_ok = sum(1 for o, _ in want.values() if o == "ok")
+    assert new_accounts.count() == 1 + n_ok and new_sessions.count() == 1 + n_ok
+    assert new_keys.select("key").distinct().count() == new_keys.count()
