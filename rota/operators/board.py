@@ -74,12 +74,31 @@ def due_calendar(items: DataFrame, today, days: int = 30) -> DataFrame:
                     F.coalesce("accounts", F.lit(0)).alias("accounts")))
 
 
-def most_overdue(items: DataFrame, today, limit: int = 100) -> DataFrame:
-    """The ``limit`` most overdue distinct tasks, ranked."""
+def most_overdue(items: DataFrame, today, limit: int = 100, max_fetch: int = 100_000) -> DataFrame:
+    """The ``limit`` most overdue distinct tasks, ranked.
+
+    An ordered top-k over the raw rows runs per partition and merges, with no
+    shuffle of the table. Exact repeats sit next to each other in that order,
+    so the first ``limit`` distinct rows of a long enough raw prefix are the
+    answer. The prefix starts at twice ``limit`` and grows only while repeats
+    leave fewer than ``limit`` distinct rows. Past ``max_fetch`` rows the
+    distinct rows are computed in full instead.
+    """
     t = D.lit_date(today)
     order = [F.col("due").asc(), F.col("id").asc(), F.col("account_id").asc(),
              F.col("description").asc_nulls_first(), F.col("cooldown_days").asc()]
-    top = distinct_items(items.filter(F.col("due") < t)).orderBy(*order).limit(limit)
+    cols = ["id", "account_id", "description", "cooldown_days", "due"]
+    overdue = items.filter(F.col("due") < t).select(*cols)
+    fetch, top = 2 * limit, None
+    while fetch <= max_fetch:
+        prefix = overdue.orderBy(*order).limit(fetch).collect()
+        distinct = list(dict.fromkeys(tuple(r) for r in prefix))
+        if len(distinct) >= limit or len(prefix) < fetch:
+            top = items.sparkSession.createDataFrame(distinct[:limit], overdue.schema)
+            break
+        fetch *= 4
+    if top is None:
+        top = overdue.dropDuplicates().orderBy(*order).limit(limit)
     # at most ``limit`` rows reach this window
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

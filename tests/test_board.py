@@ -65,3 +65,12 @@ def test_quantiles_within_rank_tolerance(spark, odd_root):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def test_most_overdue_skips_repeats_at_the_top(spark):
+    # ten copies of the most overdue task push distinct rows past the first fetch
+    rows = [(1, 7, "a", 1, D(2020, 1, 1))] * 10 + [(i, 7, "b", 1, D(2021, 1, i)) for i in range(2, 9)]
+    got = board.most_overdue(items_df(spark, rows), "2024-01-15", limit=5).collect()
+    assert [r.id for r in got] == [1, 2, 3, 4, 5] and [r.rank for r in got] == [1, 2, 3, 4, 5]
+    fallback = board.most_overdue(items_df(spark, rows), "2024-01-15", limit=5, max_fetch=4).collect()
+    assert [tuple(r) for r in fallback] == [tuple(r) for r in got]
