@@ -94,7 +94,7 @@ def most_overdue(items: DataFrame, today, limit: int = 100, max_fetch: int = 100
         prefix = overdue.orderBy(*order).limit(fetch).collect()
         distinct = list(dict.fromkeys(tuple(r) for r in prefix))
         if len(distinct) >= limit or len(prefix) < fetch:
-            top = items.sparkSession.createDataFrame(distinct[:limit], overdue.schema)
+            top = items.sparkSession.createDataFrame(distinct[:limit], overdue.schema).limit(limit)
             break
         fetch *= 4
     if top is None:

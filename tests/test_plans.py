@@ -34,3 +34,34 @@ def test_board_pushes_filters_and_prunes_columns(spark, odd_root):
     assert "ReadSchema: struct<id:bigint,account_id:bigint,description:string,cooldown_days:int,due:date>" in plan
     plan = boards.due_counts_by_account(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 2
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _unpartitioned_windows(node, found):
+    name = node.nodeName()
+    if name == "Window" and node.partitionSpec().isEmpty():
+        found.append(node)
+    for child in _children(node):
+        _unpartitioned_windows(child, found)
+    return found
+
+
+BOUNDED_INPUTS = ("TakeOrderedAndProject", "LocalTableScan", "GlobalLimit", "_rk_part")
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda f: f.__name__)
+def test_windows_without_partition_key_see_bounded_input(spark, odd_root, job):
+    """A window with no partition key runs in one task: only over a top-k, a driver-side list or
+    a per-partition offset table."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, odd_root)._jdf.queryExecution().executedPlan()
+        for window in _unpartitioned_windows(plan, []):
+            text = window.treeString()
+            assert any(marker in text for marker in BOUNDED_INPUTS), text[:400]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
