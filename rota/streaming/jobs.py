@@ -95,6 +95,9 @@ def start_password_changes(spark: SparkSession, source: str, out: str, checkpoin
                            max_files: int | None = None, available_now: bool = True):
     """Keep, per account, the accepted change with the highest seq (an upsert by account).
 
+    Each micro-batch writes the accounts whose winning change moved; the login
+    table is the snapshot with those hashes applied (:func:`password_changes_result`).
+
     A change is accepted when confirmed, verified and within the hash limit;
     whether the account has a login is settled when the result is joined to
     the login table, so no trigger reads that table.
@@ -121,7 +124,12 @@ LOGOUT_SINK = "seq bigint, outcome string, session_id bigint, account_id bigint"
 
 def start_logouts(spark: SparkSession, source: str, sessions: DataFrame, out: str, checkpoint: str,
                   max_files: int | None = None, available_now: bool = True):
-    """Resolve each batch's logouts against the starting session snapshot; record what closes."""
+    """Resolve each batch's logouts against the starting session snapshot; record what closes.
+
+    Each micro-batch appends the session ids it closes (with every logout's
+    outcome) to a delete log; the current session table is the snapshot minus
+    that log (:func:`logouts_result`), so no trigger rewrites the table.
+    """
     log = S.read_feed(spark, source, "request_log", max_files)
     by_token = S.pinned(sessions, "session_token")
 
