@@ -32,7 +32,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 def _range_numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     partitions: int | None) -> DataFrame:
-    """Rows sorted globally by (keys, order), with _part and _local index, checkpointed."""
+    """Rows sorted globally by (keys, order) with their partition and in-partition index, checkpointed."""
     sort_cols = [F.col(k) for k in keys] + list(order)
     # without an explicit count, adaptive execution sizes the range partitions
     spread = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)

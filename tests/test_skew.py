@@ -18,3 +18,14 @@ def test_login_outcomes_with_hot_emails_split_off(spark, small_root):
     logins = read_table(spark, small_root, "email_password_logins")
     assert rows_of_spark(lg.login_outcomes(attempts, logins)) == rows_of_spark(
         lg.login_outcomes(attempts, logins, hot_rows=5))
+
+
+def test_split_join_falls_back_above_broadcast_cap(spark, small_root):
+    from rota.operators.skew import split_join
+    log = read_table(spark, small_root, "request_log").select("seq", "session_token")
+    sessions = read_table(spark, small_root, "sessions").select("id", "session_token").withColumnRenamed(
+        "session_token", "_tok")
+    plain = log.join(sessions, log["session_token"] == sessions["_tok"], "left")
+    capped = split_join(log, sessions, "session_token", "_tok", "left", hot_rows=50, max_broadcast_rows=0)
+    split = split_join(log, sessions, "session_token", "_tok", "left", hot_rows=50)
+    assert rows_of_spark(plain) == rows_of_spark(capped) == rows_of_spark(split)
