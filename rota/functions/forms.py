@@ -1,8 +1,10 @@
-"""Form bodies as parallel arrays of decoded names and values, all on the JVM side.
+"""Form bodies as parallel arrays of decoded names and raw values, all on the JVM side.
 
-The body is split and decoded once per row (two ``transform`` calls); field
-lookups then use the built-in, code-generated ``array_position`` and
-``array_remove`` instead of a lambda per field.
+The body is split once per row; names are decoded inside one ``transform``,
+values are only cut out there. Field lookups use the built-in,
+code-generated ``array_position`` and ``array_remove``, and only the values a
+job reads are percent-decoded. An empty pair gives the name '' and matches no
+field.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from rota.functions.text import percent_decode
 
 
 def _parts(body: Column) -> Column:
-    return F.filter(F.split(F.coalesce(body, F.lit("")), "&"), lambda p: p != F.lit(""))
+    return F.split(F.coalesce(body, F.lit("")), "&")
 
 
 def form_names(body: Column) -> Column:
@@ -25,10 +27,10 @@ def form_names(body: Column) -> Column:
 
 
 def form_values(body: Column) -> Column:
-    """Decoded field values, aligned with :func:`form_names`; a pair without '=' has an empty value."""
+    """Raw (still encoded) field values, aligned with :func:`form_names`; no '=' gives ''."""
     def value(p: Column) -> Column:
         eq = F.instr(p, "=")
-        return percent_decode(F.when(eq > 0, F.substr(p, eq + 1)).otherwise(F.lit("")), True)
+        return F.when(eq > 0, F.substr(p, eq + 1)).otherwise(F.lit(""))
     return F.transform(_parts(body), value)
 
 
@@ -37,6 +39,7 @@ def field_count(names: Column, name: str) -> Column:
 
 
 def field_value(names: Column, values: Column, name: str) -> Column:
-    """Value of field ``name`` when it occurs exactly once, else null."""
+    """Decoded value of field ``name`` when it occurs exactly once, else null."""
     at = F.array_position(names, F.lit(name))
-    return F.when(field_count(names, name) == 1, F.try_element_at(values, at.cast("int")))
+    raw = F.try_element_at(values, at.cast("int"))
+    return F.when(field_count(names, name) == 1, percent_decode(raw, True))
