@@ -74,3 +74,21 @@ def test_most_overdue_skips_repeats_at_the_top(spark):
     assert [r.id for r in got] == [1, 2, 3, 4, 5] and [r.rank for r in got] == [1, 2, 3, 4, 5]
     fallback = board.most_overdue(items_df(spark, rows), "2024-01-15", limit=5, max_fetch=4).collect()
     assert [tuple(r) for r in fallback] == [tuple(r) for r in got]
+
+
+def test_some_hot_groups_mixed_with_small_ones(spark, odd_root):
+    items = boards.read_table(spark, odd_root, "upkeep_items")
+    sizes = items.groupBy("account_id").count().collect()
+    assert any(r["count"] > 20 for r in sizes) and any(r["count"] <= 20 for r in sizes)
+    assert sorted(board.due_board(items, "2024-01-15").collect()) == sorted(
+        board.due_board(items, "2024-01-15", hot_rows=20).collect())
+
+
+def test_numbering_does_not_depend_on_partitioning(spark, small_root):
+    from rota.operators.ordering import number_rows
+    log = boards.read_table(spark, small_root, "request_log").select("seq").dropDuplicates()
+    one = {r.seq: r.n for r in number_rows(log, [F.col("seq")], "n", 100, partitions=1).collect()}
+    many = {r.seq: r.n for r in number_rows(log, [F.col("seq")], "n", 100, partitions=17).collect()}
+    assert one == many
+    assert sorted(one.values()) == list(range(101, 101 + len(one)))
+    assert [one[s] for s in sorted(one)] == sorted(one.values())
