@@ -61,3 +61,24 @@ def test_ingest_counts_and_written_tables(spark, odd_root, scratch_dir):
     assert clean_logins.groupBy("email").count().filter("count > 1").count() == 0
     q = spark.read.parquet(paths["quarantine"]).limit(5).collect()
     assert all(json.loads(r.row) and r.reasons for r in q)
+
+
+def test_ingest_quarantines_rows_of_quarantined_accounts(spark):
+    t = dt.datetime(2024, 1, 1)
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in
+              ("accounts", "bootstrap_keys", "email_password_logins", "sessions", "upkeep_items")}
+    # account 2 is held by two different rows, so both go, and so do the tasks that name it
+    tables["accounts"] = spark.createDataFrame([(1, t), (1, t), (2, t), (2, None)], SCHEMAS["accounts"])
+    tables["upkeep_items"] = spark.createDataFrame(
+        [(10, 1, "a", 1, dt.date(2024, 1, 2)), (11, 2, "b", 1, dt.date(2024, 1, 2)),
+         (12, 1, "c" * 255 + "  ", 1, dt.date(2024, 1, 2))], SCHEMAS["upkeep_items"])
+    clean, quarantine, summary = C.ingest(tables)
+    got = {r.table_name: (r.rows_read, r.rows_kept, r.rows_quarantined) for r in summary.collect()}
+    assert got["accounts"] == (4, 1, 2) and got["upkeep_items"] == (3, 2, 1)
+    assert sorted(r.id for r in clean["upkeep_items"].collect()) == [10, 12]
+    assert max(len(r.description) for r in clean["upkeep_items"].collect()) == 255
+    reasons = {tuple(r.reasons) for r in quarantine.filter("table_name = 'upkeep_items'").collect()}
+    assert reasons == {("orphan:account_id",)}
+    dups = {(r.table_name, r.key_value): (r.rows, r.distinct_rows)
+            for r in C.duplicate_keys(tables).collect()}
+    assert dups[("accounts", "1")] == (2, 1) and dups[("accounts", "2")] == (2, 2)
