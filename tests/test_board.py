@@ -92,3 +92,10 @@ def test_numbering_does_not_depend_on_partitioning(spark, small_root):
     assert one == many
     assert sorted(one.values()) == list(range(101, 101 + len(one)))
     assert [one[s] for s in sorted(one)] == sorted(one.values())
+
+
+def test_calendar_keeps_empty_days(spark):
+    got = board.due_calendar(items_df(spark, [(1, 7, "a", 1, D(2024, 1, 16)), (2, 8, "b", 1, D(2024, 3, 1))]),
+                             "2024-01-15").collect()
+    by_day = {r.day: (r.tasks, r.accounts) for r in got}
+    assert len(by_day) == 30 and by_day[D(2024, 1, 16)] == (1, 1) and by_day[D(2024, 2, 14)] == (0, 0)

@@ -224,3 +224,19 @@ def test_route_day_report_counts_authorized_rows(spark, small_root):
     got = {(r.day, r.op, r.outcome): (r.requests, r.guests)
            for r in plans.requests_by_route_day(spark, small_root).collect()}
     assert got == {k: (want[k], guests[k]) for k in want}
+
+
+def test_expiry_and_lateness_boundaries(spark):
+    now = T(2024, 2, 1)
+    # tokens are made up for the test
+    sessions = spark.createDataFrame([
+        (1, 1, "a", None, now, "c"), (2, 1, "b", None, T(2024, 2, 1, 0, 0, 0, 1), "c"),
+        (3, 1, "c", None, T(2024, 1, 30, 1), "c")], SCHEMAS["sessions"])
+    got = {r.id: r.age_days for r in ss.expired(sessions, "2024-02-01 00:00:00").collect()}
+    assert got == {1: 0, 3: 1}
+    log = spark.createDataFrame([
+        (1, T(2024, 1, 10, 12, 0, 0), "GET", "/", None, None),
+        (2, T(2024, 1, 10, 11, 59, 0), "GET", "/", None, None),
+        (3, T(2024, 1, 10, 11, 58, 59), "GET", "/", None, None),
+        (4, T(2024, 1, 10, 12, 5), "GET", "/", None, None)], SCHEMAS["request_log"])
+    assert {r.seq: r.lag_seconds for r in rq.lateness(log, 60).collect()} == {3: 61}
