@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rota.session import checkpointed
+from rota.llm.settled import settled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops and repeated edges are allowed; an empty graph has no nodes.
     """
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna()
-    both = checkpointed(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both = settled(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     step = 0
     both = both.filter("a <> b")
@@ -30,11 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "a", (-F.col("degree")).alias("d"), F.xxhash64("a", F.lit(step)).alias("h"))
         near = both.join(rank.withColumnRenamed("a", "b"), "b").select("a", F.struct("d", "h", "b").alias("to"))
         own = rank.select("a", F.struct("d", "h", F.col("a").alias("b")).alias("to"))
-        merged = checkpointed(near.unionByName(own).groupBy("a").agg(F.min("to").alias("to"))
+        merged = settled(near.unionByName(own).groupBy("a").agg(F.min("to").alias("to"))
                               .select("a", F.col("to.b").alias("up")))
-        roots = checkpointed(roots.join(merged.withColumnRenamed("a", "root"), "root", "left")
+        roots = settled(roots.join(merged.withColumnRenamed("a", "root"), "root", "left")
                              .select("node", F.coalesce("up", "root").alias("root")))
-        both = checkpointed(
+        both = settled(
             both.join(merged, "a").select(F.col("up").alias("x"), "b")
             .join(merged.select(F.col("a").alias("b"), F.col("up").alias("y")), "b")
             .filter("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())

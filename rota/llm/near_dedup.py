@@ -6,16 +6,18 @@ sketch is the k smallest hashes. The steps:
 1. Documents with equal sets form one class, so exact copies cost nothing more.
 2. The retained values of all sketches form inverted lists. The k smallest
    values of a union of two linked sets lie in both sketches with probability
-   equal to their similarity, so linked sketches share at least half of their
-   values (see ``shared_values``). That makes a few of the rarest values of
-   each sketch enough to meet in a list; values of common passages drop out.
+   equal to their similarity, so linked sketches share most of their values
+   (see ``shared_values``). That makes the rarest values of each sketch enough
+   to meet in a list; values of common passages drop out.
 3. Each list ties its members to one of them, and the ties form families that
    hold every link. A list of n members gives n - 1 ties, never all pairs.
 4. Within a family every set is compared with the set of one central member,
    the pivot, and reduced to its difference from it. Members linked to the
    pivot are together already. Another link needs two differences that overlap
    by more than half, so it is found through the rarer half of each
-   (see ``_differences``), and confirmed exactly.
+   (see ``_beginnings``), and confirmed exactly.
+5. A common passage may join several groups of copies in one family. Members
+   far from the pivot then go on with a pivot of their own (see ``_members``).
 
 So a family of n near copies costs about n comparisons, not n squared.
 """
@@ -31,19 +33,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.llm.components import connected_components
+from rota.llm.settled import settled
 from rota.llm.words import BY_SPACE, lists, word_slices
-from rota.session import checkpointed
 
-SKETCH = 32
+SKETCH = 48
 
+# Jaccard distances from a pivot. Linked sets are at most 0.2 apart (similarity
+# 0.8), and so are their distances from any pivot: both are up to NEAR, or both above FAR.
+NEAR, FAR = 0.8, 0.6
+# Members that may lie far from their pivot and still go with it; pivots tried for the others.
+FEW, PIVOTS = 200, 4
 
-def shared_values(size: int) -> int:
-    """Values two linked sketches of ``size`` have in common, at least.
 
-    Half of them. At a similarity of 0.8 and 32 values, a link falls below
-    that with a probability of 2 in 100,000; at 0.85, of 5 in 10 million.
+def shared_values(size: int, percent: int) -> int:
+    """Values that the sketches of linked sets have in common, at least, of ``size``.
+
+    The number is binomial with the similarity as its probability; this is
+    five standard deviations below the mean, so about one link in a million at
+    the very threshold, and none well above it, falls below.
     """
-    return size // 2
+    p = percent / 100
+    return max(1, int(size * p - 5 * (size * p * (1 - p)) ** 0.5))
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -76,62 +86,132 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Itera
 def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("pivot"), lists(list(_sets(batch.column("text"), words)), pa.int64())],
-            ["doc_id", "pivot", "shingles"])
+            [batch.column("doc_id"), lists(list(_sets(batch.column("text"), words)), pa.int64())],
+            ["doc_id", "shingles"])
 
 
 def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Each member's difference from its pivot, and the parts of it through which links are found.
+    """Each member's exact comparison with its pivot, and the shingles that only one of the two has."""
+    for batch in batches:
+        linked, distance, size, centre, delta = [], [], [], [], []
+        for x, p in zip(batch.column("shingles"), batch.column("pivot_shingles")):
+            x, p = np.asarray(x.values), np.asarray(p.values)
+            apart = np.setxor1d(x, p, True)
+            union = (len(x) + len(p) + len(apart)) // 2
+            linked.append(100 * (union - len(apart)) >= percent * union)
+            distance.append(len(apart) / union)
+            size.append(len(x))
+            centre.append(len(p))
+            delta.append(apart)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("doc_id", "family", "pivot")), pa.array(linked, pa.bool_()),
+             pa.array(distance, pa.float64()), pa.array(size, pa.int64()), pa.array(centre, pa.int64()),
+             lists(delta, pa.int64())],
+            ["doc_id", "family", "pivot", "linked", "distance", "size", "pivot_size", "delta"])
+
+
+def _beginnings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The parts of each member's difference through which its links are found.
 
     Sets x and y are linked when their symmetric difference is at most
     t * (|x| + |y|), with t = (100 - percent) / (100 + percent). With dx and dy
     their differences from the pivot p, that asks for
-    |dx & dy| >= (|dx| + |dy| - t * (|x| + |y|)) / 2. One of the two, say x, is
-    not linked to p, so |dx| > t * (|x| + |p|), and the overlap is above
-    (|dy| - t * (|y| - |p|)) / 2. Both differences are in one order: shingles
-    the pivot lacks first, as they are rare. Two lists that overlap by m share
-    a value among all but the last m - 1 of each, so short beginnings suffice:
-    ``known`` is that of y, and ``asked`` that of x against any y.
+    |dx & dy| >= (|dx| + |dy| - t * (|x| + |y|)) / 2. If both are linked to p,
+    they are together already. So one, say x, is not: |dx| > t * (|x| + |p|),
+    and the overlap is above (|dy| - t * (|y| - |p|)) / 2. Put in one order,
+    two lists that overlap by m share a value even without the last m - 1 of
+    each. ``known`` is that beginning of y, and ``asked`` that of x against any
+    y. ``common`` lists the family's frequent values, rarest first; they come last.
     """
     t = (100 - percent) / (100 + percent)
     for batch in batches:
-        shingles, pivots = batch.column("shingles"), batch.column("pivot_shingles")
-        rows = []
-        for i in range(len(batch)):
-            x, p = (np.asarray(c[i].values) for c in (shingles, pivots))
-            added, gone = np.setdiff1d(x, p, True), np.setdiff1d(p, x, True)
-            common = len(x) - len(added)
-            linked = 100 * common >= percent * (len(p) + len(added))
-            delta = np.concatenate([added, gone])
-            overlap = max(1, int(np.floor((len(delta) - t * (len(x) - len(p))) / 2 - 1e-9)) + 1)
-            known = delta[:max(0, len(delta) - overlap + 1)]
-            least = max(1, int(np.ceil((len(delta) - t * (len(x) + len(p))) / 2 - 1e-9)))
-            asked = delta[:0] if linked else delta[:len(delta) - least + 1]
-            rows.append((linked, len(x), delta, known, asked))
-        linked, size, delta, known, asked = zip(*rows) if rows else ((), (), (), (), ())
+        apart, known, asked = [], [], []
+        for x, p, linked, delta, common in zip(*(batch.column(c) for c in
+                                                 ("size", "pivot_size", "linked", "delta", "common"))):
+            x, p, delta = x.as_py(), p.as_py(), np.asarray(delta.values)
+            if common.is_valid:
+                common = np.asarray(common.values)
+                delta = np.concatenate([delta[~np.isin(delta, common)], common[np.isin(common, delta)]])
+            most = int(np.floor((len(delta) - t * (x - p)) / 2 - 1e-9)) + 1
+            least = int(np.ceil((len(delta) - t * (x + p)) / 2 - 1e-9))
+            apart.append(len(delta))
+            known.append(delta[:max(0, len(delta) - max(1, most) + 1)])
+            asked.append(delta[:0] if linked.as_py() else delta[:len(delta) - max(1, least) + 1])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("pivot"), pa.array(linked, pa.bool_()), pa.array(size, pa.int64()),
-             *(lists(list(c), pa.int64()) for c in (delta, known, asked))],
-            ["doc_id", "pivot", "linked", "size", "delta", "known", "asked"])
+            [*(batch.column(c) for c in ("doc_id", "pivot", "size")), pa.array(apart, pa.int64()),
+             lists(known, pa.int64()), lists(asked, pa.int64())],
+            ["doc_id", "pivot", "size", "apart", "known", "asked"])
 
 
-def _families(classes: DataFrame, size: int) -> DataFrame:
-    """(doc_id, pivot): documents that may have links, with the central member of their family."""
+def _keys(classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, value): the sketch values by which a document meets those it may be linked with."""
     values = classes.select("doc_id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     kept = (values.join(counts, "value").groupBy("doc_id", "kept")
-            .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"), F.sum("n").alias("weight")))
+            .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common")))
     # Values that no other sketch holds are the rarest, and take up places first.
-    places = F.col("kept") - (F.col("kept") / 2).cast("int") + 1 - (F.col("kept") - F.size("common"))
-    keys = checkpointed(kept.filter(places > 0).select(
-        "doc_id", "weight", F.explode(F.slice("common", 1, places)).alias("key"))
-        .select("doc_id", "weight", "key.value"))
-    hubs = keys.groupBy("value").agg(F.min("doc_id").alias("b"))
-    families = connected_components(keys.join(hubs, "value").filter("doc_id <> b")
-                                    .select(F.col("doc_id").alias("a"), "b").distinct())
-    members = checkpointed(families.join(keys.select(F.col("doc_id").alias("node"), "weight").distinct(), "node"))
-    pivots = members.groupBy("component").agg(F.max_by("node", F.col("weight")).alias("pivot"))
-    return members.join(pivots, "component").select(F.col("node").alias("doc_id"), "pivot")
+    needed = F.floor(F.col("kept") * shared_values(size, percent) / size)
+    places = (F.size("common") - needed + 1).cast("int")
+    return kept.filter(places > 0).select("doc_id", F.explode(F.slice("common", 1, places)).alias("key")).select(
+        "doc_id", "key.value")
+
+
+def _pivots(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """(family, pivot): the member of each family that shares most values with the others."""
+    held = members.join(keys, "doc_id")
+    counts = held.groupBy("family", "value").agg(F.count(F.lit(1)).alias("n"))
+    weights = held.join(counts, ["family", "value"]).groupBy("family", "doc_id").agg(F.sum("n").alias("weight"))
+    return weights.groupBy("family").agg(F.max_by("doc_id", "weight").alias("pivot"))
+
+
+def _members(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Differences of all members from a pivot of their family, so that any two linked ones have one in common.
+
+    Where more than ``FEW`` members of a family lie beyond ``FAR``, they go on
+    as a family with a new pivot, and only those up to ``NEAR`` stay with this
+    one. The last of ``PIVOTS`` takes all that are left, whatever their distance.
+    """
+    done = None
+    for step in range(PIVOTS):
+        pivots = settled(_pivots(families, keys))
+        centres = pivots.join(sets, pivots["pivot"] == sets["doc_id"]).select(
+            "family", "pivot", F.col("shingles").alias("pivot_shingles"))
+        compared = settled(
+            sets.join(families, "doc_id").join(centres, "family").filter("doc_id <> pivot").mapInArrow(
+                partial(_differences, percent=percent),
+                "doc_id long, family long, pivot long, linked boolean, distance double, size long, "
+                "pivot_size long, delta array<long>"))
+        far = compared.filter(F.col("distance") > FAR)
+        wide = settled(far.groupBy("family").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW)
+                            .select("family", F.lit(True).alias("wide")))
+        last = step == PIVOTS - 1 or wide.isEmpty()
+        near = compared if last else compared.join(wide, "family", "left").filter(
+            F.col("wide").isNull() | (F.col("distance") <= NEAR)).drop("wide")
+        done = near if done is None else done.unionByName(near)
+        if last:
+            return settled(done)
+        families = settled(far.join(wide, "family").select("doc_id", "family"))
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs whose differences from one pivot may overlap enough."""
+    large = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW).select("pivot")
+    common = (members.join(large, "pivot").select("pivot", F.explode("delta").alias("value"))
+              .groupBy("pivot", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW // 4)
+              .groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
+              .select("pivot", "common.value").withColumnRenamed("value", "common"))
+    parts = settled(members.join(common, "pivot", "left").mapInArrow(
+        partial(_beginnings, percent=percent),
+        "doc_id long, pivot long, size long, apart long, known array<long>, asked array<long>"))
+    asked = parts.select("pivot", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
+                         F.col("apart").alias("apart_a"), F.posexplode("asked").alias("at_a", "value"))
+    known = parts.select("pivot", F.col("doc_id").alias("b"), F.col("size").alias("size_b"),
+                         F.col("apart").alias("apart_b"), F.posexplode("known").alias("at_b", "value"))
+    # What two lists share from their first common value on must reach the overlap that a link asks for.
+    rest = F.least(F.col("apart_a") - F.col("at_a"), F.col("apart_b") - F.col("at_b"))
+    asks = (100 + percent) * (F.col("apart_a") + F.col("apart_b")) - (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return (asked.join(known, ["pivot", "value"]).filter(F.col("a") != F.col("b"))
+            .filter(2 * (100 + percent) * rest >= asks).select("pivot", "a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch: int = SKETCH) -> DataFrame:
@@ -147,31 +227,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch:
     doc_id that links lead to, itself included) and kept (true for that one).
     """
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = checkpointed(plain.mapInArrow(
+    sketches = settled(plain.mapInArrow(
         partial(_sketches, words=words, size=sketch),
         "doc_id long, n_shingles long, sum long, xor long, sketch array<long>"))
     same = ["n_shingles", "sum", "xor"]
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    classed = checkpointed(sketches.drop("sketch").join(firsts, same, "left")
+    classed = settled(sketches.drop("sketch").join(firsts, same, "left")
                            .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
     heads = classed.filter("n_shingles > 0 and doc_id = class_id").select("doc_id")
-    families = checkpointed(_families(sketches.select("doc_id", "sketch").join(heads, "doc_id"), sketch))
-
-    sets = checkpointed(plain.join(families, "doc_id").mapInArrow(
-        partial(_whole_sets, words=words), "doc_id long, pivot long, shingles array<long>"))
-    pivots = sets.filter("doc_id = pivot").select("pivot", F.col("shingles").alias("pivot_shingles"))
-    members = checkpointed(sets.filter("doc_id <> pivot").join(pivots, "pivot").mapInArrow(
-        partial(_differences, percent=percent),
-        "doc_id long, pivot long, linked boolean, size long, delta array<long>, known array<long>, asked array<long>"))
-
-    asked = members.select("pivot", F.col("doc_id").alias("a"), F.explode("asked").alias("value"))
-    known = members.select("pivot", F.col("doc_id").alias("b"), F.explode("known").alias("value"))
-    pairs = asked.join(known, ["pivot", "value"]).filter("a <> b").select("a", "b").distinct()
-    left = members.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("delta").alias("delta_a"))
-    right = members.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("delta").alias("delta_b"))
+    keys = settled(_keys(sketches.select("doc_id", "sketch").join(heads, "doc_id"), sketch, percent))
+    hubs = keys.groupBy("value").agg(F.min("doc_id").alias("b"))
+    ties = keys.join(hubs, "value").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    families = settled(connected_components(ties).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family")))
+    sets = settled(plain.join(families.select("doc_id"), "doc_id").mapInArrow(
+        partial(_whole_sets, words=words), "doc_id long, shingles array<long>"))
+    members = _members(sets, families, keys, percent)
+
+    left, right = (members.select("pivot", F.col("doc_id").alias(c), F.col("size").alias(f"size_{c}"),
+                                  F.col("delta").alias(f"delta_{c}")) for c in "ab")
     apart = F.size("delta_a") + F.size("delta_b") - 2 * F.size(F.array_intersect("delta_a", "delta_b"))
     union = (F.col("size_a") + F.col("size_b") + apart) / 2
-    confirmed = (pairs.join(left, "a").join(right, "b")
+    confirmed = (_candidates(members, percent).join(left, ["pivot", "a"]).join(right, ["pivot", "b"])
                  .filter(100 * (union - apart) >= percent * union).select("a", "b"))
     links = members.filter("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     groups = connected_components(links.unionByName(confirmed)).withColumnRenamed("node", "class_id")

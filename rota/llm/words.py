@@ -51,6 +51,13 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run values[start:end], equal for equal runs wherever they lie."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power("down", len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """The words of some documents: byte spans in ``data``, a hash each, and where each document begins."""
@@ -91,10 +98,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Wor
     begins[offsets[full]] = inside[offsets[full]]
     stops[offsets[full + 1] - 1] = inside[offsets[full + 1] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _power("up", len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power("down", len(data))[starts] + (ends - starts).astype(np.uint64))
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, run_hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
 def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
