@@ -219,10 +219,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     odds = (telling["t"] + rate) / (telling["n"] - telling["t"] + 1 - rate) * (1 - rate) / rate
     fitted = Classifier(model, telling["word"].to_numpy(np.int64), np.log(odds.to_numpy(np.float64)))
     rows = read.select("toxic", F.array_intersect("words", F.array(*map(F.lit, fitted.words.tolist())).cast("array<long>"))
-                       .alias("words")).toPandas()  # ``sample`` rows at most, with the telling words only
-    docs_of = np.repeat(np.arange(len(rows)), rows["words"].map(len))
-    x = fitted.figures(np.concatenate([np.zeros(0, np.int64), *rows["words"]]).astype(np.int64), docs_of, len(rows))
-    y, w = rows["toxic"].to_numpy(np.float64), np.zeros(3)
+                       .alias("words")).collect()  # ``sample`` rows at most, with the telling words only
+    hashes = np.array([w for r in rows for w in r["words"]], np.int64)
+    x = fitted.figures(hashes, np.repeat(np.arange(len(rows)), [len(r["words"]) for r in rows]), len(rows))
+    y, w = np.array([r["toxic"] for r in rows], np.float64), np.zeros(3)
     for _ in range(30):  # Newton steps of a logistic regression with a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * w)
