@@ -11,33 +11,36 @@ from rota.llm.settled import settled
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (a, b: long) with the smallest node it can reach (node, component).
 
-    Each round merges every node into the neighbour of highest degree, ties by
-    a hash that changes with the round, and keeps the edges between merged
-    nodes. A star is merged in one round and a long chain loses a constant
-    share of its nodes per round, so the rounds grow with the logarithm of the
-    graph. Edges and nodes stay in Spark; the shared checkpoint folder holds
-    the state between rounds, so a lost executor repeats one round at most.
+    Nodes have a fixed order: by falling degree, then by a hash. Each round
+    merges every node into its first neighbour, unless it comes before all of
+    them, and keeps the edges between merged nodes. A star is merged in one
+    round and a long chain loses a constant share of its nodes per round, so
+    the rounds grow with the logarithm of the graph. Edges and nodes stay in
+    Spark; the shared checkpoint folder holds the state between rounds, so a
+    lost executor repeats one round at most.
 
-    Loops and repeated edges are allowed; an empty graph has no nodes.
+    Repeated edges are allowed; loops and nulls are ignored.
     """
-    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna()
+    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna().filter("a <> b")
     both = settled(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
-    step = 0
-    both = both.filter("a <> b")
-    while not both.isEmpty():
-        rank = both.groupBy("a").agg(F.count(F.lit(1)).alias("degree")).select(
-            "a", (-F.col("degree")).alias("d"), F.xxhash64("a", F.lit(step)).alias("h"))
-        near = both.join(rank.withColumnRenamed("a", "b"), "b").select("a", F.struct("d", "h", "b").alias("to"))
-        own = rank.select("a", F.struct("d", "h", F.col("a").alias("b")).alias("to"))
-        merged = settled(near.unionByName(own).groupBy("a").agg(F.min("to").alias("to"))
-                              .select("a", F.col("to.b").alias("up")))
-        roots = settled(roots.join(merged.withColumnRenamed("a", "root"), "root", "left")
-                             .select("node", F.coalesce("up", "root").alias("root")))
-        both = settled(
-            both.join(merged, "a").select(F.col("up").alias("x"), "b")
-            .join(merged.select(F.col("a").alias("b"), F.col("up").alias("y")), "b")
-            .filter("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
-        step += 1
+    degree = F.least(F.count(F.lit(1)), F.lit(1 << 22))
+    order = both.groupBy("a").agg((F.pmod(F.xxhash64("a"), F.lit(1 << 40)) - degree * (1 << 40)).alias("order_a"))
+    both = both.join(order, "a").join(order.select(F.col("a").alias("b"), F.col("order_a").alias("order_b")), "b")
+    rounds = []
+    while not rounds or not both.isEmpty():
+        first = F.least(F.min(F.struct(F.col("order_b").alias("order"), F.col("b").alias("node"))),
+                        F.struct(F.col("order_a").alias("order"), F.col("a").alias("node")))
+        merged = settled(both.groupBy("a", "order_a").agg(first.alias("to")).select("a", "to"))
+        rounds.append(merged)
+        both = settled(both.select("a", "b").join(merged, "a").select("b", F.col("to").alias("x"))
+                       .join(merged.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
+                       .filter("x.node <> y.node")
+                       .select(F.col("x.node").alias("a"), F.col("x.order").alias("order_a"),
+                               F.col("y.node").alias("b"), F.col("y.order").alias("order_b")).distinct())
+    roots = rounds[0].select(F.col("a").alias("node"), F.col("to.node").alias("root"))
+    for merged in rounds[1:]:
+        later = merged.select(F.col("a").alias("root"), F.col("to.node").alias("up"))
+        roots = roots.join(later, "root", "left").select("node", F.coalesce("up", "root").alias("root"))
+    roots = settled(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")
