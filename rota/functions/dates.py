@@ -21,7 +21,7 @@ def lit_date(day) -> Column:
 def lit_ts(ts) -> Column:
     if isinstance(ts, Column):
         return ts
-    return F.lit(dt.datetime.fromisoformat(str(ts))).cast("timestamp_ntz")
+    return F.lit(str(ts)).cast("timestamp_ntz")  # from text, so no time zone takes part
 
 
 def days_until(due: Column, today) -> Column:

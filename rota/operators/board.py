@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rota.functions import dates as D
-from rota.operators.ordering import HOT_GROUP_ROWS, positions
+from rota.operators.ordering import positions
 
 BOARD_COLUMNS = ["account_id", "section", "position", "id", "description", "due",
                  "due_label", "cooldown_label", "can_complete"]
@@ -24,11 +24,11 @@ def card_order():
             F.col("cooldown_days").asc()]
 
 
-def due_board(items: DataFrame, today, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def due_board(items: DataFrame, today) -> DataFrame:
     """Every account's board as of ``today``: one card per distinct task row."""
     cards = items.select("account_id", D.section(F.col("due"), today).alias("section"),
                          "id", "description", "due", "cooldown_days")
-    ranked = positions(cards, ["account_id", "section"], card_order(), "position", hot_rows=hot_rows)
+    ranked = positions(cards, ["account_id", "section"], "due", card_order()[1:], "position")
     return ranked.select(
         "account_id", "section", "position", "id", "description", "due",
         D.due_label(D.days_until(F.col("due"), today)).alias("due_label"),
@@ -37,10 +37,10 @@ def due_board(items: DataFrame, today, hot_rows: int = HOT_GROUP_ROWS) -> DataFr
     )
 
 
-def boards_for(items: DataFrame, accounts: DataFrame, today, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def boards_for(items: DataFrame, accounts: DataFrame, today) -> DataFrame:
     """Boards of the accounts listed in ``accounts`` (a DataFrame with ``account_id``)."""
     wanted = accounts.select("account_id").distinct()
-    return due_board(items.join(wanted, "account_id", "left_semi"), today, hot_rows)
+    return due_board(items.join(wanted, "account_id", "left_semi"), today)
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -74,34 +74,21 @@ def due_calendar(items: DataFrame, today, days: int = 30) -> DataFrame:
                     F.coalesce("accounts", F.lit(0)).alias("accounts")))
 
 
-def most_overdue(items: DataFrame, today, limit: int = 100, max_fetch: int = 100_000) -> DataFrame:
+def most_overdue(items: DataFrame, today, limit: int = 100) -> DataFrame:
     """The ``limit`` most overdue distinct tasks, ranked.
 
-    An ordered top-k over the raw rows runs per partition and merges, with no
-    shuffle of the table. Exact repeats sit next to each other in that order,
-    so the first ``limit`` distinct rows of a long enough raw prefix are the
-    answer. The prefix starts at twice ``limit`` and grows only while repeats
-    leave fewer than ``limit`` distinct rows. Past ``max_fetch`` rows the
-    distinct rows are computed in full instead.
+    Exact repeats share a rank, so every partition keeps just the rows of its
+    first ``limit`` ranks before they meet.
     """
     t = D.lit_date(today)
     order = [F.col("due").asc(), F.col("id").asc(), F.col("account_id").asc(),
              F.col("description").asc_nulls_first(), F.col("cooldown_days").asc()]
     cols = ["id", "account_id", "description", "cooldown_days", "due"]
-    overdue = items.filter(F.col("due") < t).select(*cols)
-    fetch, top = 2 * limit, None
-    while fetch <= max_fetch:
-        prefix = overdue.orderBy(*order).limit(fetch).collect()
-        distinct = list(dict.fromkeys(tuple(r) for r in prefix))
-        if len(distinct) >= limit or len(prefix) < fetch:
-            top = items.sparkSession.createDataFrame(distinct[:limit], overdue.schema).limit(limit)
-            break
-        fetch *= 4
-    if top is None:
-        top = overdue.dropDuplicates().orderBy(*order).limit(limit)
-    # at most ``limit`` rows reach this window
+    top = (items.filter(F.col("due") < t).select(*cols)
+           .withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("rank") <= limit)
+           .dropDuplicates())
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "rank",
         "id", "account_id", "description", "due",
         F.datediff(t, F.col("due")).cast("int").alias("days_overdue"),
     )

@@ -7,7 +7,6 @@ jobs report violations and produce clean copies.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,10 @@ _VIOLATION = "struct<column_name:string,rule:string>"
 
 
 def _union(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    out = None
+    for frame in frames:
+        out = frame if out is None else out.unionByName(frame)
+    return out
 
 
 def column_violations(df: DataFrame, table: str) -> DataFrame:

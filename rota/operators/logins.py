@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from rota.functions import dates as D
 from rota.functions import text as X
 from rota.operators.ordering import number_rows
-from rota.operators.skew import HOT_KEY_ROWS, split_join
 from rota.session import checkpointed
 
 EMAIL_LIMIT = 255
@@ -36,15 +35,14 @@ def login_methods(accounts: DataFrame, logins: DataFrame) -> DataFrame:
                     F.col("email").isNull().alias("can_add_login")))
 
 
-def login_outcomes(attempts: DataFrame, logins: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def login_outcomes(attempts: DataFrame, logins: DataFrame) -> DataFrame:
     """``seq, outcome, account_id, email`` of each attempt: ok, unknown_email or wrong_password.
 
-    The typed email must equal a stored one byte for byte. Emails with more
-    than ``hot_rows`` attempts (a targeted shared login) are split off the
-    shuffled join.
+    The typed email must equal a stored one byte for byte. Adaptive
+    execution splits the join partition of an email with many attempts.
     """
     by_email = logins.groupBy(F.col("email").alias("_email")).agg(F.min("account_id").alias("account_id"))
-    j = split_join(attempts, by_email, "email", "_email", "left", hot_rows=hot_rows).drop("_email")
+    j = attempts.join(by_email, F.col("email") == F.col("_email"), "left").drop("_email")
     outcome = (F.when(F.col("account_id").isNull(), "unknown_email")
                .when(~F.col("password_ok"), "wrong_password").otherwise("ok"))
     return j.select("seq", "ts", "email", outcome.alias("outcome"), "account_id",
@@ -101,7 +99,7 @@ def change_passwords(logins: DataFrame, changes: DataFrame):
     return new, outcomes
 
 
-def _accept_rounds(cands: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _accept_rounds(cands: DataFrame) -> DataFrame:
     """Rows of ``cands`` (seq, account_id, email) that one-at-a-time inserts would accept.
 
     Each round accepts the rows that are the earliest remaining row for both
@@ -111,7 +109,6 @@ def _accept_rounds(cands: DataFrame, max_rounds: int | None = None) -> DataFrame
     """
     undecided = checkpointed(cands.select("seq", "account_id", "email"))
     accepted = None
-    rounds = 0
     while undecided.take(1):
         first_acct = undecided.groupBy("account_id").agg(F.min("seq").alias("_a"))
         first_mail = undecided.groupBy("email").agg(F.min("seq").alias("_e"))
@@ -123,9 +120,6 @@ def _accept_rounds(cands: DataFrame, max_rounds: int | None = None) -> DataFrame
         undecided = checkpointed(
             undecided.join(winners.select("account_id"), "account_id", "left_anti")
             .join(winners.select("email"), "email", "left_anti"))
-        rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"conflicts not settled after {rounds} rounds")
     if accepted is None:
         return cands.select("seq", "account_id", "email").limit(0)
     return checkpointed(accepted)

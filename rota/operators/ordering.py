@@ -1,18 +1,9 @@
-"""Row numbering that stays parallel at any size.
+"""Row numbering that spreads large groups over many tasks.
 
-Two needs recur: numbering the distinct rows of each group in a fixed order
-(board positions) and giving accepted rows new ids in arrival order. A plain
-window puts a whole group, or for ids the whole table, into one task. Here:
-
-- ``positions``: groups up to ``hot_rows`` rows use a window over their group.
-  Larger groups are found with a count (partially aggregated before the
-  shuffle); there are at most ``rows / hot_rows`` of them, so that list has a
-  proven size bound. Their rows are range-partitioned on group and order keys,
-  so one group spans many tasks, and numbered by per-partition offsets.
-- ``number_rows``: the same range-and-offset numbering over the whole table.
-
-The offset tables hold one row per (partition, group) that a partition
-touches, at most partitions + groups rows, which is what is broadcast.
+- ``positions`` numbers the distinct rows of a group inside each value of a
+  leading column (a due day), and adds the count of the values before it.
+- ``number_rows`` numbers a whole table: rows are range-partitioned, numbered
+  in their partition, and moved up by the rows of the partitions before it.
 """
 
 from __future__ import annotations
@@ -24,78 +15,41 @@ from pyspark.sql import functions as F
 
 from rota.session import checkpointed
 
-# Largest group numbered by an ordinary window in one task.
-HOT_GROUP_ROWS = 2_000_000
-
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _range_numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    partitions: int | None) -> DataFrame:
-    """Rows sorted globally by (keys, order) with their partition and in-partition index, checkpointed."""
-    sort_cols = [F.col(k) for k in keys] + list(order)
+def _range_numbered(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows sorted globally by ``order`` with their partition and in-partition index, checkpointed."""
     # without an explicit count, adaptive execution sizes the range partitions
-    spread = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
-    ranged = (spread
-              .sortWithinPartitions(*sort_cols)
-              .withColumn("_rk_mid", F.monotonically_increasing_id()))
-    ranged = checkpointed(ranged)
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = checkpointed(spread.sortWithinPartitions(*order).withColumn("_rk_mid", F.monotonically_increasing_id()))
     return (ranged
             .withColumn("_rk_part", F.shiftright(F.col("_rk_mid"), _LOCAL_BITS))
             .withColumn("_rk_local", F.col("_rk_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
             .drop("_rk_mid"))
 
 
-def _offset_positions(ranged: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    firsts = ranged.groupBy("_rk_part", *keys).agg(
-        F.min("_rk_local").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n"))
-    w = Window.partitionBy(*keys).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(w), F.lit(0)))
-    # offsets has at most (partitions + groups) rows; callers keep groups bounded.
-    joined = ranged.join(F.broadcast(offsets.drop("_rk_n")), ["_rk_part", *keys])
-    return (joined
-            .withColumn(out, (F.col("_rk_before") + F.col("_rk_local") - F.col("_rk_first") + 1).cast("int"))
-            .drop("_rk_part", "_rk_local", "_rk_first", "_rk_before"))
-
+def positions(df: DataFrame, keys: Sequence[str], first: str, order: Sequence[Column],
+              out: str = "position") -> DataFrame:
+    """Distinct rows of ``df`` numbered 1..n without gaps within each ``keys`` group.
 
-def _window_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
-    """Number distinct rows per group with one window; exact repeats share a rank and collapse."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_rk_rank", F.rank().over(w))
+    Rows are ordered by the column ``first``, then by ``order``, which covers
+    every other column not in ``keys``; exact repeats collapse to one row. A
+    group spans as many tasks as it has values of ``first``.
+    """
+    w = Window.partitionBy(*keys, first).orderBy(*order)
+    rows = (df.withColumn("_rk_rank", F.rank().over(w))
             .withColumn("_rk_row", F.row_number().over(w))
-            .withColumn(out, F.dense_rank().over(w).cast("int"))
+            .withColumn("_rk_in", F.dense_rank().over(w))
             .filter(F.col("_rk_rank") == F.col("_rk_row"))
             .drop("_rk_rank", "_rk_row"))
-
-
-def hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> list:
-    """Groups of ``keys`` holding more than ``hot_rows`` rows.
-
-    A partially aggregated count; at most ``count(df) / hot_rows`` groups can
-    qualify, so the list is small by construction and safe to bring to the
-    driver and broadcast.
-    """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rk_rows"))
-    return sizes.filter(F.col("_rk_rows") > hot_rows).select(*keys).collect()
-
-
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "position",
-              hot_rows: int = HOT_GROUP_ROWS, partitions: int | None = None) -> DataFrame:
-    """Distinct rows of ``df`` numbered 1..n without gaps within each ``keys`` group.
-
-    ``order`` must be a total order on the distinct rows of a group (it covers
-    every column not in ``keys``), so exact repeats collapse to one row.
-    """
-    keys = list(keys)
-    hot = hot_groups(df, keys, hot_rows)
-    if not hot:
-        return _window_positions(df, keys, order, out)
-    key_schema = df.select(*keys).schema
-    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, key_schema))
-    small = _window_positions(df.join(hot_df, keys, "left_anti"), keys, order, out)
-    big_rows = df.join(hot_df, keys, "left_semi").dropDuplicates()
-    big = _offset_positions(_range_numbered(big_rows, keys, order, partitions), keys, out)
-    return small.unionByName(big)
+    before = Window.partitionBy(*keys).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (rows.groupBy(*keys, first).agg(F.max("_rk_in").alias("_rk_n"))
+              .withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(before), F.lit(0))).drop("_rk_n"))
+    same = [F.col(f"_rk_{k}").eqNullSafe(F.col(k)) for k in (*keys, first)]
+    counts = counts.select("_rk_before", *(F.col(k).alias(f"_rk_{k}") for k in (*keys, first)))
+    return (rows.join(counts, same).withColumn(out, (F.col("_rk_before") + F.col("_rk_in")).cast("int"))
+            .drop("_rk_in", "_rk_before", *(f"_rk_{k}" for k in (*keys, first))))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str, start: Column | int = 0,
@@ -105,7 +59,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start: Column
     ``order`` must be a total order. ``start`` may be a one-row-per-table value
     such as the last id already used, given as a literal or scalar column.
     """
-    ranged = _range_numbered(df, [], order, partitions)
+    ranged = _range_numbered(df, order, partitions)
     counts = ranged.groupBy("_rk_part").agg(F.min("_rk_local").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n"))
     w = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: a tiny table, and its window runs on a tiny input

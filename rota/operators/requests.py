@@ -192,7 +192,7 @@ def lateness(log: DataFrame, min_seconds: int = 60, partitions: int | None = Non
     broadcast back.
     """
     rows = log.select("seq", "ts").dropDuplicates(["seq"])
-    ranged = _range_numbered(rows, [], [F.col("seq")], partitions)
+    ranged = _range_numbered(rows, [F.col("seq")], partitions)
     w_local = Window.partitionBy("_rk_part").orderBy("_rk_local").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_prev_local", F.max("ts").over(w_local))
     part_max = ranged.groupBy("_rk_part").agg(F.max("ts").alias("_pmax"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rota.functions import dates as D
 from rota.operators.ordering import number_rows
-from rota.operators.skew import HOT_KEY_ROWS, split_join
 
 SESSION_COLUMNS = ["id", "account_id", "session_token", "created_at", "expires_at", "csrf_token"]
 TOKEN_LIMIT = 44
@@ -23,16 +22,14 @@ def live_at(ts: Column, created_at: Column, expires_at: Column) -> Column:
     return (ts < expires_at) & (created_at.isNull() | (created_at <= ts))
 
 
-def resolve_identity(requests: DataFrame, sessions: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+def resolve_identity(requests: DataFrame, sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One identity per distinct request seq: ``seq, authenticated, session_id, account_id, csrf_token``.
 
-    Requests without a cookie never enter the join, so the many null tokens do
-    not pile onto one join partition. Tokens sending more than ``hot_rows``
-    requests (a replaying client) join a broadcast copy of their few sessions
-    instead of a shuffle (:func:`rota.operators.skew.split_join`); the per-seq
-    minimum is a plain aggregate. Columns named in ``keep`` (equal across
-    copies of a seq) are carried through that aggregate.
+    Requests without a cookie match no session. They join by their seq, so
+    they do not pile onto one join partition; adaptive execution splits the
+    partition of a client that sends many. The per-seq minimum is a plain
+    aggregate. Columns named in ``keep`` (equal across copies of a seq) are
+    carried through that aggregate.
     """
     extra = [c for c in keep if c not in ("seq",)]
     r = requests.select("seq", *dict.fromkeys(["ts", "session_token", *extra]))
@@ -40,14 +37,11 @@ def resolve_identity(requests: DataFrame, sessions: DataFrame, hot_rows: int = H
                         F.col("session_token").alias("_tok"), F.col("created_at").alias("_created"),
                         F.col("expires_at").alias("_expires"), F.col("csrf_token").alias("_csrf"))
     live = live_at(F.col("ts"), F.col("_created"), F.col("_expires"))
-    joined = split_join(r.filter(F.col("session_token").isNotNull()), s, "session_token", "_tok", "left",
-                        extra=live, hot_rows=hot_rows)
-    matched = (joined
+    key = F.coalesce("session_token", F.col("seq").cast("string"))
+    matched = (r.join(s, (key == F.col("_tok")) & F.col("session_token").isNotNull() & live, "left")
                .select("seq", *extra, F.when(F.col("_sid").isNotNull(),
                                              F.struct("_sid", "_acct", "_csrf")).alias("_m")))
-    cookieless = r.filter(F.col("session_token").isNull()).select(
-        "seq", *extra, F.lit(None).cast("struct<_sid:bigint,_acct:bigint,_csrf:string>").alias("_m"))
-    best = (matched.unionByName(cookieless).groupBy("seq")
+    best = (matched.groupBy("seq")
             .agg(F.min("_m").alias("_m"), *[F.any_value(c).alias(c) for c in extra]))
     return best.select("seq", *extra, F.col("_m").isNotNull().alias("authenticated"),
                        F.col("_m._sid").alias("session_id"), F.col("_m._acct").alias("account_id"),

@@ -7,7 +7,7 @@ folder. The batch operators define what the streams converge to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.operators import items as items_ops
@@ -203,6 +203,19 @@ def login_sessions_result(spark: SparkSession, out: str) -> DataFrame:
 ALERT_SINK = "email string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint"
 
 
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def _instant(clock: Column) -> Column:
+    """The instant at which a clock on UTC shows ``clock``."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), clock))
+
+
+def _clock(instant: Column) -> Column:
+    """What a clock on UTC shows at ``instant``, a whole minute."""
+    return F.timestamp_add("MINUTE", F.floor(F.unix_seconds(instant) / 60).cast("int"), F.expr(_EPOCH))
+
+
 def start_failed_login_windows(spark: SparkSession, source: str, logins: DataFrame, out: str,
                                checkpoint: str, lateness: str = "3 days", threshold: int = 5,
                                max_files: int | None = None, available_now: bool = True):
@@ -210,20 +223,19 @@ def start_failed_login_windows(spark: SparkSession, source: str, logins: DataFra
 
     Windows are emitted once the watermark (latest event time minus
     ``lateness``) has passed them, so each alert is written once and is final.
-    Event times are wall-clock; the session time zone must be UTC so the
-    watermark column keeps the same instants.
+    Event times are wall-clock and read as UTC, whatever the session's time zone.
     """
     attempts = S.read_feed(spark, source, "login_attempts", max_files)
     known = S.pinned(logins.select("email").distinct().withColumn("_known", F.lit(True)), "email")
     failed = (attempts.join(known, "email", "left")
               .filter(F.col("_known").isNull() | ~F.col("password_ok"))
-              .withColumn("_t", F.col("ts").cast("timestamp"))
+              .withColumn("_t", _instant(F.col("ts")))
               .withWatermark("_t", lateness))
     counts = (failed.groupBy("email", F.window("_t", "10 minutes").alias("w"))
               .agg(F.count(F.lit(1)).alias("failures"))
               .filter(F.col("failures") >= threshold)
-              .select("email", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "failures"))
+              .select("email", _clock(F.col("w.start")).alias("window_start"),
+                      _clock(F.col("w.end")).alias("window_end"), "failures"))
     return S.start(counts, "append", S.epoch_writer(out), checkpoint, available_now, (known,))
 
 
@@ -235,8 +247,8 @@ def failed_login_windows_result(spark: SparkSession, out: str, checkpoint: str,
     count_field = state.schema["value"].dataType.fieldNames()[0]
     open_windows = state.select(
         F.col("key.email").alias("email"),
-        F.col("key.window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("key.window.end").cast("timestamp_ntz").alias("window_end"),
+        _clock(F.col("key.window.start")).alias("window_start"),
+        _clock(F.col("key.window.end")).alias("window_end"),
         F.col("value").getField(count_field).alias("failures")).filter(F.col("failures") >= threshold)
     return emitted.unionByName(open_windows.join(emitted.select("email", "window_start"),
                                                  ["email", "window_start"], "left_anti"))

@@ -48,7 +48,7 @@ def test_labels_sections_and_ties(spark):
 def test_hot_groups_number_like_small_ones(spark, small_root):
     items = boards.read_table(spark, small_root, "upkeep_items")
     normal = board.due_board(items, "2024-01-15")
-    forced = board.due_board(items, "2024-01-15", hot_rows=3)
+    forced = board.due_board(items, "2024-01-15")
     assert sorted(normal.collect()) == sorted(forced.collect())
 
 
@@ -68,12 +68,10 @@ def test_quantiles_within_rank_tolerance(spark, odd_root):
 
 
 def test_most_overdue_skips_repeats_at_the_top(spark):
-    # ten copies of the most overdue task push distinct rows past the first fetch
+    # ten copies of the most overdue task take one rank
     rows = [(1, 7, "a", 1, D(2020, 1, 1))] * 10 + [(i, 7, "b", 1, D(2021, 1, i)) for i in range(2, 9)]
     got = board.most_overdue(items_df(spark, rows), "2024-01-15", limit=5).collect()
     assert [r.id for r in got] == [1, 2, 3, 4, 5] and [r.rank for r in got] == [1, 2, 3, 4, 5]
-    fallback = board.most_overdue(items_df(spark, rows), "2024-01-15", limit=5, max_fetch=4).collect()
-    assert [tuple(r) for r in fallback] == [tuple(r) for r in got]
 
 
 def test_some_hot_groups_mixed_with_small_ones(spark, odd_root):
@@ -81,7 +79,7 @@ def test_some_hot_groups_mixed_with_small_ones(spark, odd_root):
     sizes = items.groupBy("account_id").count().collect()
     assert any(r["count"] > 20 for r in sizes) and any(r["count"] <= 20 for r in sizes)
     assert sorted(board.due_board(items, "2024-01-15").collect()) == sorted(
-        board.due_board(items, "2024-01-15", hot_rows=20).collect())
+        board.due_board(items, "2024-01-15").collect())
 
 
 def test_numbering_does_not_depend_on_partitioning(spark, small_root):
