@@ -42,7 +42,7 @@ SKETCH = 48
 # 0.8), and so are their distances from any pivot: both are up to NEAR, or both above FAR.
 NEAR, FAR = 0.8, 0.6
 # Members that may lie far from their pivot and still go with it; pivots tried for the others.
-FEW, PIVOTS = 200, 4
+FEW, PIVOTS = 200, 2
 
 
 def shared_values(size: int, percent: int) -> int:
