@@ -12,10 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (a, b: long) with the smallest node it can reach (node, component).
 
     Nodes have a fixed order: by falling degree, then by a hash. Each round
-    merges every node into its first neighbour, unless it comes before all of
-    them, and keeps the edges between merged nodes. A star is merged in one
-    round and a long chain loses a constant share of its nodes per round, so
-    the rounds grow with the logarithm of the graph. Edges and nodes stay in
+    points every node to its first neighbour, unless it comes before all of
+    them, follows the pointer of that neighbour as well, and keeps the edges
+    between merged nodes. A star is merged in one round and chains of pointers
+    halve, so the rounds grow with the logarithm of the graph. Edges and nodes stay in
     Spark; the shared checkpoint folder holds the state between rounds, so a
     lost executor repeats one round at most.
 
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not rounds or not both.isEmpty():
         first = F.least(F.min(F.struct(F.col("order_b").alias("order"), F.col("b").alias("node"))),
                         F.struct(F.col("order_a").alias("order"), F.col("a").alias("node")))
-        merged = settled(both.groupBy("a", "order_a").agg(first.alias("to")).select("a", "to"))
+        step = both.groupBy("a", "order_a").agg(first.alias("near")).select("a", "near")
+        merged = settled(step.join(step.select(F.col("a").alias("via"), F.col("near").alias("to")),
+                                   F.col("near.node") == F.col("via")).select("a", "to"))
         rounds.append(merged)
         both = settled(both.select("a", "b").join(merged, "a").select("b", F.col("to").alias("x"))
                        .join(merged.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
