@@ -196,7 +196,8 @@ def _members(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int
 def _candidates(members: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs whose differences from one pivot may overlap enough."""
     large = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW).select("pivot")
-    common = (members.join(large, "pivot").select("pivot", F.explode("delta").alias("value"))
+    # Settled, so that the join below may split a pivot with very many members.
+    common = settled(members.join(large, "pivot").select("pivot", F.explode("delta").alias("value"))
               .groupBy("pivot", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW // 4)
               .groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
               .select("pivot", "common.value").withColumnRenamed("value", "common"))
