@@ -7,7 +7,6 @@ jobs report violations and produce clean copies.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +76,9 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     ids = tables["accounts"].select(F.col("id").alias("account_id")).distinct()
     frames = []
     for t in ACCOUNT_REFERENCES:
-        orphans = tables[t].dropDuplicates().join(ids, "account_id", "left_anti")
-        frames.append(orphans.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
+        # counted first, so that a busy account is one row in the join
+        counts = tables[t].dropDuplicates().groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
+        frames.append(counts.join(ids, "account_id", "left_anti")
                       .select(F.lit(t).alias("table_name"), "account_id", "rows"))
     return _union(frames)
 
@@ -146,12 +146,13 @@ def repeated_deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for t in FEED_TABLES:
         df = feeds[t]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        per_seq = (versions.groupBy("seq").agg(F.sum("_c").alias("copies"),
-                                               F.count(F.lit(1)).alias("_versions"))
+        # one hash per row instead of its texts goes through the shuffle; the hash itself skips nulls
+        digest = F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
+        per_seq = (df.select("seq", digest.alias("_row")).groupBy("seq")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_low"), F.max("_row").alias("_high"))
                    .filter(F.col("copies") > 1))
         frames.append(per_seq.select(F.lit(t).alias("table_name"), "seq", "copies",
-                                     (F.col("_versions") == 1).alias("identical")))
+                                     (F.col("_low") == F.col("_high")).alias("identical")))
     return _union(frames)
 
 

@@ -64,6 +64,17 @@ def epoch_writer(out: str):
     return write
 
 
+def evaluated_once(write):
+    """``write`` for foreachBatch with the batch persisted, as it uses the batch more than once."""
+    def held(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(batch, epoch_id)
+        finally:
+            batch.unpersist()
+    return held
+
+
 def read_epochs(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
     """All epochs written under ``out`` (column ``epoch``), or an empty frame before the first."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(out)
@@ -85,11 +96,12 @@ def record_last_id(spark: SparkSession, out: str, epoch_id: int, last_id: int) -
 def last_id_before(spark: SparkSession, out: str, epoch_id: int):
     """Highest id used by batches before ``epoch_id``, or None before the first.
 
+    Each mark includes the ones before it, so only the previous batch's is read.
     A replayed batch reads the same value it read the first time, so it
     reassigns the same ids.
     """
     marks = read_epochs(spark, f"{out}/_last_id", "last_id bigint")
-    return marks.filter(F.col("epoch") < epoch_id).agg(F.max("last_id")).first()[0]
+    return marks.filter(F.col("epoch") == epoch_id - 1).agg(F.max("last_id")).first()[0]
 
 
 def start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True,

@@ -79,7 +79,7 @@ def start_item_creates(spark: SparkSession, source: str, accounts: DataFrame, it
          .write.mode("overwrite").parquet(f"{out}/tasks/epoch={epoch_id}"))
         S.record_last_id(spark, out, epoch_id, written.agg(F.max("id")).first()[0] or last)
 
-    return S.start(creates, "append", write, checkpoint, available_now, (by_id,))
+    return S.start(creates, "append", S.evaluated_once(write), checkpoint, available_now, (by_id,))
 
 
 def item_creates_result(spark: SparkSession, out: str) -> DataFrame:
@@ -137,7 +137,7 @@ def start_logouts(spark: SparkSession, source: str, sessions: DataFrame, out: st
         _, outcomes = session_ops.close_sessions(by_token, request_ops.logout_requests(batch))
         outcomes.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
-    return S.start(log, "append", write, checkpoint, available_now, (by_token,))
+    return S.start(log, "append", S.evaluated_once(write), checkpoint, available_now, (by_token,))
 
 
 def logouts_result(spark: SparkSession, out: str, sessions: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def start_request_outcomes(spark: SparkSession, source: str, sessions: DataFrame
             "seq", "op", "authenticated", "account_id", "outcome")
         labelled.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
-    return S.start(log, "append", write, checkpoint, available_now, (by_token,))
+    return S.start(log, "append", S.evaluated_once(write), checkpoint, available_now, (by_token,))
 
 
 def request_outcomes_result(spark: SparkSession, out: str) -> DataFrame:
@@ -191,7 +191,7 @@ def start_login_sessions(spark: SparkSession, source: str, logins: DataFrame, se
         written = spark.read.parquet(f"{out}/epoch={epoch_id}")
         S.record_last_id(spark, out, epoch_id, written.agg(F.max("id")).first()[0] or last)
 
-    return S.start(attempts, "append", write, checkpoint, available_now, (by_email,))
+    return S.start(attempts, "append", S.evaluated_once(write), checkpoint, available_now, (by_email,))
 
 
 def login_sessions_result(spark: SparkSession, out: str) -> DataFrame:
