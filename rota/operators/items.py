@@ -106,6 +106,12 @@ def command_outcomes(items: DataFrame, commands: DataFrame, ops=OPS) -> DataFram
     return j.select("seq", "id", "account_id", "op", outcome.alias("outcome"))
 
 
+def last_item_id(items: DataFrame, created: DataFrame, last_id: int | None = None) -> DataFrame:
+    """One row (last_id): the highest id among stored and created tasks and ``last_id``, 0 for none."""
+    return items.select("id").unionByName(created.select("id")).agg(
+        F.greatest(F.max("id"), F.lit(last_id or 0)).alias("last_id"))
+
+
 def create_items(items: DataFrame, accounts: DataFrame, creates: DataFrame,
                  last_id=None) -> DataFrame:
     """Validate create commands and give accepted ones new ids in ``seq`` order.

@@ -62,11 +62,12 @@ def touched_account_boards(spark: SparkSession, root: str, today: str = TODAY) -
     return board.due_board(new, today)
 
 
-def end_of_day_tables(spark: SparkSession, root: str):
+def end_of_day_tables(spark: SparkSession, root: str, last_id: int | None = None):
     """(new task table, create outcomes, command outcomes) of one day's feeds."""
     stored, commands = _tables(spark, root)
     created = items.create_items(stored, read_table(spark, root, "accounts"),
-                                 read_table(spark, root, "item_creates"))
+                                 read_table(spark, root, "item_creates"),
+                                 None if last_id is None else F.lit(last_id))
     new = items.apply_commands(stored, commands).unionByName(items.created_rows(created))
     return new, created, items.command_outcomes(stored, commands)
 
@@ -78,17 +79,21 @@ def end_of_day_board(spark: SparkSession, root: str, today: str = END_OF_DAY) ->
     return board.due_board(checkpointed(new), today)
 
 
-def run_end_of_day(spark: SparkSession, root: str, out_base: str, version: str | None = None):
+def run_end_of_day(spark: SparkSession, root: str, out_base: str, version: str | None = None,
+                   last_id: int | None = None):
     """Write the new task table and both outcome tables, then publish them together.
 
     Ids depend only on the stored table and the feeds, so a rerun after a
-    failure writes the same rows into a fresh folder.
+    failure writes the same rows into a fresh folder. The published table
+    ``last_item_id`` (last_id) holds the highest id used so far. Pass it as
+    ``last_id`` to the next run, so that no id returns after its task is deleted.
     """
-    new, created, outcomes = end_of_day_tables(spark, root)
+    new, created, outcomes = end_of_day_tables(spark, root, last_id)
     return write_and_publish(spark, out_base, {
         "upkeep_items": new,
         "item_create_outcomes": created.select("seq", "outcome", "id", "account_id"),
         "item_command_outcomes": outcomes,
+        "last_item_id": items.last_item_id(read_table(spark, root, "upkeep_items"), created, last_id),
     }, version)
 
 

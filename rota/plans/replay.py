@@ -35,8 +35,11 @@ READ_ONLY_OPS = ("view_board", "view_account", "login_form", "bootstrap_form", "
 NEEDS_SECRETS = ("login", "add_login", "change_password", "bootstrap")
 
 
-def replay_log(tables: dict[str, DataFrame], log: DataFrame):
-    """Returns ``(new store tables, outcomes)``; outcomes are ``seq, op, account_id, outcome``."""
+def replay_log(tables: dict[str, DataFrame], log: DataFrame, last_id: int | None = None):
+    """Returns ``(new store tables, outcomes)``; outcomes are ``seq, op, account_id, outcome``.
+
+    New tasks get ids after ``last_id``, or after the highest stored one.
+    """
     items, sessions, accounts = tables["upkeep_items"], tables["sessions"], tables["accounts"]
     # decoded and authorized once: four handlers and the outcome table read it
     judged = checkpointed(request_ops.authorize(log, sessions).select(
@@ -45,7 +48,7 @@ def replay_log(tables: dict[str, DataFrame], log: DataFrame):
     passed = judged.filter(F.col("outcome") == "ok")
 
     creates = passed.filter(F.col("op") == "create").select("seq", "ts", "account_id", "title", "cooldown")
-    created = item_ops.create_items(items, accounts, creates)
+    created = item_ops.create_items(items, accounts, creates, None if last_id is None else F.lit(last_id))
 
     commands = passed.filter(F.col("op").isin("complete", "reschedule", "delete")).select(
         "seq", "ts", F.col("item_id").cast("long").alias("id"), "account_id", "op", "due_date")
@@ -81,7 +84,14 @@ def apply_request_log(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
-def run_apply_request_log(spark: SparkSession, root: str, out_base: str, version: str | None = None):
-    """Write the five new store snapshots and the outcomes, then publish them together."""
-    new_tables, outcomes = replay_log(_tables(spark, root), read_table(spark, root, "request_log"))
-    return write_and_publish(spark, out_base, {**new_tables, "request_outcomes": outcomes}, version)
+def run_apply_request_log(spark: SparkSession, root: str, out_base: str, version: str | None = None,
+                          last_id: int | None = None):
+    """Write the five new store snapshots and the outcomes, then publish them together.
+
+    ``last_item_id`` (last_id) is published as well; pass it to the next run, so that
+    no id returns after its task is deleted.
+    """
+    stored = _tables(spark, root)
+    new_tables, outcomes = replay_log(stored, read_table(spark, root, "request_log"), last_id)
+    last = item_ops.last_item_id(stored["upkeep_items"], new_tables["upkeep_items"], last_id)
+    return write_and_publish(spark, out_base, {**new_tables, "request_outcomes": outcomes, "last_item_id": last}, version)

@@ -145,3 +145,12 @@ def test_create_ids_carry_forward(spark, small_root, scratch_dir):
     paths, last = plans.run_create_items(spark, small_root, scratch_dir, last_id=10**12)
     ids = [r.id for r in spark.read.parquet(paths["item_create_outcomes"]).filter("outcome = 'ok'").collect()]
     assert min(ids) == 10**12 + 1 and last == max(ids)
+
+
+def test_ids_do_not_return_after_the_newest_task_is_deleted(spark, small_root, scratch_dir):
+    used = spark.read.parquet(plans.run_end_of_day(spark, small_root, scratch_dir)["last_item_id"]).first().last_id
+    # The stored table no longer holds any task of the first run.
+    paths = plans.run_end_of_day(spark, small_root, scratch_dir, last_id=used)
+    created = spark.read.parquet(paths["item_create_outcomes"]).filter("outcome = 'ok'")
+    assert created.agg({"id": "min"}).first()[0] == used + 1
+    assert spark.read.parquet(paths["last_item_id"]).first().last_id == used + created.count()
