@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rota.llm.settled import settled
-from rota.llm.words import BY_LETTERS, BY_SPACE, lists, slices, split_words
+from rota.llm.words import BY_LETTERS, BY_SPACE, Words, lists, mix, run_hashes, slices, split_words
 
 SAMPLE = 20_000   # labelled documents that the classifier is fitted on, at most
 LEXICON = 2_000   # telling words it keeps, at most
+COPY_KEYS = 3     # near copies share one of so many keys,
+KEY_VALUES = 4    # each made of so many smallest shingles; one alone may be a common phrase
 
 # What a character may stand for besides itself.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -147,19 +149,35 @@ def _word_slices(texts: pa.Array, model: np.ndarray, known: dict[str, bytes]) ->
         yield row, stop, np.concatenate([plain.hashes, more.hashes]).view(np.int64), np.concatenate(docs), plain
 
 
+def copy_keys(words: Words) -> np.ndarray:
+    """Keys of each text, [key, text]: near copies mostly share one, different texts hardly ever.
+
+    They are made from three-word shingles, or from the whole of a shorter text.
+    """
+    runs, inside = words.shingles(3)
+    keys = np.tile(run_hashes(words.hashes, words.first[:-1], words.first[1:]), (COPY_KEYS, 1))
+    long = np.flatnonzero(np.diff(words.first) >= 3)
+    if len(long):
+        for i in range(COPY_KEYS * KEY_VALUES):
+            values = np.where(inside, mix(runs ^ mix(np.full(1, i + 1, np.uint64))), np.uint64(2 ** 64 - 1))
+            smallest = np.minimum.reduceat(values, words.first[long])
+            before = keys[i // KEY_VALUES, long] if i % KEY_VALUES else np.uint64(0)
+            keys[i // KEY_VALUES, long] = mix(before + smallest)
+    return keys.view(np.int64)
+
+
 def _vocabularies(batches: Iterator[pa.RecordBatch], model: object) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each text, and its smallest shingle, which near copies share."""
+    """The distinct words of each text, and the keys that near copies share."""
     known: dict[str, bytes] = {}
     for batch in batches:
-        vocabularies, shingles = [], []
+        vocabularies, keys = [], []
         for row, stop, hashes, docs, plain in _word_slices(batch.column("text"), model.value, known):
             order = np.argsort(docs, kind="stable")
             vocabularies += [np.unique(w) for w in np.split(hashes[order], np.searchsorted(docs[order], range(1, stop - row)))]
-            runs, inside = plain.shingles(3)
-            shingles += [int(runs[a:b][inside[a:b]].min(initial=a)) >> 1 for a, b in zip(plain.first[:-1], plain.first[1:])]
+            keys += list(copy_keys(plain).T)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("toxic"), pa.array(shingles, pa.int64()), lists(vocabularies, pa.int64())],
-            ["doc_id", "toxic", "shingle", "words"])
+            [batch.column("doc_id"), batch.column("toxic"), lists(keys, pa.int64()), lists(vocabularies, pa.int64())],
+            ["doc_id", "toxic", "keys", "words"])
 
 
 @dataclass
@@ -204,8 +222,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     chosen = settled(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     shared = spark.sparkContext.broadcast(model)
     read = settled(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
-        partial(_vocabularies, model=shared), "doc_id long, toxic int, shingle long, words array<long>"))
-    single = read.dropDuplicates(["shingle", "toxic"])
+        partial(_vocabularies, model=shared), "doc_id long, toxic int, keys array<long>, words array<long>"))
+    single = read
+    for i in range(COPY_KEYS):
+        single = single.withColumn("key", F.col("keys")[i]).dropDuplicates(["key", "toxic"])
+    single = settled(single.select("toxic", "words"))
     total, toxic = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < total:
         share = (toxic + 0.5) / (total + 1) if total else 0.01

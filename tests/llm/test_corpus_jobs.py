@@ -5,12 +5,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rota.llm import (decontaminate, inner_products, licenses, mixing, near_dedup, pii, sharding, span_dedup,
-                      toxicity, url_filter)
+                      toxicity, url_filter, words)
 
 BASE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen".split()
 
@@ -148,6 +149,18 @@ def test_toxicity_on_held_out_labels(spark, small_root):
     assert [r.toxicity < 0.5 for r in toxicity.score(docs(spark, [None, "", "i d i o t"]), none).collect()] == [True] * 3
 
 
+def test_near_copies_share_a_key_and_different_texts_do_not():
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base), " ".join(base[:-1]), " ".join(f"x{i}" for i in range(200)), "two words", "Two words!", "other words", ""]
+    (_, _, found), = words.word_slices(pa.array(texts), words.BY_LETTERS)
+    keys = toxicity.copy_keys(found).T
+    alike = {(i, j) for i, j in combinations(range(len(texts)), 2) if (keys[i] == keys[j]).any()}
+    assert alike == {(0, 1), (3, 4)}
+    # The first text of a task has the same place in each task.
+    alone = [toxicity.copy_keys(next(words.word_slices(pa.array([t]), words.BY_LETTERS))[2])[:, 0] for t in texts]
+    assert np.array_equal(alone, keys)
+
+
 def test_pipeline_on_all_documents(spark, odd_root):
     out = corpus_pipeline.run(spark, odd_root)
     counts = [r["count"] for r in out.groupBy("shard").count().collect()]
