@@ -62,13 +62,16 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(token: str, model: np.ndarray, best: int = 3) -> list[str]:
+def restore(token: str, model: np.ndarray) -> list[str]:
     """The most likely readings of a disguised token (lower case), best first.
 
     A path holds the letters read so far; those that end in the same two
     letters compete. Separators may be dropped or end a word, and a letter
-    that repeats the last one may be dropped.
+    that repeats the last one may be dropped. Each separator may part two
+    words or none, so tokens with separators get more readings.
     """
+    token = token.strip(SEPARATORS)
+    best = 8 if any(c in token for c in SEPARATORS + " ") else 3
     chars: dict[tuple[int, int], list[tuple[float, tuple]]] = {(0, 0): [(0.0, ())]}
     for c in token:
         code = int(_CODES[ord(c)]) if ord(c) < 128 else 27
@@ -103,7 +106,7 @@ _SEPARATOR = np.isin(np.arange(256), [ord(c) for c in SEPARATORS])
 
 
 def _disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
-    """(text, token) for all that may be a disguised word: look-alikes, threefold letters and spaced letters."""
+    """(text, token) for all that may be a disguised word: look-alikes, threefold letters, inner separators and spaced letters."""
     found = split_words(data, offsets, BY_SPACE)
     d, starts, ends = found.data, found.starts, found.ends
     if not len(starts):
@@ -113,22 +116,23 @@ def _disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     last = np.maximum.accumulate(np.where(letter, np.arange(len(d)), -1))[ends - 1] + 1  # after the last letter
     has = last > starts
     last = np.maximum(last, starts)
-    looks, separators, letters = upto(_LOOKS[d]), upto(_SEPARATOR[d]), upto(letter)
+    after = np.minimum.accumulate(np.where(letter, np.arange(len(d)), len(d))[::-1])[::-1]
+    begin = np.minimum(after[starts], last)  # the first letter
+    looks, separators = upto(_LOOKS[d]), upto(_SEPARATOR[d])
     inner = looks[last] > looks[starts]
     follows = (last < ends) & _DIGITLIKE[d[np.minimum(last, len(d) - 1)]]
     threes = np.zeros(len(d), bool)
     threes[2:] = letter[2:] & (d[2:] == d[1:-1]) & (d[2:] == d[:-2])
     threes = upto(threes)
-    dots = separators[last] - separators[starts]
-    odd = has & (inner | follows | (threes[ends] > threes[starts])
-                 | ((dots >= 3) & (letters[ends] - letters[starts] <= dots + 1)))
+    odd = has & (inner | follows | (threes[ends] > threes[starts]) | (separators[last] > separators[begin]))
     docs = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
     out = [(int(docs[i]), d[starts[i]:ends[i]].tobytes().decode("utf-8", "replace")) for i in np.flatnonzero(odd)]
     single = (ends - starts == 1) & (letter | _LOOKS[d])[starts]
     edges = np.flatnonzero(np.diff(np.concatenate([[0], single * (docs + 1), [0]])))
     for a, b in zip(edges[:-1], edges[1:]):
         if single[a] and b - a >= 4:
-            out.append((int(docs[a]), d[starts[a:b]].tobytes().decode("ascii")))
+            letters = d[starts[a:b]].tobytes().decode("ascii")
+            out += [(int(docs[a]), letters), (int(docs[a]), " ".join(letters))]  # one word, or several
     return out
 
 

@@ -145,6 +145,12 @@ def test_toxicity_on_held_out_labels(spark, small_root):
     assert "idiot" in toxicity.restore("1d10t", judge.model)
     held = toxicity.score(table, judge).join(labels.filter(toxicity.held_out()), "doc_id").collect()
     assert np.mean([(r.toxicity >= 0.5) == (r.toxic == 1) for r in held]) > 0.93
+    # Disguised insults made up for this test.
+    disguised = ["a m o r o n", "i d i o t m o r o n", "mo-ron", "id.iot", "-mo_r.on-"]
+    hashes, at = next((h, at) for _, _, h, at, _ in toxicity._word_slices(pa.array(disguised), judge.model, {}))
+    plain = words.split_words(np.frombuffer(b"moron idiot", np.uint8), np.array([0, 11]), words.BY_LETTERS).hashes.view(np.int64)
+    assert [[w in hashes[at == i] for w in plain] for i in range(5)] == [
+        [True, False], [True, True], [True, False], [False, True], [True, False]]
     none = toxicity.train(table.limit(0), labels.limit(0))
     assert [r.toxicity < 0.5 for r in toxicity.score(docs(spark, [None, "", "i d i o t"]), none).collect()] == [True] * 3
 
