@@ -64,9 +64,18 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringemen
              "merchantibility": "merchantability", "copyright owner": "copyright holder", "favour": "favor"}
 
 
+# A copyright statement: the word with a sign, a year or a placeholder, a sign with a year, or the word at the start of a
+# paragraph. Licences have other lines that begin with the word, depending on where they are wrapped. The statement
+# ends with its line, or where the licence begins on the same line.
+_SIGNED = r"copyright[^\p{L}\p{N}\n]*?(?:\(c\)|©|[\[<{]|\d{4})|©|\(c\)[^\p{L}\p{N}\n]*+(?:copyright|\d{4})"
+_OPENING = r"permission (?:is hereby granted|to use)|redistribution and use|everyone is permitted"
+STATEMENT = (rf"(?m)(?:^[^\p{{L}}\p{{N}}\n©(]*+(?:{_SIGNED})|(?:\A|(?<=\n\n)|(?<=\n\r\n))[^\p{{L}}\p{{N}}\n]*+copyright\b)"
+             rf"(?:(?!{_OPENING})[^\n])*+")
+
+
 def canonical_lines(text: Column) -> Column:
-    """The text in lower case, by line, with one space for all else than letters and digits; copyright lines are empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright|©|\(c\))[^\n]*+$", "")
+    """The text in lower case, by line, with one space for all else than letters and digits, without copyright statements."""
+    plain = F.regexp_replace(F.lower(text), STATEMENT, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " ")
     for other, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(usual))

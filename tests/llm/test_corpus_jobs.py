@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 from itertools import combinations
 
 import numpy as np
@@ -126,6 +127,16 @@ def test_licenses_in_other_spellings(spark):
     assert got[2].licenses == got[3].licenses == got[4].licenses == []
 
 
+def test_licenses_at_any_line_width(spark):
+    known = licenses.known_licenses(spark)
+    heads = ["", "Copyright (c) 2020 Someone\n\n", "Copyright Someone and others\n\n", "© 2020 Someone\n", "Copyright 2020 Someone. "]
+    cases = [(code, head + "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in text.split("\n\n")))
+             for code, text in licenses.TEXTS.items() for width in (40, 60, 72, 78, 80, 100, 10_000) for head in heads]
+    cases += [(code, " ".join(text.split())) for code, text in licenses.TEXTS.items()]
+    got = {r.doc_id: r.whole_license for r in licenses.find_licenses(docs(spark, [t for _, t in cases]), known).collect()}
+    assert [got[i] for i in range(len(cases))] == [code for code, _ in cases]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('Bad.example', 'spam', true, timestamp_ntz'2023-01-10 00:00:00'),
         ('bad.example', 'spam', false, timestamp_ntz'2023-02-10 00:00:00'), (null, 'spam', true, timestamp_ntz'2023-01-01 00:00:00')
