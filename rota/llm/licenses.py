@@ -7,6 +7,10 @@ stands for all copies, and a join on digests finds them.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# Full texts of short licences, without their copyright lines.
+# Full texts of short licences (the others are in license_texts), without their copyright lines.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -40,6 +44,11 @@ hereby granted.
 {_WARRANTY}""",
 }
 
+# Headings that copies of these texts may have.
+HEADINGS = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "ISC": ("ISC License", "The ISC License"),
+            "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"), "BSD-2-Clause": ("BSD 2-Clause License",),
+            "BSD-3-Clause": ("BSD 3-Clause License",)}
+
 # Names that one-line notices use, with the identifier of the licence.
 NAMES = {
     "the Apache License, Version 2.0": "Apache-2.0",
@@ -70,7 +79,7 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringemen
 _SIGNED = r"copyright[^\p{L}\p{N}\n]*?(?:\(c\)|©|[\[<{]|\d{4})|©|\(c\)[^\p{L}\p{N}\n]*+(?:copyright|\d{4})"
 _OPENING = r"permission (?:is hereby granted|to use)|redistribution and use|everyone is permitted"
 STATEMENT = (rf"(?m)(?:^[^\p{{L}}\p{{N}}\n©(]*+(?:{_SIGNED})|(?:\A|(?<=\n\n)|(?<=\n\r\n))[^\p{{L}}\p{{N}}\n]*+copyright\b)"
-             rf"(?:(?!{_OPENING})[^\n])*+")
+             rf"[^\n]*?(?={_OPENING}|\n|\z)|^[^\p{{L}}\p{{N}}\n]*+all rights reserved[^\p{{L}}\p{{N}}\n]*+$")
 
 
 def canonical_lines(text: Column) -> Column:
@@ -86,10 +95,21 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(text, r"\s++", " ")), 256)
 
 
+def full_texts() -> Iterator[tuple[str, str]]:
+    """(license, text): whole licences, also with a heading, without item numbers and without the advice after the terms."""
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("rota.llm").joinpath("license_texts").iterdir()]
+    for code, text in [*TEXTS.items(), *sorted(stored)]:
+        forms = {text, re.sub(r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1", text)}
+        if code in HEADINGS:
+            forms.add(re.sub(r"(?m)^\d\. ", "", text))
+            forms |= {f"{heading}\n\n{form}" for heading in HEADINGS[code] for form in forms}
+        yield from ((code, form) for form in sorted(forms))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text): the full texts and one-line notices that are known here."""
     notices = [(code, f"{lead} {name}") for lead in LEADS for name, code in NAMES.items()]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license string, text string")
+    return spark.createDataFrame([*full_texts(), *notices], "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -137,6 +137,21 @@ def test_licenses_at_any_line_width(spark):
     assert [got[i] for i in range(len(cases))] == [code for code, _ in cases]
 
 
+def test_full_texts_of_all_stored_licenses(spark):
+    known = licenses.known_licenses(spark)
+    cases = list(licenses.full_texts())
+    cases += [(code, "Copyright (c) 2021, Someone\nAll rights reserved.\n\n" + text) for code, text in cases
+              if code.startswith("BSD") and text.startswith("Redis")]
+    cases += [(code, re.sub(r"(?<=\S)\n *(?=\S)", " ", text)) for code, text in cases
+              if code in ("Apache-2.0", "MPL-2.0", "BSD-3-Clause")]
+    cases += [("MIT", "MIT License\n\nCopyright (c) 2020 Someone\n\n" + licenses.TEXTS["MIT"]),
+              (None, "Copyright (c) 2020 " + "x " * 2_000_000)]
+    got = {r.doc_id: r.whole_license for r in licenses.find_licenses(docs(spark, [t for _, t in cases]), known).collect()}
+    assert [got[i] for i in range(len(cases))] == [code for code, _ in cases]
+    assert {code for code, _ in cases} >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0",
+                                       "LGPL-3.0", "AGPL-3.0"}
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     changes = spark.sql("""SELECT * FROM VALUES ('Bad.example', 'spam', true, timestamp_ntz'2023-01-10 00:00:00'),
         ('bad.example', 'spam', false, timestamp_ntz'2023-02-10 00:00:00'), (null, 'spam', true, timestamp_ntz'2023-01-01 00:00:00')
