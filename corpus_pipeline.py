@@ -24,16 +24,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return scored.filter("toxicity < 0.5").drop("toxicity")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written once: doc_id may be null or repeated, and joins need a key."""
+    path = f"{checkpoint_dir(docs.sparkSession)}/numbered-{uuid4()}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group whose members share 80% of their five-word shingles."""
-    kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(groups.filter("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(found.filter("n_hit = 0").select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    found = decontaminate.find_passages(
+        rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return rows.join(found.filter("n_hit = 0").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -193,6 +193,15 @@ def test_near_copies_share_a_key_and_different_texts_do_not():
     assert np.array_equal(alone, keys)
 
 
+def test_documents_without_or_with_repeated_ids(spark, odd_root):
+    rows = [(None, "alpha beta gamma"), (None, "delta epsilon"), (7, " ".join(BASE)), (7, " ".join(BASE)), (8, "zeta eta")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, table, odd_root)
+    key = lambda r: r[1]
+    assert sorted(map(tuple, once.collect()), key=key) == sorted(set(rows), key=key)
+    assert corpus_pipeline.drop_contaminated(spark, table, odd_root).count() == 5
+
+
 def test_pipeline_on_all_documents(spark, odd_root):
     out = corpus_pipeline.run(spark, odd_root)
     counts = [r["count"] for r in out.groupBy("shard").count().collect()]
