@@ -1,7 +1,8 @@
 """Repeated passages across documents, removed everywhere but in their first place.
 
-Every run of a few consecutive sentences is hashed, so a passage is found
-wherever it stands in a text. A run that occurs more than once marks its
+The shortest runs of consecutive sentences that have enough words are hashed,
+one from each sentence on and one up to each. Together they cover every passage
+of whole sentences with that many words, wherever it stands in a text. A run that occurs more than once marks its
 sentences in all places but the first (in order of doc_id, then of the text),
 and the marked sentences are cut out.
 """
@@ -24,9 +25,7 @@ from rota.llm.words import BY_SPACE, lists, run_hashes, slices, split_words
 class Runs:
     """Which runs of sentences count as passages."""
 
-    sentences: int = 3   # length of a run; a text of fewer sentences is one run
-    words: int = 12      # runs with fewer words say too little to count
-    long: int = 40       # a shorter run counts as well from this many words on
+    words: int = 12  # runs with fewer words say too little to count
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, rule: Runs) -> tuple[np.ndarray, ...]:
@@ -45,18 +44,13 @@ def _runs(data: np.ndarray, offsets: np.ndarray, rule: Runs) -> tuple[np.ndarray
     last[found.first[1:][found.first[1:] > 0] - 1] = True
     starts = np.concatenate([[0], np.flatnonzero(last) + 1]) if n else np.zeros(1, np.int64)
     first = np.searchsorted(starts, found.first)
-    end = np.repeat(first[1:], np.diff(first))  # of the text that a sentence is in
-    begin = np.arange(len(starts) - 1)
-    whole = begin == np.repeat(first[:-1], np.diff(first))
-    runs = []
-    for size in range(1, rule.sentences + 1):
-        stop = begin + size
-        inside = stop <= end
-        count = starts[np.minimum(stop, len(starts) - 1)] - starts[begin]
-        enough = count >= (rule.words if size == rule.sentences else rule.long)
-        enough |= whole & (stop == end) & (count >= rule.words)
-        runs.append(np.stack([begin, stop])[:, inside & enough])
-    runs = np.concatenate(runs, axis=1)
+    sentence = np.arange(len(starts) - 1)
+    from_here = np.searchsorted(starts, starts[:-1] + rule.words)  # the sentence after the run that begins here
+    up_to_here = np.searchsorted(starts, starts[1:] - rule.words, "right") - 1  # the first of the run that ends here
+    runs = np.concatenate([
+        np.stack([sentence, from_here])[:, from_here <= np.repeat(first[1:], np.diff(first))],
+        np.stack([up_to_here, sentence + 1])[:, up_to_here >= np.repeat(first[:-1], np.diff(first))]], axis=1)
+    runs = np.stack(np.divmod(np.unique(runs[0] * len(starts) + runs[1]), len(starts)))
     hashes = run_hashes(found.hashes, starts[runs[0]], starts[runs[1]])
     return np.append(found.starts, len(data))[starts], first, hashes.view(np.int64), runs[0], runs[1]
 

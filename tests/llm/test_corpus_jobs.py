@@ -119,6 +119,14 @@ def test_repeated_passages_stay_in_their_first_place(spark):
     assert got[2].text == got[3].text == got[4].text == "" and got[5].text == texts[5]
 
 
+def test_repeated_passages_of_short_and_of_single_sentences(spark):
+    short = "\n".join(f"item{i}" for i in range(30)) + "\n"
+    single = " ".join(BASE) + ".\n"
+    texts = [f"First.\n{short}End.", f"Second.\n{short}Close.", f"Third here.\n{single}Yes.", f"Fourth here.\n{single}No."]
+    got = {r.doc_id: r.text for r in span_dedup.remove_repeats(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == [texts[0], "Second.\nClose.", texts[2], "Fourth here.\nNo."]
+
+
 def test_licenses_in_other_spellings(spark):
     mit = "Copyright (c) 2020 Someone\n\n" + licenses.TEXTS["MIT"].upper().replace("SUBLICENSE", "SUB-LICENCE")
     texts = [mit, "Some code.\nReleased under the MIT Licence!", None, "", "nothing here"]
