@@ -38,13 +38,18 @@ from rota.llm.words import BY_SPACE, lists, word_slices
 
 SKETCH = 48
 
-# Jaccard distances from a pivot. Linked sets are at most 0.2 apart (similarity
-# 0.8), and so are their distances from any pivot: both are up to NEAR, or both above FAR.
+# Jaccard distances from a pivot. At a similarity of 0.8, linked sets are at most 0.2 apart, and so are their distances
+# from any pivot: both are up to NEAR, or both above FAR. Lower similarities need a wider gap, see far_from.
 NEAR, FAR = 0.8, 0.6
 # Members that may lie far from their pivot and still go with it; pivots tried for the others.
 FEW, PIVOTS = 200, 2
 
 
+def far_from(percent: int) -> float:
+    """The distance from a pivot above which both of two linked sets lie if one lies above ``NEAR``."""
+    return min(FAR, NEAR - (100 - percent) / 100)
+
+
 def shared_values(size: int, percent: int) -> int:
     """Values that the sketches of linked sets have in common, at least, of ``size``.
 
@@ -167,7 +172,7 @@ def _pivots(members: DataFrame, keys: DataFrame) -> DataFrame:
 def _members(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     """Differences of all members from a pivot of their family, so that any two linked ones have one in common.
 
-    Where more than ``FEW`` members of a family lie beyond ``FAR``, they go on
+    Where more than ``FEW`` members of a family lie beyond ``far_from``, they go on
     as a family with a new pivot, and only those up to ``NEAR`` stay with this
     one. The last of ``PIVOTS`` takes all that are left, whatever their distance.
     """
@@ -181,7 +186,7 @@ def _members(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int
                 partial(_differences, percent=percent),
                 "doc_id long, family long, pivot long, linked boolean, distance double, size long, "
                 "pivot_size long, delta array<long>"))
-        far = compared.filter(F.col("distance") > FAR)
+        far = compared.filter(F.col("distance") > far_from(percent))
         wide = settled(far.groupBy("family").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW)
                             .select("family", F.lit(True).alias("wide")))
         last = step == PIVOTS - 1 or wide.isEmpty()

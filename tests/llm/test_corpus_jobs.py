@@ -76,6 +76,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [r.component_id for r in got] == top and [r.n_shingles for r in got] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("percent", [30, 50, 79, 80, 85, 100])
+def test_linked_sets_share_a_pivot_at_any_similarity(percent):
+    assert near_dedup.NEAR - near_dedup.far_from(percent) >= 1 - percent / 100 - 1e-9
+    assert percent < 80 or near_dedup.far_from(percent) == near_dedup.FAR
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     m = rng.integers(-20, 20, (300, 24)) * rng.integers(1, 4, (300, 1))
