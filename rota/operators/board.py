@@ -75,20 +75,13 @@ def due_calendar(items: DataFrame, today, days: int = 30) -> DataFrame:
 
 
 def most_overdue(items: DataFrame, today, limit: int = 100) -> DataFrame:
-    """The ``limit`` most overdue distinct tasks, ranked.
-
-    Exact repeats share a rank, so every partition keeps just the rows of its
-    first ``limit`` ranks before they meet.
-    """
+    """The ``limit`` most overdue distinct tasks, ranked. Exact repeats count once, and collapse before rows meet."""
     t = D.lit_date(today)
     order = [F.col("due").asc(), F.col("id").asc(), F.col("account_id").asc(),
              F.col("description").asc_nulls_first(), F.col("cooldown_days").asc()]
-    cols = ["id", "account_id", "description", "cooldown_days", "due"]
-    top = (items.filter(F.col("due") < t).select(*cols)
-           .withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("rank") <= limit)
-           .dropDuplicates())
+    top = distinct_items(items.filter(F.col("due") < t)).orderBy(*order).limit(limit)
     return top.select(
-        "rank",
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),  # at most ``limit`` rows
         "id", "account_id", "description", "due",
         F.datediff(t, F.col("due")).cast("int").alias("days_overdue"),
     )

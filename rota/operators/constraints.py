@@ -89,7 +89,8 @@ def ingest(tables: dict[str, DataFrame]):
     Returns ``(clean tables, quarantine, summary)``. Exact repeats collapse.
     A distinct row is quarantined for a column violation, for sharing a key
     with another distinct row (every sharer goes), or for naming an account
-    that is not kept. Values whose excess over a limit is only spaces are cut.
+    that is not kept. Values whose excess over a limit is only spaces are cut,
+    and keys are compared as they are after the cut.
     """
     reasons: dict[str, DataFrame] = {}
     distinct: dict[str, DataFrame] = {}
@@ -101,9 +102,11 @@ def ingest(tables: dict[str, DataFrame]):
         for tt, key in UNIQUE_KEYS:
             if tt != t:
                 continue
-            shared = (d.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
-                      .select(key, F.lit(f"duplicate_key:{key}").alias(f"_dup_{key}")))
-            d = d.join(shared, key, "left").withColumn(
+            stored = X.fit(F.col(key), LENGTH_LIMITS[(t, key)]) if (t, key) in LENGTH_LIMITS else F.col(key)
+            d = d.withColumn("_key", stored)
+            shared = (d.groupBy("_key").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
+                      .select("_key", F.lit(f"duplicate_key:{key}").alias(f"_dup_{key}")))
+            d = d.join(shared, "_key", "left").drop("_key").withColumn(
                 "_reasons", F.when(F.col(f"_dup_{key}").isNotNull(),
                                    F.array_append("_reasons", F.col(f"_dup_{key}"))).otherwise(F.col("_reasons"))
             ).drop(f"_dup_{key}")

@@ -13,7 +13,7 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rota.functions import dates as D
@@ -112,6 +112,16 @@ def last_item_id(items: DataFrame, created: DataFrame, last_id: int | None = Non
         F.greatest(F.max("id"), F.lit(last_id or 0)).alias("last_id"))
 
 
+def creation_problem(day: Column, title: Column, cooldown: Column, known: Column) -> Column:
+    """The first test that a create command fails, or null; ``known`` tells whether its account exists."""
+    days = D.strict_int(cooldown)
+    return (F.when(title.isNull() | cooldown.isNull(), "bad_form")
+            .when(days.isNull(), "bad_cooldown")
+            .when(~D.in_date_range(day, days), "date_out_of_range")
+            .when(X.too_long(title, DESCRIPTION_LIMIT), "too_long")
+            .when(~known, "unknown_account"))
+
+
 def create_items(items: DataFrame, accounts: DataFrame, creates: DataFrame,
                  last_id=None) -> DataFrame:
     """Validate create commands and give accepted ones new ids in ``seq`` order.
@@ -126,12 +136,7 @@ def create_items(items: DataFrame, accounts: DataFrame, creates: DataFrame,
     cd = D.strict_int(F.col("cooldown"))
     day = F.to_date("ts")
     c = cmds.join(known, "account_id", "left").withColumn("_cd", cd)
-    outcome = (F.when(F.col("title").isNull() | F.col("cooldown").isNull(), "bad_form")
-               .when(F.col("_cd").isNull(), "bad_cooldown")
-               .when(~D.in_date_range(day, F.col("_cd")), "date_out_of_range")
-               .when(X.too_long(F.col("title"), DESCRIPTION_LIMIT), "too_long")
-               .when(F.col("_known").isNull(), "unknown_account")
-               .otherwise("ok"))
+    outcome = F.coalesce(creation_problem(day, F.col("title"), F.col("cooldown"), F.col("_known").isNotNull()), F.lit("ok"))
     judged = c.withColumn("outcome", outcome)
     if last_id is None:
         last_id = F.coalesce(items.select(F.max("id")).scalar(), F.lit(0))

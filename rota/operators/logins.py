@@ -132,18 +132,19 @@ def add_logins(logins: DataFrame, accounts: DataFrame, adds: DataFrame):
     unknown_account, duplicate_account, duplicate_email, ok.
     """
     stored = logins.select(*LOGIN_COLUMNS).dropDuplicates()
-    rows = adds.dropDuplicates(["seq"]).withColumn("_email", X.fit(F.col("email"), EMAIL_LIMIT))
+    rows = adds.dropDuplicates(["seq"]).withColumns({
+        "_email": X.fit(F.col("email"), EMAIL_LIMIT), "_hash": X.fit(F.col("password_hash"), HASH_LIMIT)})
     known = account_ids(accounts).withColumn("_known", F.lit(True))
     holders = stored.select("account_id").distinct().withColumn("_held", F.lit(True))
     taken = stored.select(F.col("email").alias("_email")).distinct().withColumn("_taken", F.lit(True))
     j = (rows.join(known, "account_id", "left").join(holders, "account_id", "left")
          .join(taken, "_email", "left"))
-    static = (F.when(X.too_long(F.col("email"), EMAIL_LIMIT) | (F.length("password_hash") > HASH_LIMIT),
+    static = (F.when(X.too_long(F.col("email"), EMAIL_LIMIT) | X.too_long(F.col("password_hash"), HASH_LIMIT),
                      "too_long")
               .when(F.col("_known").isNull(), "unknown_account")
               .when(F.col("_held").isNotNull(), "duplicate_account")
               .when(F.col("_taken").isNotNull(), "conflict"))
-    judged = checkpointed(j.select("seq", "ts", "account_id", "_email", "password_hash",
+    judged = checkpointed(j.select("seq", "ts", "account_id", "_email", F.col("_hash").alias("password_hash"),
                                    static.alias("_static")))
     cands = judged.filter(F.col("_static").isNull()).select("seq", "account_id", F.col("_email").alias("email"))
     accepted = _accept_rounds(cands)

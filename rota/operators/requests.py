@@ -73,9 +73,16 @@ def route(method: Column, path: Column) -> tuple[Column, Column]:
 
 def decode(log: DataFrame) -> DataFrame:
     """Typed commands of distinct-seq log rows, with ``problem`` not_found, bad_path or bad_form."""
-    rows = log.dropDuplicates(["seq"])
+    return decoded_rows(log.dropDuplicates(["seq"]))
+
+
+def decoded_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`decode` for each row as it comes, with the columns ``keep`` as they are.
+
+    ``sent_csrf_token`` is the body's only csrf_token field, whatever the op and problem.
+    """
     op, segment = route(F.col("method"), F.col("path"))
-    staged = rows.select("seq", "ts", "session_token", op.alias("op"), segment.alias("_seg"),
+    staged = rows.select("seq", "ts", "session_token", *keep, op.alias("op"), segment.alias("_seg"),
                          forms.form_names(F.col("body")).alias("_names"),
                          forms.form_values(F.col("body")).alias("_values"))
     names, values = F.col("_names"), F.col("_values")
@@ -101,13 +108,15 @@ def decode(log: DataFrame) -> DataFrame:
         return F.when(clean & F.col("op").isin(*ops), forms.field_value(names, values, name))
 
     return judged.select(
-        "seq", "ts", "session_token", "op",
+        "seq", "ts", "session_token", *keep, "op",
         F.when(clean & has_id, item_id).alias("item_id"),
         field("title", ("create",)).alias("title"),
         field("cooldown", ("create",)).alias("cooldown"),
         F.when(clean & (F.col("op") == "reschedule"), F.col("_due")).alias("due_date"),
         field("email", ("add_login", "login")).alias("email"),
         field("csrf_token", CSRF_OPS).alias("form_csrf_token"),
+        field("bootstrap_secret", ("bootstrap",)).alias("bootstrap_secret"),
+        forms.field_value(names, values, "csrf_token").alias("sent_csrf_token"),
         "problem",
     )
 
@@ -132,24 +141,42 @@ def logout_requests(log: DataFrame) -> DataFrame:
             .dropDuplicates(["seq"]))
 
 
-def authorize(log: DataFrame, sessions: DataFrame) -> DataFrame:
+def refusal(guarded: tuple[str, ...] = CSRF_OPS) -> Column:
+    """Why a decoded request with its identity never reaches a handler, or 'ok'.
+
+    The ops ``guarded`` must send the session's CSRF token: exactly one, and the same byte for byte.
+    """
+    op, sent = F.col("op"), F.col("sent_csrf_token")
+    return (F.when(op.isNull(), "not_found")
+            .when(~F.col("authenticated") & op.isin(*SESSION_OPS), "unauthenticated")
+            .when(F.col("problem") == "bad_path", "bad_path")
+            .when((F.col("problem") == "bad_form") | (op.isin(*guarded) & sent.isNull()), "bad_form")
+            .when(op.isin(*guarded) & ~sent.eqNullSafe(F.col("csrf_token")), "csrf_mismatch")
+            .otherwise("ok"))
+
+
+def authorize(log: DataFrame, sessions: DataFrame, guarded: tuple[str, ...] = CSRF_OPS) -> DataFrame:
     """Route, identity and pre-handler outcome of every distinct-seq request.
 
     Columns: ``seq, ts, op, authenticated, account_id, session_id, outcome``
-    plus the decoded fields.
+    plus the decoded fields. The log is read and decoded once; repeated
+    deliveries collapse where each request settles on one session.
+    """
+    decoded = decoded_rows(log)
+    return resolve_identity(decoded, sessions, keep=tuple(decoded.columns)).withColumn("outcome", refusal(guarded))
+
+
+def csrf_widening(requests: DataFrame, guarded: tuple[str, ...]) -> DataFrame:
+    """Per day and op: requests accepted now, and how many of them a CSRF check of ``guarded`` would refuse.
+
+    ``requests`` comes from :func:`authorize`. ``missing_token`` counts bodies
+    without exactly one csrf_token, ``wrong_token`` those with another one than the session's.
     """
-    decoded = decode(log)
-    ident = resolve_identity(log, sessions)
-    j = decoded.join(ident, "seq")
-    op = F.col("op")
-    outcome = (F.when(op.isNull(), "not_found")
-               .when(~F.col("authenticated") & op.isin(*SESSION_OPS), "unauthenticated")
-               .when(F.col("problem") == "bad_path", "bad_path")
-               .when(F.col("problem") == "bad_form", "bad_form")
-               .when(op.isin(*CSRF_OPS) & ~F.col("form_csrf_token").eqNullSafe(F.col("csrf_token")),
-                     "csrf_mismatch")
-               .otherwise("ok"))
-    return j.withColumn("outcome", outcome)
+    sent = F.col("sent_csrf_token")
+    accepted = requests.filter((F.col("outcome") == "ok") & F.col("op").isin(*guarded))
+    return accepted.groupBy(F.to_date("ts").alias("day"), "op").agg(
+        F.count(F.lit(1)).alias("accepted"), F.count_if(sent.isNull()).alias("missing_token"),
+        F.count_if(sent != F.col("csrf_token")).alias("wrong_token"))
 
 
 def traffic_by_day(authorized: DataFrame) -> DataFrame:

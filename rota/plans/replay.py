@@ -1,23 +1,4 @@
-"""Replay the raw request log against the five store tables.
-
-Every logged request gets one outcome. The request is routed and checked
-(session, path, form, CSRF) first; requests that pass go to the job for their
-route:
-
-- create, complete, reschedule and delete change the task table. Creations
-  get new ids; commands apply to the stored tasks, as in the daily batch. The
-  ids in logged paths were assigned by the live store, so they cannot be
-  matched to the ids given here to tasks created in the same log;
-- logout closes the caller's session;
-- page views (board, account, forms, static files) change nothing and are ``ok``;
-- login, add_login, change_password and bootstrap need a password verdict, a
-  password hash or the configured one-time key, none of which the log holds
-  (passwords are redacted), so they are reported ``not_applied``. Their typed
-  feeds carry that information and have their own jobs.
-
-Sessions are resolved against the snapshot as it was before the log, so a
-logout takes effect for the next run.
-"""
+"""Replay of raw request logs against the five store tables."""
 
 from __future__ import annotations
 
@@ -25,62 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.operators import items as item_ops
-from rota.operators import requests as request_ops
-from rota.operators import sessions as session_ops
-from rota.session import checkpointed
-from rota.sources.schemas import STORE_TABLES
+from rota.operators import replay
+from rota.operators.ordering import number_rows
+from rota.operators.requests import route
+from rota.sources.schemas import SCHEMAS, STORE_TABLES
 from rota.sources.tables import read_table, write_and_publish
 
-READ_ONLY_OPS = ("view_board", "view_account", "login_form", "bootstrap_form", "root", "style")
 NEEDS_SECRETS = ("login", "add_login", "change_password", "bootstrap")
 
 
-def replay_log(tables: dict[str, DataFrame], log: DataFrame, last_id: int | None = None):
-    """Returns ``(new store tables, outcomes)``; outcomes are ``seq, op, account_id, outcome``.
+def _tables(spark, root):
+    return {t: read_table(spark, root, t) for t in STORE_TABLES}
 
-    New tasks get ids after ``last_id``, or after the highest stored one.
-    """
-    items, sessions, accounts = tables["upkeep_items"], tables["sessions"], tables["accounts"]
-    # decoded and authorized once: four handlers and the outcome table read it
-    judged = checkpointed(request_ops.authorize(log, sessions).select(
-        "seq", "ts", "session_token", "op", "authenticated", "account_id", "outcome",
-        "item_id", "title", "cooldown", "due_date"))
-    passed = judged.filter(F.col("outcome") == "ok")
-
-    creates = passed.filter(F.col("op") == "create").select("seq", "ts", "account_id", "title", "cooldown")
-    created = item_ops.create_items(items, accounts, creates, None if last_id is None else F.lit(last_id))
-
-    commands = passed.filter(F.col("op").isin("complete", "reschedule", "delete")).select(
-        "seq", "ts", F.col("item_id").cast("long").alias("id"), "account_id", "op", "due_date")
-    command_outcomes = item_ops.command_outcomes(items, commands)
-    new_items = item_ops.apply_commands(items, commands).unionByName(item_ops.created_rows(created))
-
-    logouts = passed.filter(F.col("op") == "logout").select("seq", "ts", "session_token")
-    new_sessions, logout_outcomes = session_ops.close_sessions(sessions, logouts)
-
-    handled = (created.select("seq", F.col("outcome").alias("_handled"))
-               .unionByName(command_outcomes.select("seq", F.col("outcome").alias("_handled")))
-               .unionByName(logout_outcomes.select("seq", F.col("outcome").alias("_handled"))))
-    op = F.col("op")
-    outcome = (F.when(F.col("outcome") != "ok", F.col("outcome"))
-               .when(op.isin(*READ_ONLY_OPS), F.lit("ok"))
-               .when(op.isin(*NEEDS_SECRETS), F.lit("not_applied"))
-               .otherwise(F.col("_handled")))
-    outcomes = (judged.join(handled, "seq", "left")
-                .select("seq", "op", "account_id", outcome.alias("outcome")))
-    new_tables = dict(tables)
-    new_tables["upkeep_items"] = new_items
-    new_tables["sessions"] = new_sessions
-    return new_tables, outcomes
 
+def apply_request_log_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One outcome per distinct request of ``replay_log``, each applied to the store as earlier ones left it."""
+    _, outcomes = replay.replay_log(_tables(spark, root), read_table(spark, root, "replay_log"))
+    return outcomes
 
-def _tables(spark, root):
-    return {t: read_table(spark, root, t) for t in STORE_TABLES}
+
+def run_replay_log(spark: SparkSession, root: str, out_base: str, version: str | None = None):
+    """Apply ``replay_log``, write the five new store tables and the outcomes, then publish them together."""
+    new, outcomes = replay.replay_log(_tables(spark, root), read_table(spark, root, "replay_log"))
+    return write_and_publish(spark, out_base, {**new, "request_outcomes": outcomes}, version)
+
+
+def replay_plain_log(tables: dict[str, DataFrame], log: DataFrame, last_id: int | None = None):
+    """:func:`rota.operators.replay.replay_log` for a log without verdicts, hashes, keys and new ids.
+
+    New tasks get ids after ``last_id``, or after the highest stored one, in
+    ``seq`` order; refused ones leave gaps. Requests that need what the log
+    doesn't hold (logins, password changes, one-time keys) change nothing and
+    are ``not_applied``, if nothing else refuses them.
+    """
+    if last_id is None:
+        last_id = F.coalesce(tables["upkeep_items"].select(F.max("id")).scalar(), F.lit(0))
+    op, _ = route(F.col("method"), F.col("path"))
+    creates = number_rows(log.filter(op == "create").select("seq").distinct(), [F.col("seq")], "new_item_id", last_id)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["replay_log"].fields
+               if f.name not in (*log.columns, "new_item_id")}
+    new, outcomes = replay.replay_log(tables, log.join(creates, "seq", "left").withColumns(missing))
+    before_handler = ("not_found", "unauthenticated", "bad_path", "bad_form", "csrf_mismatch")
+    return new, outcomes.withColumn("outcome", F.when(
+        F.col("op").isin(*NEEDS_SECRETS) & ~F.col("outcome").isin(*before_handler), "not_applied").otherwise(F.col("outcome")))
 
 
 def apply_request_log(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per distinct logged request after replaying the log."""
-    _, outcomes = replay_log(_tables(spark, root), read_table(spark, root, "request_log"))
+    _, outcomes = replay_plain_log(_tables(spark, root), read_table(spark, root, "request_log"))
     return outcomes
 
 
@@ -92,6 +65,6 @@ def run_apply_request_log(spark: SparkSession, root: str, out_base: str, version
     no id returns after its task is deleted.
     """
     stored = _tables(spark, root)
-    new_tables, outcomes = replay_log(stored, read_table(spark, root, "request_log"), last_id)
+    new_tables, outcomes = replay_plain_log(stored, read_table(spark, root, "request_log"), last_id)
     last = item_ops.last_item_id(stored["upkeep_items"], new_tables["upkeep_items"], last_id)
     return write_and_publish(spark, out_base, {**new_tables, "request_outcomes": outcomes, "last_item_id": last}, version)

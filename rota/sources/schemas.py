@@ -36,6 +36,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "request_log": _schema(
         ("seq", _L), ("ts", _TS), ("method", _S), ("path", _S), ("session_token", _S), ("body", _S),
     ),
+    # request log with what the bodies can't show: verdicts, hashes, keys, and the new tokens and ids
+    "replay_log": _schema(
+        ("seq", _L), ("ts", _TS), ("method", _S), ("path", _S), ("session_token", _S), ("body", _S),
+        ("confirm_ok", _B), ("password_ok", _B), ("password_hash", _S), ("configured_key", _S),
+        ("new_session_token", _S), ("new_csrf_token", _S), ("new_item_id", _L), ("new_account_id", _L),
+    ),
     # typed command feeds
     "item_creates": _schema(("seq", _L), ("ts", _TS), ("account_id", _L), ("title", _S), ("cooldown", _S)),
     "item_commands": _schema(

@@ -48,7 +48,7 @@ def model_add_logins(logins, accounts, adds):
     out = {}
     for r in adds.drop_duplicates().sort_values("seq").itertuples():
         email = r.email[:255] if len(r.email) > 255 and not too_long(r.email, 255) else r.email
-        if too_long(r.email, 255) or len(r.password_hash) > 100:
+        if too_long(r.email, 255) or too_long(r.password_hash, 100):
             o = "too_long"
         elif r.account_id not in known:
             o = "unknown_account"
