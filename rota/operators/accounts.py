@@ -1,8 +1,8 @@
-"""Per-account activity summary across the store and the request log."""
+"""Per-account summaries across the store and the request log, and data takeouts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rota.functions import dates as D
@@ -55,6 +55,34 @@ def reminder_candidates(items: DataFrame, sessions: DataFrame, log: DataFrame, n
             .select("account_id", "overdue_tasks", "last_seen"))
 
 
+def account_documents(tables: dict[str, DataFrame]) -> DataFrame:
+    """Everything the store holds about each account as one nested row, without hashes, tokens and keys.
+
+    Rows of other owners are left out, and an account without rows of a kind
+    has an empty array. Texts are as stored.
+    """
+    def of(table: str, name: str, value: Column) -> DataFrame:
+        return tables[table].groupBy("account_id").agg(value.alias(name))
+
+    def sorted_rows(*order: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*order)))  # nulls first
+
+    parts = [
+        of("email_password_logins", "emails", F.sort_array(F.collect_set("email"))),
+        of("upkeep_items", "_tasks", F.sort_array(F.collect_set(F.struct("id", "due", "description", "cooldown_days")))),
+        of("sessions", "sessions", sorted_rows("id", "created_at", "expires_at")),
+        of("bootstrap_keys", "_keys", sorted_rows("consumed_at")),
+    ]
+    docs = tables["accounts"].groupBy(F.col("id").alias("account_id")).agg(F.max("created_at").alias("created_at"))
+    for part in parts:
+        docs = docs.join(part, "account_id", "left")
+    tasks = F.transform("_tasks", lambda t: F.struct(t["id"].alias("id"), t["description"].alias("description"),
+                                                     t["cooldown_days"].alias("cooldown_days"), t["due"].alias("due")))
+    lists = {"emails": F.col("emails"), "tasks": tasks, "sessions": F.col("sessions"),
+             "keys_used_at": F.transform("_keys", lambda k: k["consumed_at"])}
+    return docs.select("account_id", "created_at", *(F.coalesce(c, F.array()).alias(name) for name, c in lists.items()))
+
+
 REMINDER_CANDIDATES_SQL = """
 WITH o AS (SELECT account_id, count(*) AS overdue_tasks FROM (SELECT DISTINCT * FROM upkeep_items)
            WHERE due < DATE '2024-01-15' GROUP BY 1),

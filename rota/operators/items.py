@@ -42,6 +42,19 @@ def valid_commands(commands: DataFrame, ops=OPS) -> DataFrame:
     return commands.filter(ok)
 
 
+def daily_commands(commands: DataFrame, ops=OPS) -> DataFrame:
+    """What the valid commands of each day ask of each task key, in one pass over the commands.
+
+    Columns: id, account_id, ``_day``, ``_cseq`` (the last completion), ``_r``
+    (seq and day of the last rescheduling) and ``_deleted``.
+    """
+    op = F.col("op")
+    return valid_commands(commands, ops).groupBy(*KEY, F.to_date("ts").alias("_day")).agg(
+        F.max(F.when(op == "complete", F.col("seq"))).alias("_cseq"),
+        F.max(F.when(op == "reschedule", F.struct("seq", F.col("due_date").alias("day")))).alias("_r"),
+        F.bool_or(op == "delete").alias("_deleted"))
+
+
 def command_effects(rows: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
     """Each distinct task row with its replay result: ``deleted`` and ``new_due``.
 
@@ -49,18 +62,7 @@ def command_effects(rows: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
     tells whether any valid command names the row. Repeated
     deliveries do not matter: every aggregate here is idempotent.
     """
-    valid = valid_commands(commands, ops)
-    deletes = (valid.filter(F.col("op") == "delete").groupBy(*KEY)
-               .agg(F.lit(True).alias("_deleted")))
-    reschedules = (valid.filter(F.col("op") == "reschedule").groupBy(*KEY)
-                   .agg(F.max(F.struct(F.col("seq").alias("seq"), F.col("due_date").alias("day")))
-                        .alias("_r")))
-    completes = (valid.filter(F.col("op") == "complete")
-                 .groupBy(*KEY, F.to_date("ts").alias("_day"))
-                 .agg(F.max("seq").alias("_cseq")))
-    joined = (rows.join(completes, KEY, "left")
-              .join(reschedules, KEY, "left")
-              .join(deletes, KEY, "left"))
+    joined = rows.join(daily_commands(commands, ops), KEY, "left")
     usable = F.col("_cseq").isNotNull() & D.in_date_range(F.col("_day"), F.col("cooldown_days"))
     per_row = joined.groupBy(*ITEM_COLUMNS).agg(
         F.max(F.when(usable, F.struct(F.col("_cseq").alias("seq"), F.col("_day").alias("day")))).alias("_c"),
@@ -71,7 +73,7 @@ def command_effects(rows: DataFrame, commands: DataFrame, ops=OPS) -> DataFrame:
     completion_wins = c_seq.isNotNull() & (r_seq.isNull() | (c_seq > r_seq))
     new_due = (F.when(completion_wins, D.add_days_checked(F.col("_c.day"), F.col("cooldown_days")))
                .when(r_seq.isNotNull(), F.col("_r.day")))
-    matched = F.col("_c").isNotNull() | F.col("_r").isNotNull() | F.col("_deleted").isNotNull()
+    matched = F.col("_c").isNotNull() | F.col("_r").isNotNull() | F.coalesce("_deleted", F.lit(False))
     return per_row.select(*ITEM_COLUMNS, F.coalesce(F.col("_deleted"), F.lit(False)).alias("deleted"),
                           new_due.alias("new_due"), matched.alias("matched"))
 
@@ -122,6 +124,14 @@ def creation_problem(day: Column, title: Column, cooldown: Column, known: Column
             .when(~known, "unknown_account"))
 
 
+def judged_creates(accounts: DataFrame, creates: DataFrame) -> DataFrame:
+    """Create commands of distinct seqs with their ``outcome`` and the parsed cooldown ``_cd``."""
+    known = accounts.select(F.col("id").alias("account_id")).distinct().withColumn("_known", F.lit(True))
+    problem = creation_problem(F.to_date("ts"), F.col("title"), F.col("cooldown"), F.col("_known").isNotNull())
+    return (creates.dropDuplicates(["seq"]).join(known, "account_id", "left")
+            .withColumn("_cd", D.strict_int(F.col("cooldown"))).withColumn("outcome", F.coalesce(problem, F.lit("ok"))))
+
+
 def create_items(items: DataFrame, accounts: DataFrame, creates: DataFrame,
                  last_id=None) -> DataFrame:
     """Validate create commands and give accepted ones new ids in ``seq`` order.
@@ -131,13 +141,7 @@ def create_items(items: DataFrame, accounts: DataFrame, creates: DataFrame,
     ``items``; a caller that runs repeatedly passes the last id it assigned, so
     ids are never reused even after the newest task is deleted.
     """
-    cmds = creates.dropDuplicates(["seq"])
-    known = accounts.select(F.col("id").alias("account_id")).distinct().withColumn("_known", F.lit(True))
-    cd = D.strict_int(F.col("cooldown"))
-    day = F.to_date("ts")
-    c = cmds.join(known, "account_id", "left").withColumn("_cd", cd)
-    outcome = F.coalesce(creation_problem(day, F.col("title"), F.col("cooldown"), F.col("_known").isNotNull()), F.lit("ok"))
-    judged = c.withColumn("outcome", outcome)
+    judged, day = judged_creates(accounts, creates), F.to_date("ts")
     if last_id is None:
         last_id = F.coalesce(items.select(F.max("id")).scalar(), F.lit(0))
     accepted = number_rows(judged.filter(F.col("outcome") == "ok"), [F.col("seq")], "id", last_id)

@@ -4,6 +4,8 @@
   leading column (a due day), and adds the count of the values before it.
 - ``number_rows`` numbers a whole table: rows are range-partitioned, numbered
   in their partition, and moved up by the rows of the partitions before it.
+- ``running_total`` and ``with_previous`` look back over a whole sorted table in
+  the same way, with one carried row per partition.
 """
 
 from __future__ import annotations
@@ -69,3 +71,31 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, start: Column
             .withColumn(out, (start_col + F.col("_rk_before") + F.col("_rk_local") - F.col("_rk_first") + 1)
                         .cast("long"))
             .drop("_rk_part", "_rk_local", "_rk_first", "_rk_before"))
+
+
+def _carried(parts: DataFrame, value: Column, out: str) -> DataFrame:
+    """``out`` for each partition, from those before it. ``parts`` has one row per partition, so one task is enough."""
+    return F.broadcast(parts.select("_rk_part", value.alias(out)))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """The sum of ``value`` over all rows up to each one in ``order``, which must be a total order."""
+    ranged = _range_numbered(df, order, None)
+    inside = Window.partitionBy("_rk_part").orderBy("_rk_local").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = _carried(ranged.groupBy("_rk_part").agg(F.sum(value).alias("_rk_sum")),
+                      F.coalesce(F.sum("_rk_sum").over(earlier), F.lit(0)), "_rk_before")
+    return (ranged.withColumn("_rk_sum", F.sum(value).over(inside)).join(before, "_rk_part")
+            .withColumn(out, F.col("_rk_before") + F.col("_rk_sum"))
+            .drop("_rk_part", "_rk_local", "_rk_before", "_rk_sum"))
+
+
+def with_previous(df: DataFrame, order: Sequence[Column], fields: Sequence[str], out: str) -> DataFrame:
+    """``out``: a struct of ``fields`` of the row before each one in ``order``, a total order; null for the first."""
+    ranged = _range_numbered(df.withColumn("_rk_row", F.struct(*fields)), order, None)
+    inside = Window.partitionBy("_rk_part").orderBy("_rk_local")
+    last = _carried(ranged.groupBy("_rk_part").agg(F.max_by("_rk_row", "_rk_local").alias("_rk_last")),
+                    F.lag("_rk_last").over(Window.orderBy("_rk_part")), "_rk_before")
+    return (ranged.withColumn("_rk_near", F.lag("_rk_row").over(inside)).join(last, "_rk_part")
+            .withColumn(out, F.coalesce("_rk_near", "_rk_before"))
+            .drop("_rk_part", "_rk_local", "_rk_row", "_rk_near", "_rk_before"))

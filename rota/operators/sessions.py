@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rota.functions import dates as D
-from rota.operators.ordering import number_rows
+from rota.operators.ordering import number_rows, running_total
 
 SESSION_COLUMNS = ["id", "account_id", "session_token", "created_at", "expires_at", "csrf_token"]
 TOKEN_LIMIT = 44
@@ -104,6 +104,73 @@ def expired(sessions: DataFrame, now) -> DataFrame:
         F.timestamp_diff("DAY", F.col("expires_at"), t).cast("int").alias("age_days"))
 
 
+def expiry_by_hour(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per day and hour: sessions that expire, how many were used, and how many were missed afterwards.
+
+    A session is used if a request resolves to it, and ``cut_off`` if its token
+    is sent by a guest at or after its expiry. ``mean_idle_hours`` is the time from the
+    last use to the expiry. Requests are reduced to the last one of each session, and of
+    each token without one, so a busy client is one row in the joins.
+    """
+    known = resolve_identity(requests, sessions, keep=("ts", "session_token"))
+    last_use = known.filter("authenticated").groupBy(F.col("session_id").alias("id")).agg(F.max("ts").alias("_used"))
+    last_try = known.filter(~F.col("authenticated") & F.col("session_token").isNotNull()).groupBy("session_token").agg(
+        F.max("ts").alias("_tried"))
+    idle = F.timestamp_diff("MICROSECOND", F.col("_used"), F.col("expires_at")) / 3_600_000_000
+    return (sessions.select("id", "session_token", "expires_at").join(last_use, "id", "left").join(last_try, "session_token", "left")
+            .groupBy(F.to_date("expires_at").alias("day"), F.hour("expires_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("expired"), F.count("_used").alias("used"),
+                 F.count_if(F.col("_tried") >= F.col("expires_at")).alias("cut_off"), F.avg(idle).alias("mean_idle_hours")))
+
+
+def _live_spans(sessions: DataFrame) -> DataFrame:
+    """(account_id, at, step): one more live session from its creation on, one less from its expiry on."""
+    always = F.lit("0001-01-01").cast("timestamp_ntz")  # an unknown creation is before every expiry
+    span = sessions.select("account_id", F.coalesce("created_at", always).alias("start"), "expires_at").filter("start < expires_at")
+    edges = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+                    F.struct(F.col("expires_at").alias("at"), F.lit(-1).alias("step")))
+    return span.select("account_id", F.explode(edges).alias("e")).select("account_id", "e.at", "e.step")
+
+
+def daily_peaks(sessions: DataFrame) -> DataFrame:
+    """Per day on which a session opens or expires: the most sessions, and the most accounts, live at one instant.
+
+    ``peak_at`` is the first instant of the day with that many sessions. The
+    counts are running totals over all openings and expiries, sorted over many tasks.
+    """
+    midnights = sessions.select(F.explode(F.array("created_at", "expires_at")).alias("at")).dropna().select(
+        F.to_date("at").cast("timestamp_ntz").alias("at")).distinct().withColumn("step", F.lit(0))
+
+    def peaks(steps: DataFrame, count: str, first: str) -> DataFrame:
+        instants = steps.select("at", "step").unionByName(midnights).groupBy("at").agg(F.sum("step").alias("step"))
+        live = running_total(instants, [F.col("at")], "step", "live")
+        best = F.min(F.struct((-F.col("live")).alias("less"), "at"))
+        return live.groupBy(F.to_date("at").alias("day")).agg(best.alias("best")).select(
+            "day", (-F.col("best.less")).alias(count), F.col("best.at").alias(first))
+
+    spans = _live_spans(sessions)
+    # Each account's steps add up to nothing, so the total over all accounts, one after the other, is the account's own.
+    own = running_total(spans.groupBy("account_id", "at").agg(F.sum("step").alias("step")).filter("step <> 0"),
+                        [F.col("account_id"), F.col("at")], "step", "live")
+    here = (F.col("live") > 0).cast("int") - (F.col("live") - F.col("step") > 0).cast("int")
+    days = midnights.select(F.to_date("at").alias("day"))
+    return days.join(peaks(spans, "peak_sessions", "peak_at"), "day").join(
+        peaks(own.select("at", here.alias("step")), "peak_accounts", "_at"), "day").drop("_at").select(
+        "day", "peak_sessions", "peak_at", "peak_accounts")
+
+
+SESSION_EXPIRY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, session_token FROM request_log),
+m AS (SELECT r.seq, r.ts, s.id, row_number() OVER (PARTITION BY r.seq ORDER BY s.id) AS rn
+      FROM r JOIN sessions s ON s.session_token = r.session_token AND r.ts < s.expires_at
+       AND (s.created_at IS NULL OR s.created_at <= r.ts)),
+u AS (SELECT id, max(ts) AS used FROM m WHERE rn = 1 GROUP BY id),
+g AS (SELECT session_token, max(ts) AS tried FROM r WHERE seq NOT IN (SELECT seq FROM m) GROUP BY 1)
+SELECT CAST(expires_at AS DATE) AS day, hour(expires_at) AS hour, count(*) AS expired, count(used) AS used,
+       count(*) FILTER (WHERE tried >= expires_at) AS cut_off,
+       avg(date_diff('microsecond', used, expires_at) / 3600000000) AS mean_idle_hours
+FROM sessions LEFT JOIN u USING (id) LEFT JOIN g USING (session_token) GROUP BY ALL"""
+
 RESOLVE_REQUEST_IDENTITY_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts, session_token FROM request_log),
 m AS (SELECT r.seq, s.id, s.account_id, s.csrf_token,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rota.operators import accounts as acc
 from rota.operators import logins as lg
 from rota.operators import sessions as ss
-from rota.sources.tables import read_table, write_and_publish
+from rota.sources.schemas import STORE_TABLES
+from rota.sources.tables import new_version, read_table, write_and_publish
 
 NOW = "2024-01-15 12:00:00"
 TODAY = "2024-01-15"
@@ -135,3 +136,15 @@ def reminder_candidates(spark: SparkSession, root: str, now: str = NOW, today: s
 def login_failure_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     return lg.failure_rate_by_day(read_table(spark, root, "login_attempts"),
                                   read_table(spark, root, "email_password_logins"))
+
+
+def account_export(spark: SparkSession, root: str) -> DataFrame:
+    """One document per account with everything the store holds about it, without secrets."""
+    return acc.account_documents({t: read_table(spark, root, t) for t in STORE_TABLES})
+
+
+def run_account_export(spark: SparkSession, root: str, out_base: str, version: str | None = None) -> str:
+    """Write one JSON document per account, a line each, to a new folder; returns the folder."""
+    path = f"{out_base.rstrip('/')}/account_export/{version or new_version()}"
+    account_export(spark, root).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    return path

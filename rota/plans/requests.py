@@ -12,6 +12,7 @@ from rota.sources.tables import read_table, write_and_publish
 
 LIVE_AT = "2024-01-15 12:00:00"
 ARCHIVE_AT = "2024-02-01 00:00:00"
+WIDER_GUARD = (*rq.CSRF_OPS, "complete", "reschedule", "delete", "logout")
 
 
 def _log_and_sessions(spark, root):
@@ -79,3 +80,21 @@ def duplicate_session_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def expired_sessions(spark: SparkSession, root: str, now: str = ARCHIVE_AT) -> DataFrame:
     return ss.expired(read_table(spark, root, "sessions"), now)
+
+
+def session_expiry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions expiring per hour of each day against their use, to size cookie lifetimes."""
+    log, sessions = _log_and_sessions(spark, root)
+    return ss.expiry_by_hour(sessions, log)
+
+
+def peak_live_sessions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The most sessions and accounts signed in at once on each day, to size the server."""
+    return ss.daily_peaks(read_table(spark, root, "sessions"))
+
+
+def csrf_widening_impact(spark: SparkSession, root: str, guarded: tuple[str, ...] = WIDER_GUARD) -> DataFrame:
+    """Requests accepted today that a CSRF check of the ``guarded`` operations would refuse, per day and operation."""
+    log, sessions = _log_and_sessions(spark, root)
+    both = [rq.authorize(requests, sessions) for requests in (log, read_table(spark, root, "replay_log"))]
+    return rq.csrf_widening(both[0].unionByName(both[1]), guarded)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("accounts", "bootstrap_keys", "email_password_logins", "sessions", "upkeep_items",
           "request_log", "item_creates", "item_commands", "login_attempts", "login_adds",
-          "password_changes", "bootstrap_attempts")
+          "password_changes", "bootstrap_attempts", "replay_log")
 
 
 def duck(root: str):
@@ -31,6 +31,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rota.plans import accounts, boards, items, replay, requests, store
+from rota.plans import accounts, boards, history, items, replay, requests, store
 
 BATCH_JOBS = [
     boards.due_board, boards.board_for_live_sessions, boards.due_counts_by_account, boards.due_calendar,
@@ -16,6 +16,9 @@ BATCH_JOBS = [
     accounts.email_case_collisions, accounts.account_summary, accounts.open_login_sessions,
     store.check_columns, store.duplicate_keys, store.orphan_rows, store.ingest_snapshot,
     store.repeated_deliveries, store.validate_command_feeds, replay.apply_request_log,
+    replay.apply_request_log_outcomes, history.task_change_history, history.backlog_by_day, history.workload_forecast,
+    history.task_snapshot_changes, requests.session_expiry_report, requests.peak_live_sessions_by_day,
+    requests.csrf_widening_impact, accounts.account_export,
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF")
