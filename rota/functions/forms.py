@@ -19,11 +19,18 @@ def _parts(body: Column) -> Column:
     return F.split(F.coalesce(body, F.lit("")), "&")
 
 
+def _name(part: Column) -> Column:
+    return percent_decode(F.when(F.instr(part, "=") > 0, F.substring_index(part, "=", 1)).otherwise(part), True)
+
+
 def form_names(body: Column) -> Column:
     """Decoded field names of an URL-encoded body, in order ('+' is a space)."""
-    def name(p: Column) -> Column:
-        return percent_decode(F.when(F.instr(p, "=") > 0, F.substring_index(p, "=", 1)).otherwise(p), True)
-    return F.transform(_parts(body), name)
+    return F.transform(_parts(body), _name)
+
+
+def sent_names(body: Column) -> Column:
+    """:func:`form_names` without the empty pieces of the body."""
+    return F.transform(F.filter(_parts(body), lambda part: part != ""), _name)
 
 
 def form_values(body: Column) -> Column:

@@ -83,6 +83,74 @@ def account_documents(tables: dict[str, DataFrame]) -> DataFrame:
     return docs.select("account_id", "created_at", *(F.coalesce(c, F.array()).alias(name) for name, c in lists.items()))
 
 
+def unreachable_accounts(tables: dict[str, DataFrame], now) -> DataFrame:
+    """(account_id, has_key): accounts without a login or a session that lasts beyond ``now``.
+
+    ``has_key`` tells whether a used one-time key refers to the account.
+    """
+    lasting = tables["sessions"].filter(F.col("expires_at") > D.lit_ts(now)).select("account_id")
+    keys = tables["bootstrap_keys"].select("account_id", F.lit(True).alias("_key")).distinct()
+    return (tables["accounts"].select(F.col("id").alias("account_id")).distinct()
+            .join(tables["email_password_logins"].select("account_id").unionByName(lasting).distinct(), "account_id", "left_anti")
+            .join(keys, "account_id", "left").select("account_id", F.col("_key").isNotNull().alias("has_key")))
+
+
+def remove_unreachable(tables: dict[str, DataFrame], now):
+    """Remove accounts that nobody can sign in to again, with their tasks and sessions.
+
+    An account with a used one-time key stays, as the key's record needs it.
+    Returns ``(new tables, removed)``; ``removed`` has account_id, the number of
+    distinct tasks and sessions removed, and account_removed.
+    """
+    gone = unreachable_accounts(tables, now)
+    removed = gone
+    for table, name in (("upkeep_items", "tasks"), ("sessions", "sessions")):
+        removed = removed.join(tables[table].distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias(name)), "account_id", "left")
+    new = dict(tables)
+    for table in ("upkeep_items", "sessions"):
+        new[table] = tables[table].join(gone, "account_id", "left_anti").select(tables[table].columns)
+    new["accounts"] = tables["accounts"].join(gone.filter("not has_key").select(F.col("account_id").alias("id")), "id", "left_anti")
+    return new, removed.fillna(0, ["tasks", "sessions"]).select(
+        "account_id", "tasks", "sessions", (~F.col("has_key")).alias("account_removed"))
+
+
+def retention(accounts: DataFrame, log: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per month of creation and week of the log: accounts, how many sent a signed-in request, and their share.
+
+    Accounts of unknown creation are a cohort of their own, null. Weeks begin on Monday.
+    """
+    week = F.trunc(F.to_date("ts"), "week").alias("week")
+    weeks = log.agg(F.collect_set(week)).scalar()  # as many as the log has weeks
+    members = accounts.groupBy(F.col("id").alias("account_id")).agg(F.trunc(F.max("created_at").cast("date"), "month").alias("cohort"))
+    sizes = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts")).withColumn("week", F.explode(weeks))
+    seen = resolve_identity(log, sessions, keep=("ts",)).filter("authenticated").select("account_id", week).distinct()
+    active = seen.join(members, "account_id").groupBy(F.col("cohort").alias("_cohort"), F.col("week").alias("_week")).agg(
+        F.count(F.lit(1)).alias("active"))
+    return sizes.join(active, F.col("cohort").eqNullSafe(F.col("_cohort")) & (F.col("week") == F.col("_week")), "left").select(
+        "cohort", "week", "accounts", F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("accounts")).alias("share"))
+
+
+ACCOUNT_RETENTION_SQL = """
+WITH a AS (SELECT id, date_trunc('month', max(created_at))::DATE AS cohort FROM accounts GROUP BY id),
+r AS (SELECT DISTINCT seq, ts, session_token FROM request_log),
+m AS (SELECT r.seq, r.ts, s.account_id, row_number() OVER (PARTITION BY r.seq ORDER BY s.id) AS rn
+      FROM r JOIN sessions s ON s.session_token = r.session_token AND r.ts < s.expires_at
+       AND (s.created_at IS NULL OR s.created_at <= r.ts)),
+w AS (SELECT DISTINCT date_trunc('week', ts)::DATE AS week FROM r)
+SELECT cohort, w.week, count(*) AS accounts, count(u.account_id) AS active, count(u.account_id) / count(*) AS share
+FROM a CROSS JOIN w LEFT JOIN (SELECT DISTINCT account_id, date_trunc('week', ts)::DATE AS week FROM m WHERE rn = 1) u
+  ON u.account_id = a.id AND u.week = w.week GROUP BY ALL"""
+
+REMOVE_UNREACHABLE_ACCOUNTS_SQL = """
+SELECT a.id AS account_id,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM upkeep_items) u WHERE u.account_id = a.id) AS tasks,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM sessions) s WHERE s.account_id = a.id) AS sessions,
+  a.id NOT IN (SELECT account_id FROM bootstrap_keys) AS account_removed
+FROM (SELECT DISTINCT id FROM accounts) a
+WHERE a.id NOT IN (SELECT account_id FROM email_password_logins)
+  AND a.id NOT IN (SELECT account_id FROM sessions WHERE expires_at > TIMESTAMP '2024-02-01 00:00:00')"""
+
 REMINDER_CANDIDATES_SQL = """
 WITH o AS (SELECT account_id, count(*) AS overdue_tasks FROM (SELECT DISTINCT * FROM upkeep_items)
            WHERE due < DATE '2024-01-15' GROUP BY 1),

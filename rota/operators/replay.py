@@ -213,6 +213,22 @@ def _task_changes(items: DataFrame, judged: DataFrame):
                         F.coalesce("last.due", "due").alias("due")), outcomes
 
 
+def decoded_log(log: DataFrame) -> DataFrame:
+    """The requests of ``log`` as the replay reads them, a row each; repeated deliveries may stay."""
+    return decoded_rows(log, keep=FACTS).withColumn("stored_email", F.when(
+        F.col("op") == "add_login", X.fit(F.col("email"), EMAIL_LIMIT)).otherwise(F.col("email")))
+
+
+def _applied(tables: dict[str, DataFrame], decoded: DataFrame):
+    """(accepted sign-in requests, all judged requests, new task table)."""
+    requests = written(decoded)
+    before = Store.of(tables, requests)
+    effects = _settled_effects(requests, before)
+    judged = written(_judged(requests, before.after(effects)))
+    items, handled = _task_changes(tables["upkeep_items"], judged)
+    return effects, judged.join(handled, "seq", "left").withColumn("outcome", F.coalesce("handled", "outcome")), items
+
+
 def replay_log(tables: dict[str, DataFrame], log: DataFrame):
     """Apply every distinct-seq request of ``log``, in ascending ``seq``, to the five store ``tables``.
 
@@ -224,18 +240,28 @@ def replay_log(tables: dict[str, DataFrame], log: DataFrame):
     Returns ``(new tables, outcomes)``; outcomes are seq, op, account_id (of the
     caller's session) and outcome. The new tables hold distinct rows.
     """
-    decoded = decoded_rows(log, keep=FACTS)
-    requests = written(decoded.withColumn("stored_email", F.when(
-        F.col("op") == "add_login", X.fit(F.col("email"), EMAIL_LIMIT)).otherwise(F.col("email"))))
-    before = Store.of(tables, requests)
-    effects = _settled_effects(requests, before)
-    judged = written(_judged(requests, before.after(effects)))
-    items, handled = _task_changes(tables["upkeep_items"], judged)
-    outcomes = judged.join(handled, "seq", "left").select(
-        "seq", "op", "account_id", F.coalesce("handled", "outcome").alias("outcome"))
+    effects, judged, items = _applied(tables, decoded_log(log))
+    outcomes = judged.select("seq", "op", "account_id", "outcome")
     return {**_changed_accounts(tables, effects, judged), "upkeep_items": items}, outcomes
 
 
+def visits(tables: dict[str, DataFrame], decoded: DataFrame) -> DataFrame:
+    """What is done with each session that a login or a one-time key opens in the log.
+
+    ``decoded`` comes from :func:`decoded_log`. Columns: seq (of the opening
+    request), account_id, opened_at, requests (sent with the session, whatever
+    their outcome), changes (accepted ones to tasks), last_request_at and signed_out.
+    """
+    effects, judged, _ = _applied(tables, decoded)
+    changed = F.col("op").isin("create", *item_ops.OPS) & (F.col("outcome") == "ok")
+    used = judged.filter(F.col("session.since") != STORED).groupBy(F.col("session.since").alias("seq")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(changed).alias("changes"), F.max("ts").alias("last_request_at"),
+        F.bool_or((F.col("op") == "logout") & (F.col("outcome") == "ok")).alias("signed_out"))
+    opened = effects.filter("op in ('login', 'bootstrap')").select(
+        "seq", F.col("owner").alias("account_id"), F.col("ts").alias("opened_at"))
+    return opened.join(used, "seq", "left").fillna({"requests": 0, "changes": 0, "signed_out": False})
+
+
 def _changed_accounts(tables: dict[str, DataFrame], effects: DataFrame, judged: DataFrame) -> dict[str, DataFrame]:
     """The new accounts, keys, logins and sessions."""
     new = effects.filter("op = 'bootstrap'")

@@ -8,6 +8,8 @@ functions, so no Python runs per row.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,6 +235,27 @@ def lateness(log: DataFrame, min_seconds: int = 60, partitions: int | None = Non
             .select("seq", "ts", "lag_seconds"))
 
 
+def keyed_digest(value: Column, secret: bytes) -> Column:
+    """HMAC-SHA-256 of ``value`` as hex text: equal for equal values, and no use to anyone without the ``secret``."""
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))), 256)
+
+
+def shareable(log: DataFrame, secret: bytes) -> DataFrame:
+    """A copy of the log without tokens, field values and free path text.
+
+    ``client`` stands for the session token and links a session's requests.
+    ``fields`` lists the names of the body's fields; names no form uses are 'other'.
+    """
+    known = sorted({field for fields in REQUIRED_FIELDS.values() for field in fields})
+    rows = log.withColumns({
+        "client": keyed_digest(F.col("session_token"), secret),
+        "fields": F.transform(forms.sent_names(F.col("body")), lambda n: F.when(n.isin(*known), n).otherwise("other"))})
+    return decoded_rows(rows.dropDuplicates(["seq"]), keep=("client", "fields")).select(
+        "seq", "ts", "op", "item_id", "problem", "client", "fields")
+
+
 DAILY_ACTIVE_ACCOUNTS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts, session_token FROM request_log),
 m AS (SELECT r.seq, s.account_id, row_number() OVER (PARTITION BY r.seq ORDER BY s.id) AS rn

@@ -148,3 +148,22 @@ def run_account_export(spark: SparkSession, root: str, out_base: str, version: s
     path = f"{out_base.rstrip('/')}/account_export/{version or new_version()}"
     account_export(spark, root).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def remove_unreachable_accounts(spark: SparkSession, root: str, now: str = "2024-02-01 00:00:00") -> DataFrame:
+    """Accounts that nobody can sign in to again, with what is removed for each."""
+    _, removed = acc.remove_unreachable({t: read_table(spark, root, t) for t in STORE_TABLES}, now)
+    return removed
+
+
+def run_remove_unreachable_accounts(spark: SparkSession, root: str, out_base: str, now: str, version: str | None = None):
+    """Write accounts, sessions and tasks without the unreachable accounts, then publish them together."""
+    new, removed = acc.remove_unreachable({t: read_table(spark, root, t) for t in STORE_TABLES}, now)
+    return write_and_publish(spark, out_base, {
+        **{t: new[t] for t in ("accounts", "sessions", "upkeep_items")}, "removed_accounts": removed}, version)
+
+
+def account_retention(spark: SparkSession, root: str) -> DataFrame:
+    """What share of the accounts created in each month still uses the application, week by week."""
+    return acc.retention(read_table(spark, root, "accounts"), read_table(spark, root, "request_log"),
+                         read_table(spark, root, "sessions"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.operators import requests as rq
 from rota.operators.requests import logout_requests
 from rota.operators import sessions as ss
-from rota.sources.tables import read_table, write_and_publish
+from rota.sources.tables import new_version, read_table, write_and_publish
 
 LIVE_AT = "2024-01-15 12:00:00"
 ARCHIVE_AT = "2024-02-01 00:00:00"
@@ -98,3 +100,18 @@ def csrf_widening_impact(spark: SparkSession, root: str, guarded: tuple[str, ...
     log, sessions = _log_and_sessions(spark, root)
     both = [rq.authorize(requests, sessions) for requests in (log, read_table(spark, root, "replay_log"))]
     return rq.csrf_widening(both[0].unionByName(both[1]), guarded)
+
+
+def shareable_request_log(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """The request log without secrets and personal text, for analysis and bug reports.
+
+    The same ``secret`` gives the same clients in later runs. Without one, a fresh one is drawn and forgotten.
+    """
+    return rq.shareable(read_table(spark, root, "request_log"), secret or secrets.token_bytes(32))
+
+
+def run_shareable_request_log(spark: SparkSession, root: str, out_base: str, secret: bytes, version: str | None = None) -> str:
+    """Write the shareable copy of the log to a new folder; returns the folder."""
+    path = f"{out_base.rstrip('/')}/shareable_request_log/{version or new_version()}"
+    shareable_request_log(spark, root, secret).write.mode("errorifexists").parquet(path)
+    return path

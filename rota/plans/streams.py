@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rota.sources.schemas import STORE_TABLES
 from rota.sources.tables import read_table
 from rota.streaming import common as S
 from rota.streaming import jobs as J
@@ -74,3 +75,9 @@ def failed_login_windows(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _run(spark, "failed_login_windows", lambda o, c: J.start_failed_login_windows(
         spark, S.feed_glob(root, "login_attempts"), logins, o, c))
     return J.failed_login_windows_result(spark, out, ckpt)
+
+
+def stream_visits(spark: SparkSession, root: str) -> DataFrame:
+    """From each sign-in of ``replay_log`` to the last request made with its session."""
+    out, _ = _run(spark, "visits", lambda o, c: J.start_visits(spark, S.feed_glob(root, "replay_log"), o, c))
+    return J.visits_result(spark, out, {t: read_table(spark, root, t) for t in STORE_TABLES})

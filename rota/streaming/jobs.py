@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from rota.operators import items as items_ops
 from rota.operators import logins as login_ops
+from rota.operators import replay as replay_ops
 from rota.operators import requests as request_ops
 from rota.operators import sessions as session_ops
+from rota.sources.schemas import SCHEMAS
 from rota.streaming import common as S
 
 # --------------------------------------------------------------------------- task state
@@ -169,6 +171,27 @@ def request_outcomes_result(spark: SparkSession, out: str) -> DataFrame:
     return S.read_epochs(spark, out, OUTCOME_SINK).drop("epoch")
 
 
+# --------------------------------------------------------------------------- visits
+
+def start_visits(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None,
+                 available_now: bool = True):
+    """Decode arriving requests once and keep what the replay reads of them.
+
+    A session opened in one batch serves requests of later ones, and files may
+    hold requests in any order. So batches only add to the decoded log, without
+    state, and :func:`visits_result` judges it by ``seq``.
+    """
+    log = replay_ops.decoded_log(S.read_feed(spark, source, "replay_log", max_files))
+    return S.start(log, "append", S.epoch_writer(out), checkpoint, available_now)
+
+
+def visits_result(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per session opened so far; see :func:`rota.operators.replay.visits`."""
+    empty = replay_ops.decoded_log(spark.createDataFrame([], SCHEMAS["replay_log"]))
+    schema = ", ".join(f"{name} {kind}" for name, kind in empty.dtypes)
+    return replay_ops.visits(tables, S.read_epochs(spark, out, schema).drop("epoch"))
+
+
 # --------------------------------------------------------------------------- login sessions
 
 SESSION_SINK = ("id bigint, seq bigint, account_id bigint, session_token string, "

@@ -1,4 +1,6 @@
 import datetime as dt
+import hashlib
+import hmac
 import json
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -8,11 +10,12 @@ import pytest
 from rota.operators import history, ordering
 from rota.operators import requests as rq
 from rota.operators import sessions as ss
+from rota.operators.accounts import ACCOUNT_RETENTION_SQL, REMOVE_UNREACHABLE_ACCOUNTS_SQL, remove_unreachable
 from rota.plans import accounts, items
 from rota.plans import history as plans
 from rota.plans import requests as request_plans
 from rota.sources.schemas import SCHEMAS, STORE_TABLES
-from rota.sources.tables import read_table
+from rota.sources.tables import read_current, read_table
 from tests.oracle import assert_matches_sql, rows_of_spark
 
 T, D = dt.datetime, dt.date
@@ -23,6 +26,8 @@ T, D = dt.datetime, dt.date
     (plans.backlog_by_day, history.BACKLOG_BY_DAY_SQL),
     (plans.workload_forecast, history.WORKLOAD_FORECAST_SQL),
     (request_plans.session_expiry_report, ss.SESSION_EXPIRY_REPORT_SQL),
+    (accounts.account_retention, ACCOUNT_RETENTION_SQL),
+    (accounts.remove_unreachable_accounts, REMOVE_UNREACHABLE_ACCOUNTS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_reports_match_sql(spark, small_root, odd_root, job, sql):
     for root in (small_root, odd_root):
@@ -133,3 +138,27 @@ def test_wider_csrf_check(spark, small_root):
         "ok": 2, "csrf_mismatch": 2, "bad_form": 4, "not_found": 4}
     for day, op, accepted, missing, wrong in rows_of_spark(request_plans.csrf_widening_impact(spark, small_root)):
         assert accepted >= missing + wrong and (op not in rq.CSRF_OPS or missing == wrong == 0)
+
+
+def test_removing_unreachable_accounts_twice_removes_nothing_more(spark, small_root, scratch_dir):
+    now = "2024-02-01 00:00:00"
+    assert accounts.remove_unreachable_accounts(spark, small_root).count() > 0
+    accounts.run_remove_unreachable_accounts(spark, small_root, scratch_dir, now)
+    tables = {t: read_table(spark, small_root, t) for t in STORE_TABLES}
+    tables |= {t: read_current(spark, scratch_dir, t) for t in ("accounts", "sessions", "upkeep_items")}
+    assert remove_unreachable(tables, now)[1].filter("tasks + sessions > 0 or account_removed").count() == 0
+
+
+def test_shareable_log_links_requests_and_hides_text(spark, scratch_dir):
+    """Made-up requests with made-up secrets."""
+    log = spark.createDataFrame([
+        (1, T(2024, 1, 5), "POST", "/core/upkeep/complete/7?x=hidden", "token-1", "csrf_token=hidden&&hidden=1&title"),
+        (2, T(2024, 1, 5), "GET", "/hidden", "token-1", None), (3, T(2024, 1, 5), "GET", "/", None, "=hidden&tit%6Ce=x"),
+        (3, T(2024, 1, 5), "GET", "/", None, "=hidden&tit%6Ce=x")], SCHEMAS["request_log"])
+    for secret in (b"s", b"long" * 40):
+        rows = {r.seq: r for r in rq.shareable(log, secret).collect()}
+        assert rows[1].client == rows[2].client == hmac.new(secret, b"token-1", hashlib.sha256).hexdigest()
+        assert rows[3].client is None and len(rows) == 3
+        assert (rows[1].op, rows[1].item_id, rows[1].fields) == ("complete", 7, ["csrf_token", "other", "title"])
+        assert (rows[2].problem, rows[2].fields, rows[3].fields) == ("not_found", [], ["other", "title"])
+        assert "hidden" not in str(rows) and "token-1" not in str(rows)

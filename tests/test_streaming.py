@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rota.operators import items as item_ops
 from rota.operators import logins as login_ops
+from rota.operators import replay as replay_ops
 from rota.plans import accounts as account_plans
 from rota.plans import items as item_plans
 from rota.plans import requests as request_plans
 from rota.plans import streams
+from rota.sources.schemas import STORE_TABLES
 from rota.sources.tables import read_table
 from rota.streaming import jobs as J
 from tests.oracle import rows_of_spark
@@ -23,7 +25,7 @@ def split_feed(root, name, folder, parts=4, late_copies=True, seed=5, in_arrival
     order; ``in_arrival_order`` keeps contiguous seq ranges in order instead,
     which keeps event-time lateness as the feed delivers it.
     """
-    df = pd.read_parquet(f"{root}/{name}.parquet").sort_values("seq").reset_index(drop=True)
+    df = pd.read_parquet(f"{root}/{name}.parquet", dtype_backend="pyarrow").sort_values("seq").reset_index(drop=True)
     rnd = random.Random(seed)
     idx = list(range(len(df)))
     os.makedirs(folder, exist_ok=True)
@@ -151,7 +153,7 @@ def test_failed_login_windows_equal_batch(spark, small_root, scratch_dir):
 
 @pytest.mark.parametrize("name", ["stream_item_state", "stream_password_changes", "failed_login_windows"])
 def test_registered_streams_run_on_table_files(spark, small_root, name):
-    assert getattr(streams, name)(spark, small_root).count() >= 0
+    assert getattr(streams, name)(spark, small_root).count() > 0
 
 
 def _link_files(src, dst, names):
@@ -190,3 +192,18 @@ def test_request_outcomes_restart_neither_repeats_nor_loses(spark, small_root, s
     J.start_request_outcomes(spark, feed, sessions, out, ckpt, max_files=1).awaitTermination()
     assert rows_of_spark(J.request_outcomes_result(spark, out)) == rows_of_spark(
         request_plans.authorize_requests(spark, small_root))
+
+
+def test_visits_do_not_depend_on_files_restarts_or_repeats(spark, small_root, scratch_dir):
+    tables = {t: read_table(spark, small_root, t) for t in STORE_TABLES}
+    log = read_table(spark, small_root, "replay_log")
+    want = rows_of_spark(replay_ops.visits(tables, replay_ops.decoded_log(log)))
+    out, ckpt, feed = _paths(scratch_dir)
+    every = split_feed(small_root, "replay_log", f"{scratch_dir}/all")
+    for names in (sorted(os.listdir(every))[:2], sorted(os.listdir(every))[2:]):
+        _link_files(every, feed, names)  # the second start goes on from the checkpoint
+        J.start_visits(spark, feed, out, ckpt, max_files=1).awaitTermination()
+    assert rows_of_spark(J.visits_result(spark, out, tables)) == want
+    _, outcomes = replay_ops.replay_log(tables, log)
+    opened = outcomes.filter("op in ('login', 'bootstrap') and outcome = 'ok'").count()
+    assert len(want) == opened > 0 and any(r[3] > 1 and r[6] for r in want)
