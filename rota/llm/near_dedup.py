@@ -38,6 +38,10 @@ from rota.llm.words import BY_SPACE, lists, word_slices
 
 SKETCH = 48
 
+# NUL belongs to words here. It takes the place of a byte that UTF-8 never uses, as 0 marks white space.
+WORDS = BY_SPACE.copy()
+WORDS[0] = 0xFF
+
 # Jaccard distances from a pivot. At a similarity of 0.8, linked sets are at most 0.2 apart, and so are their distances
 # from any pivot: both are up to NEAR, or both above FAR. Lower similarities need a wider gap, see far_from.
 NEAR, FAR = 0.8, 0.6
@@ -63,7 +67,7 @@ def shared_values(size: int, percent: int) -> int:
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for row, stop, found in word_slices(texts, BY_SPACE):
+    for row, stop, found in word_slices(texts, WORDS):
         hashes, inside = found.shingles(words)
         for a, b in zip(found.first[:-1], found.first[1:]):
             if b - a >= words:
