@@ -1,8 +1,8 @@
 """Repeated passages across documents, removed everywhere but in their first place.
 
-The shortest runs of consecutive sentences that have enough words are hashed,
+The shortest runs of several consecutive sentences that have enough words are hashed,
 one from each sentence on and one up to each. Together they cover every passage
-of whole sentences with that many words, wherever it stands in a text. A run that occurs more than once marks its
+of several whole sentences with that many words, wherever it stands in a text. A run that occurs more than once marks its
 sentences in all places but the first (in order of doc_id, then of the text),
 and the marked sentences are cut out.
 """
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rota.llm.settled import settled
 from rota.llm.words import BY_SPACE, lists, run_hashes, slices, split_words
 
 
@@ -25,7 +26,8 @@ from rota.llm.words import BY_SPACE, lists, run_hashes, slices, split_words
 class Runs:
     """Which runs of sentences count as passages."""
 
-    words: int = 12  # runs with fewer words say too little to count
+    words: int = 20  # runs with fewer words say too little to count: greetings, footers, short notices
+    sentences: int = 2  # a single sentence may well be written twice
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, rule: Runs) -> tuple[np.ndarray, ...]:
@@ -45,8 +47,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, rule: Runs) -> tuple[np.ndarray
     starts = np.concatenate([[0], np.flatnonzero(last) + 1]) if n else np.zeros(1, np.int64)
     first = np.searchsorted(starts, found.first)
     sentence = np.arange(len(starts) - 1)
-    from_here = np.searchsorted(starts, starts[:-1] + rule.words)  # the sentence after the run that begins here
-    up_to_here = np.searchsorted(starts, starts[1:] - rule.words, "right") - 1  # the first of the run that ends here
+    # The sentence after the run that begins here, and the first one of the run that ends here.
+    from_here = np.maximum(np.searchsorted(starts, starts[:-1] + rule.words), sentence + rule.sentences)
+    up_to_here = np.minimum(np.searchsorted(starts, starts[1:] - rule.words, "right"), sentence + 2 - rule.sentences) - 1
     runs = np.concatenate([
         np.stack([sentence, from_here])[:, from_here <= np.repeat(first[1:], np.diff(first))],
         np.stack([up_to_here, sentence + 1])[:, up_to_here >= np.repeat(first[:-1], np.diff(first))]], axis=1)
@@ -110,8 +113,9 @@ def remove_repeats(docs: DataFrame, rule: Runs = Runs()) -> DataFrame:
     """
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = plain.mapInArrow(partial(_hashes, rule=rule), "doc_id long, run long")
-    repeated = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(
-        "first < last").select("run", "first")
+    # Settled, so that the join below deals out the runs anew and may split one that very many documents share.
+    repeated = settled(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(
+        "first < last").select("run", "first"))
     listed = (runs.join(repeated, "run").filter("doc_id > first").groupBy("doc_id")
               .agg(F.collect_set("run").alias("runs")))
     return plain.join(listed, "doc_id", "left").mapInArrow(

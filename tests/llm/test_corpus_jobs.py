@@ -125,12 +125,40 @@ def test_repeated_passages_stay_in_their_first_place(spark):
     assert got[2].text == got[3].text == got[4].text == "" and got[5].text == texts[5]
 
 
-def test_repeated_passages_of_short_and_of_single_sentences(spark):
+def test_repeated_passages_of_short_sentences_but_not_single_ones(spark):
     short = "\n".join(f"item{i}" for i in range(30)) + "\n"
-    single = " ".join(BASE) + ".\n"
+    single = " ".join(BASE * 3) + ".\n"
     texts = [f"First.\n{short}End.", f"Second.\n{short}Close.", f"Third here.\n{single}Yes.", f"Fourth here.\n{single}No."]
     got = {r.doc_id: r.text for r in span_dedup.remove_repeats(docs(spark, texts)).collect()}
-    assert [got[i] for i in range(4)] == [texts[0], "Second.\nClose.", texts[2], "Fourth here.\nNo."]
+    assert [got[i] for i in range(4)] == [texts[0], "Second.\nClose.", *texts[2:]]
+
+
+def test_repeated_passages_match_all_runs(spark):
+    """Every run of several sentences of at least 20 words, tried one by one."""
+    rng = np.random.default_rng(8)
+    pool = [" ".join(f"w{rng.integers(60)}" for _ in range(rng.integers(1, 16))) + "." for _ in range(14)]
+    pieces = [[pool[i] for i in rng.integers(0, 14, rng.integers(0, 12))] for _ in range(60)]
+    seen, want = set(), []
+    for text in pieces:
+        gone, own = set(), set()
+        for a in range(len(text)):
+            for b in range(a + 2, len(text) + 1):
+                run = tuple(text[a:b])
+                if len(" ".join(run).split()) >= 20:
+                    if run in seen or run in own:
+                        gone |= set(range(a, b))
+                    own.add(run)
+        seen |= own
+        want.append([s for i, s in enumerate(text) if i not in gone])
+    got = {r.doc_id: r for r in span_dedup.remove_repeats(docs(spark, [" ".join(p) for p in pieces])).collect()}
+    assert [got[i].text.split() for i in range(60)] == [" ".join(w).split() for w in want]
+    assert sum(r.n_removed for r in got.values()) > 20
+
+
+def test_nul_is_part_of_words_for_near_duplicates(spark):
+    texts = ["a\x00b c d e", "a b c d e", "a\x00b c d e"]
+    got = {r.doc_id: r for r in near_dedup.near_duplicates(docs(spark, texts), words=3, percent=85).collect()}
+    assert [got[i].n_shingles for i in range(3)] == [2, 3, 2] and [got[i].component_id for i in range(3)] == [0, 1, 0]
 
 
 def test_licenses_in_other_spellings(spark):
