@@ -24,7 +24,6 @@ from rota.llm.settled import settled
 from rota.llm.words import BY_LETTERS, BY_SPACE, Words, lists, mix, run_hashes, slices, split_words
 
 SAMPLE = 20_000   # labelled documents that the classifier is fitted on, at most
-LEXICON = 2_000   # telling words it keeps, at most
 COPY_KEYS = 3     # near copies share one of so many keys,
 KEY_VALUES = 4    # each made of so many smallest shingles; one alone may be a common phrase
 
@@ -184,6 +183,13 @@ def _vocabularies(batches: Iterator[pa.RecordBatch], model: object) -> Iterator[
             ["doc_id", "toxic", "keys", "words"])
 
 
+def _telling(batches: Iterator[pa.RecordBatch], known: object) -> Iterator[pa.RecordBatch]:
+    """Texts with those of their words that tell."""
+    for batch in batches:
+        kept = [np.intersect1d(np.asarray(words.values), known.value, True) for words in batch.column("words")]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists(kept, pa.int64())], ["toxic", "words"])
+
+
 @dataclass
 class Classifier:
     """Telling words with their weights, and what two figures made from them say about a text."""
@@ -240,11 +246,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     telling = (single.select("toxic", F.explode("words").alias("word")).groupBy("word")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
                .withColumn("z", (t - n * rate) / F.sqrt(n * rate * (1 - rate)))
-               .filter((t >= 4) & (F.col("z") > 5)).orderBy(F.desc("z"), "word").limit(LEXICON).toPandas().sort_values("word"))
+               .filter((t >= 4) & (F.col("z") > 5)).toPandas().sort_values("word"))  # all from ``sample`` documents
     odds = (telling["t"] + rate) / (telling["n"] - telling["t"] + 1 - rate) * (1 - rate) / rate
     fitted = Classifier(model, telling["word"].to_numpy(np.int64), np.log(odds.to_numpy(np.float64)))
-    rows = read.select("toxic", F.array_intersect("words", F.array(*map(F.lit, fitted.words.tolist())).cast("array<long>"))
-                       .alias("words")).collect()  # ``sample`` rows at most, with the telling words only
+    rows = read.select("toxic", "words").mapInArrow(
+        partial(_telling, known=spark.sparkContext.broadcast(fitted.words)), "toxic int, words array<long>").collect()  # ``sample`` rows at most
     hashes = np.array([w for r in rows for w in r["words"]], np.int64)
     x = fitted.figures(hashes, np.repeat(np.arange(len(rows)), [len(r["words"]) for r in rows]), len(rows))
     y, w = np.array([r["toxic"] for r in rows], np.float64), np.zeros(3)
