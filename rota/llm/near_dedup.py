@@ -16,8 +16,8 @@ sketch is the k smallest hashes. The steps:
    pivot are together already. Another link needs two differences that overlap
    by more than half, so it is found through the rarer half of each
    (see ``_beginnings``), and confirmed exactly.
-5. A common passage may join several groups of copies in one family. Members
-   far from the pivot then go on with a pivot of their own (see ``_members``).
+5. A common passage may join several groups of copies in one family. Each
+   group then gets a pivot of its own, one after the other (see ``_compared``).
 
 So a family of n near copies costs about n comparisons, not n squared.
 """
@@ -25,7 +25,7 @@ So a family of n near copies costs about n comparisons, not n squared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +42,11 @@ SKETCH = 48
 WORDS = BY_SPACE.copy()
 WORDS[0] = 0xFF
 
-# Jaccard distances from a pivot. At a similarity of 0.8, linked sets are at most 0.2 apart, and so are their distances
-# from any pivot: both are up to NEAR, or both above FAR. Lower similarities need a wider gap, see far_from.
-NEAR, FAR = 0.8, 0.6
-# Members that may lie far from their pivot and still go with it; pivots tried for the others.
-FEW, PIVOTS = 200, 2
-
-
-def far_from(percent: int) -> float:
-    """The distance from a pivot above which both of two linked sets lie if one lies above ``NEAR``."""
-    return min(FAR, NEAR - (100 - percent) / 100)
+# Pairs to look at per member of a family above which those not linked to its pivot get another one, if at least
+# GROUP members were linked to the last. Any values give the same links.
+CROWDED, GROUP = 50, 20
+# Members of a family that must differ from its pivot in a value to make it a frequent one.
+FREQUENT = 50
 
 
 def shared_values(size: int, percent: int) -> int:
@@ -147,9 +142,9 @@ def _beginnings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             known.append(delta[:max(0, len(delta) - max(1, most) + 1)])
             asked.append(delta[:0] if linked.as_py() else delta[:len(delta) - max(1, least) + 1])
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "pivot", "size")), pa.array(apart, pa.int64()),
-             lists(known, pa.int64()), lists(asked, pa.int64())],
-            ["doc_id", "pivot", "size", "apart", "known", "asked"])
+            [*(batch.column(c) for c in ("doc_id", "family", "pivot", "size", "linked", "distance")),
+             pa.array(apart, pa.int64()), lists(known, pa.int64()), lists(asked, pa.int64())],
+            ["doc_id", "family", "pivot", "size", "linked", "distance", "apart", "known", "asked"])
 
 
 def _keys(classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -173,15 +168,26 @@ def _pivots(members: DataFrame, keys: DataFrame) -> DataFrame:
     return weights.groupBy("family").agg(F.max_by("doc_id", "weight").alias("pivot"))
 
 
-def _members(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """Differences of all members from a pivot of their family, so that any two linked ones have one in common.
+def _crowded(parts: DataFrame) -> DataFrame:
+    """(pivot): pivots whose other members would form many pairs, although they stand for a group of copies."""
+    lists = parts.select("pivot", F.explode("asked").alias("value"), F.lit(1).alias("asks"), F.lit(0).alias("knows")).unionByName(
+        parts.filter("not linked").select("pivot", F.explode("known").alias("value"), F.lit(0).alias("asks"), F.lit(1).alias("knows")))
+    pairs = (lists.groupBy("pivot", "value").agg(F.sum("asks").alias("asks"), F.sum("knows").alias("knows"))
+             .groupBy("pivot").agg(F.sum(F.col("asks") * F.col("knows")).alias("pairs")))
+    sizes = parts.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.count_if("linked").alias("linked"))
+    return pairs.join(sizes, "pivot").filter((F.col("pairs") > CROWDED * F.col("n")) & (F.col("linked") >= GROUP)).select("pivot")
+
+
+def _compared(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Differences of all members from a pivot of their family, and the parts through which links are found.
 
-    Where more than ``FEW`` members of a family lie beyond ``far_from``, they go on
-    as a family with a new pivot, and only those up to ``NEAR`` stay with this
-    one. The last of ``PIVOTS`` takes all that are left, whatever their distance.
+    In a crowded family, the members that are not linked to the pivot are only
+    paired with those that are, and go on as a family with another pivot, which
+    finds the links among them. Linked sets are at most 1 - similarity apart,
+    so members over twice as far from the pivot have no link to its group.
     """
-    done = None
-    for step in range(PIVOTS):
+    members, found = [], []
+    while True:
         pivots = settled(_pivots(families, keys))
         centres = pivots.join(sets, pivots["pivot"] == sets["doc_id"]).select(
             "family", "pivot", F.col("shingles").alias("pivot_shingles"))
@@ -190,29 +196,31 @@ def _members(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int
                 partial(_differences, percent=percent),
                 "doc_id long, family long, pivot long, linked boolean, distance double, size long, "
                 "pivot_size long, delta array<long>"))
-        far = compared.filter(F.col("distance") > far_from(percent))
-        wide = settled(far.groupBy("family").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW)
-                            .select("family", F.lit(True).alias("wide")))
-        last = step == PIVOTS - 1 or wide.isEmpty()
-        near = compared if last else compared.join(wide, "family", "left").filter(
-            F.col("wide").isNull() | (F.col("distance") <= NEAR)).drop("wide")
-        done = near if done is None else done.unionByName(near)
-        if last:
-            return settled(done)
-        families = settled(far.join(wide, "family").select("doc_id", "family"))
-
-
-def _candidates(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b): pairs whose differences from one pivot may overlap enough."""
-    large = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW).select("pivot")
-    # Settled, so that the join below may split a pivot with very many members.
-    common = settled(members.join(large, "pivot").select("pivot", F.explode("delta").alias("value"))
-              .groupBy("pivot", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FEW // 4)
-              .groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
-              .select("pivot", "common.value").withColumnRenamed("value", "common"))
-    parts = settled(members.join(common, "pivot", "left").mapInArrow(
-        partial(_beginnings, percent=percent),
-        "doc_id long, pivot long, size long, apart long, known array<long>, asked array<long>"))
+        # Settled, so that the join below may split a pivot with very many members.
+        common = settled(compared.select("pivot", F.explode("delta").alias("value"))
+                         .groupBy("pivot", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FREQUENT)
+                         .groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
+                         .select("pivot", F.col("common.value").alias("common")))
+        parts = settled(compared.join(common, "pivot", "left").mapInArrow(
+            partial(_beginnings, percent=percent),
+            "doc_id long, family long, pivot long, size long, linked boolean, distance double, apart long, "
+            "known array<long>, asked array<long>"))
+        crowded = settled(_crowded(parts))
+        members.append(compared)
+        if crowded.isEmpty():
+            found.append(parts)
+            return reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, found)
+        marked = parts.join(crowded.withColumn("crowded", F.lit(True)), "pivot", "left")
+        onward = F.col("crowded").isNotNull() & ~F.col("linked")
+        reach = 2 * (100 - percent) / 100 + 1e-9
+        none = F.array().cast("array<long>")
+        found.append(marked.filter(~onward | (F.col("distance") <= reach))
+                     .withColumn("known", F.when(onward, none).otherwise(F.col("known"))).drop("crowded"))
+        families = settled(marked.filter(onward).select("doc_id", "family"))
+
+
+def _candidates(parts: DataFrame, percent: int) -> DataFrame:
+    """(pivot, a, b): pairs whose differences from one pivot may overlap enough."""
     asked = parts.select("pivot", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
                          F.col("apart").alias("apart_a"), F.posexplode("asked").alias("at_a", "value"))
     known = parts.select("pivot", F.col("doc_id").alias("b"), F.col("size").alias("size_b"),
@@ -252,13 +260,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch:
         F.col("node").alias("doc_id"), F.col("component").alias("family")))
     sets = settled(plain.join(families.select("doc_id"), "doc_id").mapInArrow(
         partial(_whole_sets, words=words), "doc_id long, shingles array<long>"))
-    members = _members(sets, families, keys, percent)
+    members, parts = _compared(sets, families, keys, percent)
 
     left, right = (members.select("pivot", F.col("doc_id").alias(c), F.col("size").alias(f"size_{c}"),
                                   F.col("delta").alias(f"delta_{c}")) for c in "ab")
     apart = F.size("delta_a") + F.size("delta_b") - 2 * F.size(F.array_intersect("delta_a", "delta_b"))
     union = (F.col("size_a") + F.col("size_b") + apart) / 2
-    confirmed = (_candidates(members, percent).join(left, ["pivot", "a"]).join(right, ["pivot", "b"])
+    confirmed = (_candidates(parts, percent).join(left, ["pivot", "a"]).join(right, ["pivot", "b"])
                  .filter(100 * (union - apart) >= percent * union).select("a", "b"))
     links = members.filter("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     groups = connected_components(links.unionByName(confirmed)).withColumnRenamed("node", "class_id")

@@ -76,10 +76,51 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [r.component_id for r in got] == top and [r.n_shingles for r in got] == [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("percent", [30, 50, 79, 80, 85, 100])
-def test_linked_sets_share_a_pivot_at_any_similarity(percent):
-    assert near_dedup.NEAR - near_dedup.far_from(percent) >= 1 - percent / 100 - 1e-9
-    assert percent < 80 or near_dedup.far_from(percent) == near_dedup.FAR
+def components(sets, percent):
+    """The smallest index that links lead to, by comparing all pairs."""
+    top = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            low, high = sorted((top[a], top[b]))
+            top = [low if t == high else t for t in top]
+    return top
+
+
+def copies_of_forms(groups, size, rng):
+    """Groups of near copies that all share one long form; each group fills it in its own way."""
+    form = [f"f{i}" for i in range(120)]
+    texts = []
+    for g in range(groups):
+        own = [f"g{g}x{i}" for i in range(60)]
+        for _ in range(size):
+            copy = np.array(form + own)
+            copy[rng.integers(0, len(copy), 3)] = [f"n{i}" for i in rng.integers(0, 10**6, 3)]
+            texts.append(" ".join(copy))
+    return texts
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 90, 100])
+def test_links_at_any_similarity_match_all_pairs(spark, percent):
+    texts = copies_of_forms(3, 60, np.random.default_rng(percent))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    got = near_dedup.near_duplicates(docs(spark, texts), words=3, percent=percent).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == components(sets, percent)
+
+
+def test_pairs_grow_with_the_copies_of_a_shared_form(spark, monkeypatch):
+    """Several groups in one family cost pairs in proportion to their members, not to the square."""
+    counted, candidates = [], near_dedup._candidates
+
+    def counting(*args):
+        pairs = candidates(*args)
+        counted.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "_candidates", counting)
+    for size in (150, 300):
+        got = near_dedup.near_duplicates(docs(spark, copies_of_forms(3, size, np.random.default_rng(1))), words=3, percent=80)
+        assert [r.doc_id for r in got.filter("kept").orderBy("doc_id").collect()] == [0, size, 2 * size]
+    assert counted[1] <= 2 * 50 * 3 * 300 and counted[1] <= 3 * max(counted[0], 3 * 150)
 
 
 def test_top_products_match_brute_force(spark):
