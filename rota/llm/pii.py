@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rota.llm.columns import unused
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -74,20 +76,30 @@ KINDS = (
          lambda m: F.lit(True), "ssn|social security", 0.4),
 )
 NEAR = 40  # characters in front of a span that are searched for context words
+BLOCK = 128  # matches placed in one array; appending copies it, so a single one would take quadratic time
 
 
 def _spans(pieces: Column, matches: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, in order: array<struct<kind, start, end, score>>, in code points."""
-    empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+    kept = "array<struct<start:int,end:int,match:string,before:string>>"
+
+    def end(done: Column) -> Column:
+        return F.try_element_at(done, F.lit(-1))["end"]
 
-    def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["piece"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"),
-            F.right(pair["piece"], F.lit(NEAR)).alias("before"))))
+    def place(blocks: Column, block: Column) -> Column:
+        def add(done: Column, pair: Column) -> Column:
+            start = F.coalesce(end(done), end(F.try_element_at(blocks, F.lit(-1))), F.lit(0)) + F.length(pair["piece"])
+            return F.concat(done, F.array(F.struct(
+                start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"),
+                F.right(pair["piece"], F.lit(NEAR)).alias("before"))))
+        return F.concat(blocks, F.array(F.aggregate(block, F.array().cast(kept), add)))
 
     pairs = F.arrays_zip(F.slice(pieces, 1, F.size(matches)).alias("piece"), matches.alias("match"))
-    placed = F.filter(F.aggregate(pairs, empty, add), lambda s: kind.confirm(s["match"]))
+    # The outer transform names the pairs, so that they are put together once and not for each block.
+    blocks = F.transform(F.array(pairs), lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / BLOCK).cast("int")), lambda b: F.slice(p, b * BLOCK + 1, BLOCK)))[0]
+    placed = F.filter(F.flatten(F.aggregate(blocks, F.array().cast(f"array<{kept}>"), place)),
+                      lambda s: kind.confirm(s["match"]))
     scored = F.transform(placed, lambda s: F.struct(
         F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         (F.lit(kind.sure) + F.when(s["before"].rlike(f"(?i)\\b({kind.context})"), 0.2).otherwise(0.0)).alias("score")))
@@ -101,7 +113,10 @@ def find_spans(df: DataFrame, text: str = "text", out: str = "pii", kinds: tuple
     score. Spans of one kind do not overlap; those of two kinds may. Null and
     empty texts have none. Other columns are kept as they are.
     """
-    names = [f"_{out}_{kind.name}" for kind in kinds]
+    own = f"_{out}_"
+    while any(c.lower().startswith(own.lower()) for c in df.columns):
+        own = f"_{own}"
+    names = [f"{own}{kind.name}" for kind in kinds]
     # One projection per step, so that each pattern runs once over a text, and a second time only where it matches.
     df = df.withColumns({n: F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(k.pattern), 0)
                          for n, k in zip(names, kinds)})
@@ -114,15 +129,16 @@ def find_spans(df: DataFrame, text: str = "text", out: str = "pii", kinds: tuple
 
 def redact(df: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """``df`` with every find in ``text`` replaced by its kind in square brackets; of overlapping finds, the first."""
-    spans = find_spans(df, text, "_pii", kinds)
-    ordered = F.array_sort(F.transform("_pii", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    pii, done = unused(df, "_pii"), unused(df, "_cut")
+    spans = find_spans(df, text, pii, kinds)
+    ordered = F.array_sort(F.transform(pii, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     cut = F.aggregate(ordered, state, lambda a, s: F.when(s["start"] >= a["at"], F.struct(
         s["end"].alias("at"), F.concat(a["text"], F.substring(F.col(text), a["at"] + 1, s["start"] - a["at"]),
                                        F.lit("["), s["kind"], F.lit("]")).alias("text"))).otherwise(a))
-    spans = spans.withColumn("_cut", cut)
-    return spans.withColumn(text, F.when(F.size("_pii") > 0, F.concat(
-        "_cut.text", F.expr(f"substring(`{text}`, _cut.at + 1)"))).otherwise(F.col(text))).drop("_pii", "_cut")
+    spans = spans.withColumn(done, cut)
+    return spans.withColumn(text, F.when(F.size(pii) > 0, F.concat(
+        f"{done}.text", F.expr(f"substring(`{text}`, {done}.at + 1)"))).otherwise(F.col(text))).drop(pii, done)
 
 
 def _listed(spans: Column) -> Column:
