@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rota.llm.settled import settled
+from rota.llm.columns import unused
 from rota.operators.ordering import number_rows
 
 ROUNDS = 4
@@ -52,24 +52,21 @@ def permuted(row: Column, rows: int, seed: int = 0) -> Column:
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """``docs`` with ``shard`` (0..shards-1) and ``slot`` (from 0, without gaps, in each shard).
 
-    Shards differ by one row at most. The same keys and seed give the same
-    result, whatever the files or partitions. Rows that share a key, null
-    included, take neighbouring numbers in an arbitrary order; a key is
-    expected to have few rows. Columns named shard or slot are replaced.
+    Shards differ by one row at most. The same rows and seed give the same
+    result, whatever the files or partitions. Rows are numbered by key, nulls
+    first, and those that share one by their other columns, so a key may have
+    any number of rows. Columns named shard or slot are replaced.
     """
-    docs = docs.drop("shard", "slot").withColumn("_key", F.col(key))
-    docs = docs.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
-    counts = docs.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
-    each = counts.select("_key", F.explode(F.sequence(F.lit(1).cast("long"), "_rows")).alias("_copy"))
-    numbered = settled(number_rows(each, [F.col("_key"), F.col("_copy")], "_row"))
-    place = permuted(F.col("_row") - 1, numbered.count(), seed)
-    places = numbered.withColumn("_place", place).groupBy(F.col("_key").alias("_same")).agg(
-        F.sort_array(F.collect_list(F.struct("_copy", "_place"))).alias("_places"))
-    placed = docs.join(places, F.col("_key").eqNullSafe(F.col("_same"))).withColumn(
-        "_place", F.element_at("_places", F.col("_copy"))["_place"])
-    return placed.withColumns({
-        "shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards).cast("long"),
-    }).drop("_key", "_same", "_copy", "_places", "_place")
+    docs = docs.drop("shard", "slot")
+    content, copy, row = (unused(docs, n) for n in ("_content", "_copy", "_row"))
+    others = [c for c, kind in docs.dtypes if "map<" not in kind]  # maps can't be hashed
+    # Equal rows may change places; numbering them apart lets a range of them be split.
+    told_apart = docs.withColumns({content: F.xxhash64(*others), copy: F.monotonically_increasing_id()})
+    numbered = number_rows(told_apart, [F.col(key), F.col(content), F.col(copy)], row)
+    place = permuted(F.col(row) - 1, numbered.count(), seed)
+    return numbered.withColumn(row, place).withColumns({
+        "shard": (F.col(row) % shards).cast("int"), "slot": F.floor(F.col(row) / shards).cast("long"),
+    }).drop(content, copy, row)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
