@@ -16,10 +16,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rota.llm.columns import aside
 from rota.llm.settled import settled
 
 REPEATS = 3
 BUCKETS = 4096
+RESULTS = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+HELPERS = ("_pattern", "_first", "_order", "_bucket", "_whole", "_rest", "_share", "_end", "_until")
 
 
 def shares(sizes: Mapping[str | None, int], weights: Sequence[float], most: float = REPEATS) -> dict[str | None, float]:
@@ -105,8 +108,13 @@ def mix(docs: DataFrame, size: Column, sources: Column, weights: Sequence[float]
     array of sources it belongs to; source size and target are those of the
     first. A document of no words gets no copies. Repeated doc_id values are
     chosen together. The driver holds one count per set of sources, so this
-    is for up to some thousands of sets.
+    is for up to some thousands of sets. Columns of the four names are replaced.
+    ``size`` and ``sources`` can't read columns that HELPERS names.
     """
+    return aside(docs.drop(*RESULTS[1:]), HELPERS, lambda d: _mixed(d, size, sources, weights, seed, repeats))
+
+
+def _mixed(docs: DataFrame, size: Column, sources: Column, weights: Sequence[float], seed: int, repeats: int) -> DataFrame:
     sized = docs.withColumns({"mix_size": size, "_pattern": F.to_json(F.sort_array(F.array_distinct(sources), False)),
                               "_first": F.to_json(F.slice(sources, 1, 1))})
     totals = {r[0]: r[1] for r in sized.groupBy("_pattern").agg(F.sum("mix_size")).collect()}
@@ -150,7 +158,7 @@ def mix(docs: DataFrame, size: Column, sources: Column, weights: Sequence[float]
     return (sized.join(ends, "_pattern", "left").join(stats, "_first")
             .withColumn("mix_copies", F.when(F.col("mix_size") == 0, 0).otherwise(
                 F.col("_whole") + F.when(more, 1).otherwise(0)).cast("int"))
-            .drop("_pattern", "_first", "_order", "_bucket", "_whole", "_rest", "_share", "_end", "_until"))
+            .drop(*HELPERS))
 
 
 def words(text: str = "text") -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rota.llm.columns import aside
+
 
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and final dot; null where there is none."""
@@ -41,9 +43,14 @@ def blocked_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     ``blocked_by`` lists the entries that held at fetching, as domain and
     category, in order. Captures without a host or time are not blocked. The
     list is looked up once per host, so a host with many pages costs no more,
-    and each capture meets one row with the history of its host.
+    and each capture meets one row with the history of its host. Columns named
+    blocked or blocked_by are replaced.
     """
-    captures = captures.drop("blocked", "blocked_by").withColumn("_host", host(F.col("url")))
+    return aside(captures.drop("blocked", "blocked_by"), ("_host", "_entries"), lambda c: _judged(c, changes))
+
+
+def _judged(captures: DataFrame, changes: DataFrame) -> DataFrame:
+    captures = captures.withColumn("_host", host(F.col("url")))
     hosts = captures.select("_host").filter("_host is not null").distinct()
     labels = F.split("_host", r"\.")
     parents = hosts.select("_host", F.explode(F.transform(

@@ -36,6 +36,14 @@ def test_personal_data_spans(spark):
     assert clean[0] == "é mail [email], x@y" and clean[5] is None and clean[3] == texts[3]
 
 
+@pytest.mark.parametrize("n", [1, 127, 128, 129, 1000])
+def test_positions_of_many_matches_in_one_text(spark, n):
+    # Addresses made up for this test, between characters of one to four bytes.
+    text = "".join(f"é𝄞 u{i}@mail{i % 7}.example, " for i in range(n))
+    found = pii.find_spans(docs(spark, [text])).first().pii
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer(r"u\d+@mail\d\.example", text)]
+
+
 def test_benchmark_passages_match_brute_force(spark):
     items = [" ".join(BASE), "Tiny item", "the", None, "", " ".join(BASE)]
     texts = ["x " + " ".join(BASE[2:14]).upper() + " y", " ".join(BASE[:9]), "a tiny  item, the the", None, "", ", ".join(BASE * 3)]
@@ -146,6 +154,34 @@ def test_shards_are_a_permutation(spark, rows):
         assert sorted(r.slot for r in got if r.shard == s) == list(range(len(range(s, rows, 4))))
 
 
+def test_shards_do_not_depend_on_partitions_with_one_frequent_key(spark):
+    rows = [(None, f"t{i % 40}") for i in range(300)] + [(i, "t") for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    results = [sorted(sharding.assign_shards(table.repartition(n), 7).collect(), key=str) for n in (1, 9)]
+    assert results[0] == results[1] and len(results[0]) == 400
+    slots = {}
+    for r in results[0]:
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and {len(s) for s in slots.values()} == {57, 58}
+
+
+def test_columns_of_any_name_come_back(spark, odd_root):
+    names = ["_row", "_Copy", "_content", "_host", "_entries", "_pattern", "_until", "_pii", "_pii_email", "_cut", "toxicity", "mix_copies"]
+    table = spark.createDataFrame(
+        [(i, f"text number {i} of a@b.example", "s", "http://x.example/", None, *(f"{n}{i}" for n in names)) for i in range(6)],
+        "doc_id long, text string, source string, url string, fetched_at timestamp_ntz, " + ", ".join(f"`{n}` string" for n in names))
+    want = {tuple(r) for r in table.select("doc_id", *names).collect()}
+    changes = spark.createDataFrame([], "domain string, category string, listed boolean, at timestamp_ntz")
+    results = [sharding.assign_shards(table, 2), url_filter.blocked_captures(table, changes), pii.find_spans(table), pii.redact(table),
+               *(stage(spark, table, odd_root) for _, stage in corpus_pipeline.STAGES if stage != corpus_pipeline.drop_near_duplicates)]
+    for result in results:
+        assert {tuple(r) for r in result.select("doc_id", *names).collect()} == want
+    assert corpus_pipeline.drop_near_duplicates(spark, table, odd_root).select("doc_id", *names).exceptAll(
+        table.select("doc_id", *names)).isEmpty()
+    mixed = mixing.mix(table, mixing.words(), F.array("source"), (1,))
+    assert {(r._pattern, r._until) for r in mixed.collect()} == {(f"_pattern{i}", f"_until{i}") for i in range(6)}
+
+
 def test_mix_targets_and_overlapping_sources(spark):
     assert mixing.shares({"a": 10, "b": 100, None: 100}, (5, 2, 1)) == {"a": 30.0, "b": 120.0, None: 60.0}
     taken = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 10}, {"a": 15, "b": 15})
