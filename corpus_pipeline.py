@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.llm import decontaminate, mixing, near_dedup, sharding, toxicity
+from rota.llm.columns import aside, unused
 from rota.session import checkpoint_dir
 
 SHARDS = 40
@@ -20,36 +21,43 @@ SHARDS = 40
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are more likely clean than toxic; the labels say what toxic means."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    scored = toxicity.score(docs, toxicity.train(docs, labels.filter(~toxicity.held_out())))
-    return scored.filter("toxicity < 0.5").drop("toxicity")
+    judge = toxicity.train(docs, labels.filter(~toxicity.held_out()))
+    return aside(docs, ["toxicity"], lambda d: toxicity.score(d, judge).filter("toxicity < 0.5").drop("toxicity"))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``_row`` for each row, written once: doc_id may be null or repeated, and joins need a key."""
-    path = f"{checkpoint_dir(docs.sparkSession)}/numbered-{uuid4()}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, written once, and that column's name: doc_id may be null or repeated, and joins need a key."""
+    path, row = f"{checkpoint_dir(docs.sparkSession)}/numbered-{uuid4()}", unused(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), row
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group whose members share 80% of their five-word shingles."""
-    rows = numbered(docs)
-    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return rows.join(groups.filter("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    """One document of each group whose members share 80% of their five-word shingles: the one with the smallest doc_id."""
+    rows, row = numbered(docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row), "component_id")
+    # Row numbers depend on how files are split, so they only decide between equal texts of one doc_id.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row))[row]
+    kept = rows.select(row, "doc_id", "text").join(groups, row).groupBy("component_id").agg(first.alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    rows = numbered(docs)
+    rows, row = numbered(docs)
     found = decontaminate.find_passages(
-        rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return rows.join(found.filter("n_hit = 0").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+        rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return rows.join(found.filter("n_hit = 0").select(F.col("doc_id").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents repeated or left out so that sources weigh 5, 2 and 1 in turn."""
-    mixed = mixing.mix(docs, mixing.words(), F.array("source"), (5, 2, 1))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(docs.columns)
+    def repeated(docs: DataFrame) -> DataFrame:
+        mixed = mixing.mix(docs, mixing.words(), F.array("source"), (5, 2, 1))
+        return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(docs.columns)
+
+    return aside(docs, (*mixing.RESULTS, "_copy"), repeated)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
