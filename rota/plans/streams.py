@@ -74,7 +74,7 @@ def failed_login_windows(spark: SparkSession, root: str) -> DataFrame:
     logins = read_table(spark, root, "email_password_logins")
     out, ckpt = _run(spark, "failed_login_windows", lambda o, c: J.start_failed_login_windows(
         spark, S.feed_glob(root, "login_attempts"), logins, o, c))
-    return J.failed_login_windows_result(spark, out, ckpt)
+    return J.failed_login_windows_result(spark, out, ckpt, logins)
 
 
 def stream_visits(spark: SparkSession, root: str) -> DataFrame:

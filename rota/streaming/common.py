@@ -9,6 +9,7 @@ same checkpoint and output folder continues where it stopped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def epoch_writer(out: str):
-    """foreachBatch function writing each batch to its own epoch folder."""
+def epoch_writer(out: str, work: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """foreachBatch function writing ``work`` of each batch to the batch's own epoch folder."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        work(batch).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
     return write
 
 

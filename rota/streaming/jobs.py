@@ -155,20 +155,23 @@ OUTCOME_SINK = "seq bigint, op string, authenticated boolean, account_id bigint,
 
 def start_request_outcomes(spark: SparkSession, source: str, sessions: DataFrame, out: str,
                            checkpoint: str, max_files: int | None = None, available_now: bool = True):
-    """Label arriving requests; a seq seen in an earlier batch is dropped by streaming dedup."""
-    log = S.read_feed(spark, source, "request_log", max_files).dropDuplicates(["seq"])
-    by_token = S.pinned(sessions, "session_token")
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        labelled = request_ops.authorize(batch, by_token).select(
-            "seq", "op", "authenticated", "account_id", "outcome")
-        labelled.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+    """Label arriving requests against the session snapshot and append them to the output.
 
-    return S.start(log, "append", S.evaluated_once(write), checkpoint, available_now, (by_token,))
+    No state is kept per request: a request delivered again in a later batch is
+    labelled again, and :func:`request_outcomes_result` reads its first label.
+    """
+    log = S.read_feed(spark, source, "request_log", max_files)
+    by_token = S.pinned(sessions, "session_token")
+    write = S.epoch_writer(out, lambda batch: request_ops.authorize(batch, by_token).select(
+        "seq", "op", "authenticated", "account_id", "outcome"))
+    return S.start(log, "append", write, checkpoint, available_now, (by_token,))
 
 
 def request_outcomes_result(spark: SparkSession, out: str) -> DataFrame:
-    return S.read_epochs(spark, out, OUTCOME_SINK).drop("epoch")
+    """One row per request, however often it was delivered."""
+    labels = S.read_epochs(spark, out, OUTCOME_SINK)
+    first = F.min_by(F.struct("op", "authenticated", "account_id", "outcome"), "epoch").alias("first")
+    return labels.groupBy("seq").agg(first).select("seq", "first.*")
 
 
 # --------------------------------------------------------------------------- visits
@@ -239,39 +242,49 @@ def _clock(instant: Column) -> Column:
     return F.timestamp_add("MINUTE", F.floor(F.unix_seconds(instant) / 60).cast("int"), F.expr(_EPOCH))
 
 
+def _alerts(windows: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
+    """Windows with enough failures: every attempt on an unknown email is one, on a known email those with a wrong password."""
+    failures = F.when(F.col("_known"), F.col("wrong")).otherwise(F.col("attempts"))
+    return (windows.filter(F.col("attempts") >= threshold).join(known, "email", "left")
+            .select("email", "window_start", "window_end", F.coalesce(failures, F.lit(0)).alias("failures"))
+            .filter(F.col("failures") >= threshold))
+
+
+def _known_emails(logins: DataFrame) -> DataFrame:
+    return logins.select("email").distinct().withColumn("_known", F.lit(True))
+
+
 def start_failed_login_windows(spark: SparkSession, source: str, logins: DataFrame, out: str,
                                checkpoint: str, lateness: str = "3 days", threshold: int = 5,
                                max_files: int | None = None, available_now: bool = True):
     """Count failed logins per typed email in tumbling ten-minute windows of event time.
 
-    Windows are emitted once the watermark (latest event time minus
-    ``lateness``) has passed them, so each alert is written once and is final.
-    Event times are wall-clock and read as UTC, whatever the session's time zone.
+    Attempts are counted before emails are looked up, so an email under attack
+    sends one row per task and window through the shuffle. Windows are emitted
+    once the watermark (latest event time minus ``lateness``) has passed them,
+    so each alert is written once and is final. Event times are wall-clock and
+    read as UTC, whatever the session's time zone.
     """
     attempts = S.read_feed(spark, source, "login_attempts", max_files)
-    known = S.pinned(logins.select("email").distinct().withColumn("_known", F.lit(True)), "email")
-    failed = (attempts.join(known, "email", "left")
-              .filter(F.col("_known").isNull() | ~F.col("password_ok"))
-              .withColumn("_t", _instant(F.col("ts")))
-              .withWatermark("_t", lateness))
-    counts = (failed.groupBy("email", F.window("_t", "10 minutes").alias("w"))
-              .agg(F.count(F.lit(1)).alias("failures"))
-              .filter(F.col("failures") >= threshold)
+    known = S.pinned(_known_emails(logins), "email")
+    counts = (attempts.withColumn("_t", _instant(F.col("ts"))).withWatermark("_t", lateness)
+              .groupBy("email", F.window("_t", "10 minutes").alias("w"))
+              .agg(F.count(F.lit(1)).alias("attempts"), F.sum(F.when(~F.col("password_ok"), 1).otherwise(0)).alias("wrong"))
               .select("email", _clock(F.col("w.start")).alias("window_start"),
-                      _clock(F.col("w.end")).alias("window_end"), "failures"))
-    return S.start(counts, "append", S.epoch_writer(out), checkpoint, available_now, (known,))
+                      _clock(F.col("w.end")).alias("window_end"), "attempts", "wrong"))
+    write = S.epoch_writer(out, lambda closed: _alerts(closed, known, threshold))
+    return S.start(counts, "append", write, checkpoint, available_now, (known,))
 
 
-def failed_login_windows_result(spark: SparkSession, out: str, checkpoint: str,
+def failed_login_windows_result(spark: SparkSession, out: str, checkpoint: str, logins: DataFrame,
                                 threshold: int = 5) -> DataFrame:
-    """Emitted alerts plus windows still open in state once the input has ended."""
+    """Emitted alerts plus those of windows still open in state once the input has ended."""
     emitted = S.read_epochs(spark, out, ALERT_SINK).drop("epoch")
-    state = spark.read.format("statestore").load(checkpoint)
-    count_field = state.schema["value"].dataType.fieldNames()[0]
-    open_windows = state.select(
-        F.col("key.email").alias("email"),
-        _clock(F.col("key.window.start")).alias("window_start"),
-        _clock(F.col("key.window.end")).alias("window_end"),
-        F.col("value").getField(count_field).alias("failures")).filter(F.col("failures") >= threshold)
-    return emitted.unionByName(open_windows.join(emitted.select("email", "window_start"),
-                                                 ["email", "window_start"], "left_anti"))
+    state = spark.read.format("statestore").load(checkpoint).select(
+        "key", F.col("value").cast("struct<attempts:bigint,wrong:bigint>").alias("value"))
+    windows = state.select(
+        F.col("key.email").alias("email"), _clock(F.col("key.window.start")).alias("window_start"),
+        _clock(F.col("key.window.end")).alias("window_end"), "value.attempts", "value.wrong")
+    still_open = _alerts(windows, _known_emails(logins), threshold)
+    return emitted.unionByName(still_open.join(emitted.select("email", "window_start"),
+                                               ["email", "window_start"], "left_anti"))

@@ -141,7 +141,7 @@ def test_failed_login_windows_equal_batch(spark, small_root, scratch_dir):
     split_feed(small_root, "login_attempts", feed, late_copies=False, in_arrival_order=True)
     logins = read_table(spark, small_root, "email_password_logins")
     J.start_failed_login_windows(spark, feed, logins, out, ckpt, max_files=1).awaitTermination()
-    got = J.failed_login_windows_result(spark, out, ckpt)
+    got = J.failed_login_windows_result(spark, out, ckpt, logins)
     judged = login_ops.login_outcomes(read_table(spark, small_root, "login_attempts"), logins)
     want = (judged.filter(F.col("outcome") != "ok")
             .groupBy("email", F.window(F.col("ts").cast("timestamp"), "10 minutes").alias("w"))
