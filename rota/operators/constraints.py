@@ -7,6 +7,8 @@ jobs report violations and produce clean copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def ingest(tables: dict[str, DataFrame]):
+def ingest(tables: dict[str, DataFrame], settle: Callable[[DataFrame], DataFrame] = lambda rows: rows):
     """Split each store table into clean rows and quarantined rows.
 
     Returns ``(clean tables, quarantine, summary)``. Exact repeats collapse.
@@ -91,8 +93,10 @@ def ingest(tables: dict[str, DataFrame]):
     with another distinct row (every sharer goes), or for naming an account
     that is not kept. Values whose excess over a limit is only spaces are cut,
     and keys are compared as they are after the cut.
+
+    ``settle`` may store each table's judged rows. That pays if more than one of
+    the results is used, as all of them read these rows.
     """
-    reasons: dict[str, DataFrame] = {}
     distinct: dict[str, DataFrame] = {}
     for t in STORE_TABLES:
         cols = [f.name for f in SCHEMAS[t].fields]
@@ -110,7 +114,7 @@ def ingest(tables: dict[str, DataFrame]):
                 "_reasons", F.when(F.col(f"_dup_{key}").isNotNull(),
                                    F.array_append("_reasons", F.col(f"_dup_{key}"))).otherwise(F.col("_reasons"))
             ).drop(f"_dup_{key}")
-        distinct[t] = d.drop("_violations")
+        distinct[t] = settle(d.drop("_violations")) if t == "accounts" else d.drop("_violations")
     kept_ids = (distinct["accounts"].filter(F.size("_reasons") == 0)
                 .select(F.col("id").alias("account_id")).distinct().withColumn("_kept", F.lit(True)))
     for t in ACCOUNT_REFERENCES:
@@ -118,6 +122,7 @@ def ingest(tables: dict[str, DataFrame]):
         distinct[t] = d.withColumn("_reasons", F.when(
             F.col("_kept").isNull(), F.array_append("_reasons", F.lit("orphan:account_id"))
         ).otherwise(F.col("_reasons"))).drop("_kept")
+        distinct[t] = settle(distinct[t])
     clean, quarantine, summary = {}, [], []
     for t in STORE_TABLES:
         cols = [f.name for f in SCHEMAS[t].fields]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rota.operators import constraints as C
+from rota.session import written
 from rota.sources.schemas import FEEDS, STORE_TABLES
 from rota.sources.tables import read_table, write_and_publish
 
@@ -37,7 +38,7 @@ def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ingest_snapshot(spark: SparkSession, root: str, out_base: str, version: str | None = None):
     """Write the five clean tables and the quarantine, then publish them together."""
-    clean, quarantine, summary = C.ingest(store_tables(spark, root))
+    clean, quarantine, summary = C.ingest(store_tables(spark, root), written)
     return write_and_publish(spark, out_base, {**clean, "quarantine": quarantine,
                                                "ingest_summary": summary}, version)
 
