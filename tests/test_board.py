@@ -45,11 +45,21 @@ def test_labels_sections_and_ties(spark):
     assert got[(8, 8)].position == 1 and got[(8, 9)].position == 2
 
 
-def test_hot_groups_number_like_small_ones(spark, small_root):
-    items = boards.read_table(spark, small_root, "upkeep_items")
-    normal = board.due_board(items, "2024-01-15")
-    forced = board.due_board(items, "2024-01-15")
-    assert sorted(normal.collect()) == sorted(forced.collect())
+def plain_positions(rows, today):
+    """Task ids with their place in their list, counted one account at a time."""
+    order = lambda r: (r.due, r.id, r.description is not None, r.description or "", r.cooldown_days)  # nulls first
+    lists = {}
+    for r in set(rows):
+        lists.setdefault((r.account_id, r.due <= today), []).append(r)
+    return {(r.id, r.account_id, r.description, r.due, at) for tasks in lists.values()
+            for at, r in enumerate(sorted(tasks, key=order), 1)}
+
+
+def test_positions_match_a_plain_count(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        items = boards.read_table(spark, root, "upkeep_items")
+        got = {(r.id, r.account_id, r.description, r.due, r.position) for r in board.due_board(items, "2024-01-15").collect()}
+        assert got == plain_positions(items.collect(), D(2024, 1, 15))
 
 
 def test_quantiles_within_rank_tolerance(spark, odd_root):
@@ -74,14 +84,6 @@ def test_most_overdue_skips_repeats_at_the_top(spark):
     assert [r.id for r in got] == [1, 2, 3, 4, 5] and [r.rank for r in got] == [1, 2, 3, 4, 5]
 
 
-def test_some_hot_groups_mixed_with_small_ones(spark, odd_root):
-    items = boards.read_table(spark, odd_root, "upkeep_items")
-    sizes = items.groupBy("account_id").count().collect()
-    assert any(r["count"] > 20 for r in sizes) and any(r["count"] <= 20 for r in sizes)
-    assert sorted(board.due_board(items, "2024-01-15").collect()) == sorted(
-        board.due_board(items, "2024-01-15").collect())
-
-
 def test_numbering_does_not_depend_on_partitioning(spark, small_root):
     from rota.operators.ordering import number_rows
     log = boards.read_table(spark, small_root, "request_log").select("seq").dropDuplicates()
