@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rota.llm import decontaminate, mixing, near_dedup, sharding, toxicity
 from rota.llm.columns import aside, unused
-from rota.session import checkpoint_dir
+from rota.session import checkpoint_dir, written
 
 SHARDS = 40
 
@@ -38,9 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     groups = near_dedup.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(
         F.col("doc_id").alias(row), "component_id")
     # Row numbers depend on how files are split, so they only decide between equal texts of one doc_id.
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row))[row]
-    kept = rows.select(row, "doc_id", "text").join(groups, row).groupBy("component_id").agg(first.alias(row))
-    return rows.join(kept, row, "left_semi").select(docs.columns)
+    thin = rows.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row).alias("order"))
+    kept = thin.join(groups, row).groupBy("component_id").agg(F.min("order")[row].alias(row)).select(row)
+    return rows.join(written(kept), row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -48,7 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     rows, row = numbered(docs)
     found = decontaminate.find_passages(
         rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return rows.join(found.filter("n_hit = 0").select(F.col("doc_id").alias(row)), row, "left_semi").select(docs.columns)
+    clean = found.filter("n_hit = 0").select(F.col("doc_id").alias(row))
+    return rows.join(written(clean), row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
