@@ -9,17 +9,18 @@ sketch is the k smallest hashes. The steps:
    equal to their similarity, so linked sketches share most of their values
    (see ``shared_values``). That makes the rarest values of each sketch enough
    to meet in a list; values of common passages drop out.
-3. Each list ties its members to one of them, and the ties form families that
-   hold every link. A list of n members gives n - 1 ties, never all pairs.
-4. Within a family every set is compared with the set of one central member,
-   the pivot, and reduced to its difference from it. Members linked to the
-   pivot are together already. Another link needs two differences that overlap
-   by more than half, so it is found through the rarer half of each
-   (see ``_beginnings``), and confirmed exactly.
-5. A common passage may join several groups of copies in one family. Each
-   group then gets a pivot of its own, one after the other (see ``_compared``).
-
-So a family of n near copies costs about n comparisons, not n squared.
+3. Each list has one central member, its pivot. Lists of one group of copies
+   mostly agree on it, so a document has few pivots, and two linked documents
+   have at least one in common.
+4. Every set is compared with those of its pivots, and reduced to its difference
+   from each. Members linked to a pivot are together already. Another link needs
+   two differences that overlap by more than half, so it is found through the
+   rarer part of each (see ``_beginnings``), and confirmed exactly.
+5. A common passage may join many groups of copies under one pivot. Their
+   differences then form lists with pivots of their own, for all groups at once
+   (see ``_compared``).
+
+So a group of n near copies costs about n comparisons, not n squared.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ SKETCH = 48
 WORDS = BY_SPACE.copy()
 WORDS[0] = 0xFF
 
-# Pairs to look at per member of a family above which those not linked to its pivot get another one, if at least
-# GROUP members were linked to the last. Any values give the same links.
+# Pairs to look at per member of a pivot above which those not linked to it get others, if at least GROUP members
+# are linked to it. Any values give the same links.
 CROWDED, GROUP = 50, 20
-# Members of a family that must differ from its pivot in a value to make it a frequent one.
+# Members that must differ from their pivot in a value to make it a frequent one.
 FREQUENT = 50
 
 
@@ -108,10 +109,10 @@ def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             centre.append(len(p))
             delta.append(apart)
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "family", "pivot")), pa.array(linked, pa.bool_()),
+            [*(batch.column(c) for c in ("doc_id", "pivot")), pa.array(linked, pa.bool_()),
              pa.array(distance, pa.float64()), pa.array(size, pa.int64()), pa.array(centre, pa.int64()),
              lists(delta, pa.int64())],
-            ["doc_id", "family", "pivot", "linked", "distance", "size", "pivot_size", "delta"])
+            ["doc_id", "pivot", "linked", "distance", "size", "pivot_size", "delta"])
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,10 @@ def _beginnings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     and the overlap is above (|dy| - t * (|y| - |p|)) / 2. Put in one order,
     two lists that overlap by m share a value even without the last m - 1 of
     each. ``known`` is that beginning of y, and ``asked`` that of x against any
-    y. ``common`` lists the family's frequent values, rarest first; they come last.
+    y. As linked sets differ in at most |x| * (100 - percent) / percent values,
+    all but that many of either difference are in both, which shortens the
+    beginnings of members far from the pivot. ``common`` lists the frequent
+    values among the pivot's members, rarest first; they come last.
     """
     t = (100 - percent) / (100 + percent)
     for batch in batches:
@@ -136,15 +140,16 @@ def _beginnings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             if common.is_valid:
                 common = np.asarray(common.values)
                 delta = np.concatenate([delta[~np.isin(delta, common)], common[np.isin(common, delta)]])
-            most = int(np.floor((len(delta) - t * (x - p)) / 2 - 1e-9)) + 1
-            least = int(np.ceil((len(delta) - t * (x + p)) / 2 - 1e-9))
+            shared = int(np.ceil(len(delta) - x * (100 - percent) / percent - 1e-9))
+            most = max(shared, int(np.floor((len(delta) - t * (x - p)) / 2 - 1e-9)) + 1)
+            least = max(shared, int(np.ceil((len(delta) - t * (x + p)) / 2 - 1e-9)))
             apart.append(len(delta))
             known.append(delta[:max(0, len(delta) - max(1, most) + 1)])
             asked.append(delta[:0] if linked.as_py() else delta[:len(delta) - max(1, least) + 1])
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "family", "pivot", "size", "linked", "distance")),
+            [*(batch.column(c) for c in ("doc_id", "pivot", "size", "linked", "distance")),
              pa.array(apart, pa.int64()), lists(known, pa.int64()), lists(asked, pa.int64())],
-            ["doc_id", "family", "pivot", "size", "linked", "distance", "apart", "known", "asked"])
+            ["doc_id", "pivot", "size", "linked", "distance", "apart", "known", "asked"])
 
 
 def _keys(classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -160,41 +165,42 @@ def _keys(classes: DataFrame, size: int, percent: int) -> DataFrame:
         "doc_id", "key.value")
 
 
-def _pivots(members: DataFrame, keys: DataFrame) -> DataFrame:
-    """(family, pivot): the member of each family that shares most values with the others."""
-    held = members.join(keys, "doc_id")
-    counts = held.groupBy("family", "value").agg(F.count(F.lit(1)).alias("n"))
-    weights = held.join(counts, ["family", "value"]).groupBy("family", "doc_id").agg(F.sum("n").alias("weight"))
-    return weights.groupBy("family").agg(F.max_by("doc_id", "weight").alias("pivot"))
+def _pivots(keys: DataFrame) -> DataFrame:
+    """(doc_id, pivot): each document with the pivots of its lists, the members that share most values with others."""
+    counts = keys.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    held = settled(keys.join(counts, "value"))
+    weights = held.groupBy("doc_id").agg(F.struct(F.sum("n").alias("weight"), "doc_id").alias("order"))
+    pivots = held.join(weights, "doc_id").groupBy("value").agg(F.max("order")["doc_id"].alias("pivot"))
+    return held.join(pivots, "value").filter("doc_id <> pivot").select("doc_id", "pivot").distinct()
 
 
 def _crowded(parts: DataFrame) -> DataFrame:
-    """(pivot): pivots whose other members would form many pairs, although they stand for a group of copies."""
-    lists = parts.select("pivot", F.explode("asked").alias("value"), F.lit(1).alias("asks"), F.lit(0).alias("knows")).unionByName(
-        parts.filter("not linked").select("pivot", F.explode("known").alias("value"), F.lit(0).alias("asks"), F.lit(1).alias("knows")))
-    pairs = (lists.groupBy("pivot", "value").agg(F.sum("asks").alias("asks"), F.sum("knows").alias("knows"))
-             .groupBy("pivot").agg(F.sum(F.col("asks") * F.col("knows")).alias("pairs")))
+    """(pivot, pairs): pivots whose other members would form many pairs, although they stand for a group of copies."""
+    lists = parts.filter("not linked").select("pivot", F.explode("known").alias("value")).groupBy("pivot", "value").count()
+    pairs = lists.groupBy("pivot").agg(F.sum(F.col("count") * (F.col("count") - 1)).alias("pairs"))
     sizes = parts.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.count_if("linked").alias("linked"))
-    return pairs.join(sizes, "pivot").filter((F.col("pairs") > CROWDED * F.col("n")) & (F.col("linked") >= GROUP)).select("pivot")
+    return pairs.join(sizes, "pivot").filter((F.col("pairs") > CROWDED * F.col("n")) & (F.col("linked") >= GROUP)).select("pivot", "pairs")
 
 
-def _compared(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Differences of all members from a pivot of their family, and the parts through which links are found.
+def _compared(sets: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Differences of all documents from their pivots, and the parts through which links are found.
 
-    In a crowded family, the members that are not linked to the pivot are only
-    paired with those that are, and go on as a family with another pivot, which
-    finds the links among them. Linked sets are at most 1 - similarity apart,
-    so members over twice as far from the pivot have no link to its group.
+    Under a crowded pivot, the members that are not linked to it are only
+    paired with those that are. Links among them are found in the lists of
+    their differences, which get pivots as the first lists did. Linked sets are
+    at most 1 - similarity apart, so members over twice as far from the pivot
+    have no link to its group. Each round must halve the pairs left; if one
+    doesn't, they are looked at one by one.
     """
-    members, found = [], []
+    members, found, left = [], [], float("inf")
     while True:
-        pivots = settled(_pivots(families, keys))
-        centres = pivots.join(sets, pivots["pivot"] == sets["doc_id"]).select(
-            "family", "pivot", F.col("shingles").alias("pivot_shingles"))
+        pivots = settled(_pivots(keys))
+        centres = pivots.select("pivot").distinct().join(sets, F.col("pivot") == F.col("doc_id")).select(
+            "pivot", F.col("shingles").alias("pivot_shingles"))
         compared = settled(
-            sets.join(families, "doc_id").join(centres, "family").filter("doc_id <> pivot").mapInArrow(
+            sets.join(pivots, "doc_id").join(centres, "pivot").mapInArrow(
                 partial(_differences, percent=percent),
-                "doc_id long, family long, pivot long, linked boolean, distance double, size long, "
+                "doc_id long, pivot long, linked boolean, distance double, size long, "
                 "pivot_size long, delta array<long>"))
         # Settled, so that the join below may split a pivot with very many members.
         common = settled(compared.select("pivot", F.explode("delta").alias("value"))
@@ -203,24 +209,27 @@ def _compared(sets: DataFrame, families: DataFrame, keys: DataFrame, percent: in
                          .select("pivot", F.col("common.value").alias("common")))
         parts = settled(compared.join(common, "pivot", "left").mapInArrow(
             partial(_beginnings, percent=percent),
-            "doc_id long, family long, pivot long, size long, linked boolean, distance double, apart long, "
+            "doc_id long, pivot long, size long, linked boolean, distance double, apart long, "
             "known array<long>, asked array<long>"))
         crowded = settled(_crowded(parts))
         members.append(compared)
-        if crowded.isEmpty():
+        pairs = crowded.agg(F.sum("pairs")).first()[0] or 0
+        if not pairs or pairs > left / 2:
             found.append(parts)
             return reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, found)
-        marked = parts.join(crowded.withColumn("crowded", F.lit(True)), "pivot", "left")
+        left = pairs
+        marked = parts.join(crowded.select("pivot", F.lit(True).alias("crowded")), "pivot", "left")
         onward = F.col("crowded").isNotNull() & ~F.col("linked")
         reach = 2 * (100 - percent) / 100 + 1e-9
         none = F.array().cast("array<long>")
         found.append(marked.filter(~onward | (F.col("distance") <= reach))
                      .withColumn("known", F.when(onward, none).otherwise(F.col("known"))).drop("crowded"))
-        families = settled(marked.filter(onward).select("doc_id", "family"))
+        keys = settled(marked.filter(onward).select("doc_id", "pivot", F.explode("known").alias("value")).select(
+            "doc_id", F.xxhash64("pivot", "value").alias("value")))
 
 
 def _candidates(parts: DataFrame, percent: int) -> DataFrame:
-    """(pivot, a, b): pairs whose differences from one pivot may overlap enough."""
+    """(a, b, pivot): pairs whose differences from one pivot may overlap enough, each once."""
     asked = parts.select("pivot", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
                          F.col("apart").alias("apart_a"), F.posexplode("asked").alias("at_a", "value"))
     known = parts.select("pivot", F.col("doc_id").alias("b"), F.col("size").alias("size_b"),
@@ -229,7 +238,17 @@ def _candidates(parts: DataFrame, percent: int) -> DataFrame:
     rest = F.least(F.col("apart_a") - F.col("at_a"), F.col("apart_b") - F.col("at_b"))
     asks = (100 + percent) * (F.col("apart_a") + F.col("apart_b")) - (100 - percent) * (F.col("size_a") + F.col("size_b"))
     return (asked.join(known, ["pivot", "value"]).filter(F.col("a") != F.col("b"))
-            .filter(2 * (100 + percent) * rest >= asks).select("pivot", "a", "b").distinct())
+            .filter(2 * (100 + percent) * rest >= asks)
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("pivot").alias("pivot")))
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """``pairs`` (a, b, pivot) whose sketches allow a link: enough of the union's smallest values lie in both."""
+    a, b = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, size)
+    both = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
+    return (pairs.join(a, "a").join(b, "b").filter(both >= F.floor(F.size(union) * shared_values(size, percent) / size))
+            .select("pivot", "a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch: int = SKETCH) -> DataFrame:
@@ -254,19 +273,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch:
                            .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
     heads = classed.filter("n_shingles > 0 and doc_id = class_id").select("doc_id")
     keys = settled(_keys(sketches.select("doc_id", "sketch").join(heads, "doc_id"), sketch, percent))
-    hubs = keys.groupBy("value").agg(F.min("doc_id").alias("b"))
-    ties = keys.join(hubs, "value").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-    families = settled(connected_components(ties).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family")))
-    sets = settled(plain.join(families.select("doc_id"), "doc_id").mapInArrow(
+    several = settled(keys.join(keys.groupBy("value").count().filter("count > 1"), "value", "left_semi")
+                      .select("doc_id").distinct())
+    sets = settled(plain.join(several, "doc_id").mapInArrow(
         partial(_whole_sets, words=words), "doc_id long, shingles array<long>"))
-    members, parts = _compared(sets, families, keys, percent)
+    members, parts = _compared(sets, keys, percent)
 
     left, right = (members.select("pivot", F.col("doc_id").alias(c), F.col("size").alias(f"size_{c}"),
                                   F.col("delta").alias(f"delta_{c}")) for c in "ab")
     apart = F.size("delta_a") + F.size("delta_b") - 2 * F.size(F.array_intersect("delta_a", "delta_b"))
     union = (F.col("size_a") + F.col("size_b") + apart) / 2
-    confirmed = (_candidates(parts, percent).join(left, ["pivot", "a"]).join(right, ["pivot", "b"])
+    pairs = settled(_alike(_candidates(parts, percent), sketches.join(several, "doc_id"), sketch, percent))
+    confirmed = (pairs.join(left, ["pivot", "a"]).join(right, ["pivot", "b"])
                  .filter(100 * (union - apart) >= percent * union).select("a", "b"))
     links = members.filter("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     groups = connected_components(links.unionByName(confirmed)).withColumnRenamed("node", "class_id")

@@ -131,6 +131,15 @@ def test_pairs_grow_with_the_copies_of_a_shared_form(spark, monkeypatch):
     assert counted[1] <= 2 * 50 * 3 * 300 and counted[1] <= 3 * max(counted[0], 3 * 150)
 
 
+def test_groups_with_a_shared_form_are_told_apart_together(spark, monkeypatch):
+    """The rounds do not grow with the number of groups that a common passage ties to each other."""
+    rounds, crowded = [], near_dedup._crowded
+    monkeypatch.setattr(near_dedup, "_crowded", lambda parts: rounds.append(1) or crowded(parts))
+    got = near_dedup.near_duplicates(docs(spark, copies_of_forms(8, 60, np.random.default_rng(2))), words=3, percent=80)
+    assert [r.doc_id for r in got.filter("kept").orderBy("doc_id").collect()] == list(range(0, 480, 60))
+    assert len(rounds) <= 3
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     m = rng.integers(-20, 20, (300, 24)) * rng.integers(1, 4, (300, 1))
