@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rota.llm.settled import settled
+from rota.llm.settled import settled_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Repeated edges are allowed; loops and nulls are ignored.
     """
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna().filter("a <> b")
-    both = settled(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both = settled_table(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     degree = F.least(F.count(F.lit(1)), F.lit(1 << 22))
     order = both.groupBy("a").agg((F.pmod(F.xxhash64("a"), F.lit(1 << 40)) - degree * (1 << 40)).alias("order_a"))
     both = both.join(order, "a").join(order.select(F.col("a").alias("b"), F.col("order_a").alias("order_b")), "b")
@@ -31,10 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.least(F.min(F.struct(F.col("order_b").alias("order"), F.col("b").alias("node"))),
                         F.struct(F.col("order_a").alias("order"), F.col("a").alias("node")))
         step = both.groupBy("a", "order_a").agg(first.alias("near")).select("a", "near")
-        merged = settled(step.join(step.select(F.col("a").alias("via"), F.col("near").alias("to")),
+        merged = settled_table(step.join(step.select(F.col("a").alias("via"), F.col("near").alias("to")),
                                    F.col("near.node") == F.col("via")).select("a", "to"))
         rounds.append(merged)
-        both = settled(both.select("a", "b").join(merged, "a").select("b", F.col("to").alias("x"))
+        both = settled_table(both.select("a", "b").join(merged, "a").select("b", F.col("to").alias("x"))
                        .join(merged.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
                        .filter("x.node <> y.node")
                        .select(F.col("x.node").alias("a"), F.col("x.order").alias("order_a"),
@@ -43,6 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merged in rounds[1:]:
         later = merged.select(F.col("a").alias("root"), F.col("to.node").alias("up"))
         roots = roots.join(later, "root", "left").select("node", F.coalesce("up", "root").alias("root"))
-    roots = settled(roots)
+    roots = settled_table(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")

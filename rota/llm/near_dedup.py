@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.llm.components import connected_components
-from rota.llm.settled import settled
+from rota.llm.settled import settled_table
 from rota.llm.words import BY_SPACE, lists, word_slices
 
 SKETCH = 48
@@ -168,7 +168,7 @@ def _keys(classes: DataFrame, size: int, percent: int) -> DataFrame:
 def _pivots(keys: DataFrame) -> DataFrame:
     """(doc_id, pivot): each document with the pivots of its lists, the members that share most values with others."""
     counts = keys.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    held = settled(keys.join(counts, "value"))
+    held = settled_table(keys.join(counts, "value"))
     weights = held.groupBy("doc_id").agg(F.struct(F.sum("n").alias("weight"), "doc_id").alias("order"))
     pivots = held.join(weights, "doc_id").groupBy("value").agg(F.max("order")["doc_id"].alias("pivot"))
     return held.join(pivots, "value").filter("doc_id <> pivot").select("doc_id", "pivot").distinct()
@@ -194,24 +194,24 @@ def _compared(sets: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame
     """
     members, found, left = [], [], float("inf")
     while True:
-        pivots = settled(_pivots(keys))
+        pivots = settled_table(_pivots(keys))
         centres = pivots.select("pivot").distinct().join(sets, F.col("pivot") == F.col("doc_id")).select(
             "pivot", F.col("shingles").alias("pivot_shingles"))
-        compared = settled(
+        compared = settled_table(
             sets.join(pivots, "doc_id").join(centres, "pivot").mapInArrow(
                 partial(_differences, percent=percent),
                 "doc_id long, pivot long, linked boolean, distance double, size long, "
                 "pivot_size long, delta array<long>"))
         # Settled, so that the join below may split a pivot with very many members.
-        common = settled(compared.select("pivot", F.explode("delta").alias("value"))
+        common = settled_table(compared.select("pivot", F.explode("delta").alias("value"))
                          .groupBy("pivot", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FREQUENT)
                          .groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
                          .select("pivot", F.col("common.value").alias("common")))
-        parts = settled(compared.join(common, "pivot", "left").mapInArrow(
+        parts = settled_table(compared.join(common, "pivot", "left").mapInArrow(
             partial(_beginnings, percent=percent),
             "doc_id long, pivot long, size long, linked boolean, distance double, apart long, "
             "known array<long>, asked array<long>"))
-        crowded = settled(_crowded(parts))
+        crowded = settled_table(_crowded(parts))
         members.append(compared)
         pairs = crowded.agg(F.sum("pairs")).first()[0] or 0
         if not pairs or pairs > left / 2:
@@ -222,9 +222,9 @@ def _compared(sets: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame
         onward = F.col("crowded").isNotNull() & ~F.col("linked")
         reach = 2 * (100 - percent) / 100 + 1e-9
         none = F.array().cast("array<long>")
-        found.append(marked.filter(~onward | (F.col("distance") <= reach))
-                     .withColumn("known", F.when(onward, none).otherwise(F.col("known"))).drop("crowded"))
-        keys = settled(marked.filter(onward).select("doc_id", "pivot", F.explode("known").alias("value")).select(
+        found.append(settled_table(marked.filter(~onward | (F.col("distance") <= reach))
+                             .withColumn("known", F.when(onward, none).otherwise(F.col("known"))).drop("crowded")))
+        keys = settled_table(marked.filter(onward).select("doc_id", "pivot", F.explode("known").alias("value")).select(
             "doc_id", F.xxhash64("pivot", "value").alias("value")))
 
 
@@ -264,18 +264,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch:
     doc_id that links lead to, itself included) and kept (true for that one).
     """
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = settled(plain.mapInArrow(
+    sketches = settled_table(plain.mapInArrow(
         partial(_sketches, words=words, size=sketch),
         "doc_id long, n_shingles long, sum long, xor long, sketch array<long>"))
     same = ["n_shingles", "sum", "xor"]
     firsts = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    classed = settled(sketches.drop("sketch").join(firsts, same, "left")
+    classed = settled_table(sketches.drop("sketch").join(firsts, same, "left")
                            .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
     heads = classed.filter("n_shingles > 0 and doc_id = class_id").select("doc_id")
-    keys = settled(_keys(sketches.select("doc_id", "sketch").join(heads, "doc_id"), sketch, percent))
-    several = settled(keys.join(keys.groupBy("value").count().filter("count > 1"), "value", "left_semi")
+    keys = settled_table(_keys(sketches.select("doc_id", "sketch").join(heads, "doc_id"), sketch, percent))
+    several = settled_table(keys.join(keys.groupBy("value").count().filter("count > 1"), "value", "left_semi")
                       .select("doc_id").distinct())
-    sets = settled(plain.join(several, "doc_id").mapInArrow(
+    sets = settled_table(plain.join(several, "doc_id").mapInArrow(
         partial(_whole_sets, words=words), "doc_id long, shingles array<long>"))
     members, parts = _compared(sets, keys, percent)
 
@@ -283,7 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, sketch:
                                   F.col("delta").alias(f"delta_{c}")) for c in "ab")
     apart = F.size("delta_a") + F.size("delta_b") - 2 * F.size(F.array_intersect("delta_a", "delta_b"))
     union = (F.col("size_a") + F.col("size_b") + apart) / 2
-    pairs = settled(_alike(_candidates(parts, percent), sketches.join(several, "doc_id"), sketch, percent))
+    pairs = settled_table(_alike(_candidates(parts, percent), sketches.join(several, "doc_id"), sketch, percent))
     confirmed = (pairs.join(left, ["pivot", "a"]).join(right, ["pivot", "b"])
                  .filter(100 * (union - apart) >= percent * union).select("a", "b"))
     links = members.filter("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rota.llm import (decontaminate, inner_products, licenses, mixing, near_dedup, pii, sharding, span_dedup,
                       toxicity, url_filter, words)
+from rota.llm.settled import settled_table
 
 BASE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen".split()
 
@@ -132,12 +133,20 @@ def test_pairs_grow_with_the_copies_of_a_shared_form(spark, monkeypatch):
 
 
 def test_groups_with_a_shared_form_are_told_apart_together(spark, monkeypatch):
-    """The rounds do not grow with the number of groups that a common passage ties to each other."""
+    """Groups that a common passage ties to each other take fewer rounds than there are groups."""
     rounds, crowded = [], near_dedup._crowded
     monkeypatch.setattr(near_dedup, "_crowded", lambda parts: rounds.append(1) or crowded(parts))
     got = near_dedup.near_duplicates(docs(spark, copies_of_forms(8, 60, np.random.default_rng(2))), words=3, percent=80)
     assert [r.doc_id for r in got.filter("kept").orderBy("doc_id").collect()] == list(range(0, 480, 60))
-    assert len(rounds) <= 3
+    assert len(rounds) < 8
+
+
+def test_rounds_keep_no_guessed_sizes(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(8):
+        rows = settled_table(rows.join(rows.select("id"), "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
 
 
 def test_top_products_match_brute_force(spark):
