@@ -26,7 +26,7 @@ from rota.functions import text as X
 from rota.operators import items as item_ops
 from rota.operators.logins import CSRF_LIMIT, EMAIL_LIMIT, HASH_LIMIT, KEY_LIMIT, LOGIN_COLUMNS, TOKEN_LIMIT
 from rota.operators.ordering import number_rows
-from rota.operators.requests import decoded_rows, refusal
+from rota.operators.requests import CSRF_OPS, decoded_rows, refusal
 from rota.operators.sessions import SESSION_COLUMNS, live_at
 from rota.session import written
 
@@ -96,45 +96,46 @@ def _first(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("since").alias("since"))
 
 
-def _with_session(requests: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Requests with the session behind their cookie at that moment, the oldest of several; repeats of a seq collapse."""
-    s = sessions.select(F.struct("since", "id", "account_id", "csrf_token").alias("_session"),
-                        F.col("session_token").alias("_token"), "created_at", "expires_at", "closed")
-    there = (live_at(F.col("ts"), F.col("created_at"), F.col("expires_at")) & (F.col("_session.since") < F.col("seq"))
+def _sessions_of(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """(seq, session): the session behind each request's cookie at that moment, the oldest of several."""
+    s = sessions.withColumnsRenamed({"account_id": "_account", "csrf_token": "_csrf"})
+    there = (live_at(F.col("ts"), F.col("created_at"), F.col("expires_at")) & (F.col("since") < F.col("seq"))
              & (F.col("closed").isNull() | (F.col("closed") >= F.col("seq"))))
-    # Requests without a cookie get a key of their own, so that they spread.
-    key = F.coalesce("session_token", F.col("seq").cast("string"))
-    found = requests.join(s, (key == F.col("_token")) & F.col("session_token").isNotNull() & there, "left")
-    rest = [F.any_value(c).alias(c) for c in requests.columns if c != "seq"]
-    return found.groupBy("seq").agg(F.min("_session").alias("session"), *rest).withColumns({
-        "authenticated": F.col("session").isNotNull(), "account_id": F.col("session.account_id"),
-        "csrf_token": F.col("session.csrf_token")})
+    csrf = F.when(F.col("op").isin(*CSRF_OPS), F.col("_csrf"))  # no other request is compared with it
+    return requests.select("seq", "ts", "op", "session_token").join(s, "session_token").filter(there).groupBy("seq").agg(
+        F.min(F.struct("since", "id", F.col("_account").alias("account_id"), csrf.alias("csrf_token"))).alias("session"))
 
 
-def _look_up(requests: DataFrame, key: Column, table: DataFrame, column: str, out: str, value: str = "since") -> DataFrame:
-    """``out``: the ``value`` that ``table`` had for ``key`` before each request, or null. A null key finds nothing."""
-    spread = F.coalesce(key, F.lit(-1) - F.col("seq")) if dict(table.dtypes)[column] == "bigint" else F.coalesce(
-        key, F.col("seq").cast("string"))
-    known = table.select(F.col(column).alias("_key"), F.col("since").alias("_since"), F.col(value).alias(out))
-    return requests.join(known, (spread == F.col("_key")) & key.isNotNull() & (F.col("_since") < F.col("seq")),
-                         "left").drop("_key", "_since")
+def _look_up(keys: DataFrame, table: DataFrame, column: str, out: str, value: str = "since") -> DataFrame:
+    """(seq, ``out``): the ``value`` that ``table`` had for the key of each request before it. ``keys`` holds seq and key."""
+    known = table.select(F.col(column).alias("key"), "since", F.col(value).alias(out))
+    return keys.join(known, "key").filter("since < seq").groupBy("seq").agg(F.min(out).alias(out))
 
 
 def _judged(requests: DataFrame, store: Store) -> DataFrame:
     """Requests with ``session``, ``account_id``, ``outcome`` and ``owner``, the account of a session they open.
 
-    Tests that need the task table are left out.
+    Tests that need the task table are left out. Look-ups take the keys of the
+    requests that ask for them, so that whole requests are shuffled once, by
+    ``seq``. Repeats of a ``seq`` collapse.
     """
     op = F.col("op")
-    r = _with_session(requests, store.sessions).withColumn("outcome", refusal())
+
+    def keys(column: str, *ops: str) -> DataFrame:
+        return requests.filter(op.isin(*ops)).select("seq", F.col(column).alias("key"))
+
+    callers = _sessions_of(requests.filter(op.isin("add_login", "change_password", "create")), store.sessions).select(
+        "seq", F.col("session.account_id").alias("key"))
+    r = requests.drop("session_token").repartition("seq").dropDuplicates(["seq"])
+    for found in (_sessions_of(requests, store.sessions),
+                  _look_up(keys("stored_email", "login", "add_login"), store.emails, "email", "email_owner", "account_id"),
+                  _look_up(callers, store.holders, "account_id", "has_login"),
+                  _look_up(callers, store.accounts, "account_id", "has_account"),
+                  _look_up(keys("bootstrap_secret", "bootstrap"), store.keys, "key", "used")):
+        r = r.join(found, "seq", "left")
+    r = r.withColumns({"authenticated": F.col("session").isNotNull(), "account_id": F.col("session.account_id"),
+                       "csrf_token": F.col("session.csrf_token")}).withColumn("outcome", refusal())
     passed = F.col("outcome") == "ok"
-    r = _look_up(r, F.when(passed & op.isin("login", "add_login"), F.col("stored_email")), store.emails, "email",
-                 "email_owner", "account_id")
-    r = _look_up(r, F.when(passed & op.isin("add_login", "change_password"), F.col("account_id")), store.holders,
-                 "account_id", "has_login")
-    r = _look_up(r, F.when(passed & op.isin("add_login", "create"), F.col("account_id")), store.accounts,
-                 "account_id", "has_account")
-    r = _look_up(r, F.when(passed & (op == "bootstrap"), F.col("bootstrap_secret")), store.keys, "key", "used")
     key, new_hash = F.col("bootstrap_secret"), F.col("password_hash")
     long_tokens = _over("new_session_token", TOKEN_LIMIT) | _over("new_csrf_token", CSRF_LIMIT)
     no_tokens = F.col("new_session_token").isNull() | F.col("new_csrf_token").isNull()

@@ -42,10 +42,13 @@ def replay_plain_log(tables: dict[str, DataFrame], log: DataFrame, last_id: int
     if last_id is None:
         last_id = F.coalesce(tables["upkeep_items"].select(F.max("id")).scalar(), F.lit(0))
     op, _ = route(F.col("method"), F.col("path"))
-    creates = number_rows(log.filter(op == "create").select("seq").distinct(), [F.col("seq")], "new_item_id", last_id)
+    create = F.coalesce(op == "create", F.lit(False))
+    creates = log.filter(create)
+    ids = number_rows(creates.select("seq").distinct(), [F.col("seq")], "new_item_id", last_id)
+    log = creates.join(ids, "seq", "left").unionByName(log.filter(~create), allowMissingColumns=True)
     missing = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["replay_log"].fields
                if f.name not in (*log.columns, "new_item_id")}
-    new, outcomes = replay.replay_log(tables, log.join(creates, "seq", "left").withColumns(missing))
+    new, outcomes = replay.replay_log(tables, log.withColumns(missing))
     before_handler = ("not_found", "unauthenticated", "bad_path", "bad_form", "csrf_mismatch")
     return new, outcomes.withColumn("outcome", F.when(
         F.col("op").isin(*NEEDS_SECRETS) & ~F.col("outcome").isin(*before_handler), "not_applied").otherwise(F.col("outcome")))

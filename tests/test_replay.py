@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 from collections import Counter
 from urllib.parse import urlencode
 
@@ -259,3 +260,28 @@ def test_dense_random_logs_equal_one_request_at_a_time(spark, seed):
     tables = {t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in stored.items()}
     log = spark.createDataFrame(random_log(random.Random(seed), 120), SCHEMAS["replay_log"])
     assert_same_as_one_by_one(tables, log, *operator.replay_log(tables, log))
+
+
+def _made_up_log(spark):
+    """A log for the tests below, with made-up tokens, and the store before it."""
+    tables = {t: spark.createDataFrame([], SCHEMAS[t]) for t in STORE_TABLES}
+    tables["accounts"] = spark.createDataFrame([(1, None)], SCHEMAS["accounts"])
+    tables["sessions"] = spark.createDataFrame([(9, 1, "tok", None, T(2024, 2, 1), "csrf")], SCHEMAS["sessions"])
+    ts, rest = T(2024, 1, 10, 8), (None,) * 8
+    return tables, spark.createDataFrame([
+        (1, ts, "POST", "/core/upkeep/complete/5", "tok", "csrf_token=csrf", *rest),
+        (2, ts, "POST", "/core/upkeep", "tok", "title=New&cooldown=3&csrf_token=csrf", *rest),
+    ], SCHEMAS["replay_log"])
+
+
+def test_whole_requests_are_shuffled_once(spark, capsys):
+    tables, log = _made_up_log(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        requests = operator.written(operator.decoded_log(log))
+        operator._judged(requests, operator.Store.of(tables, requests)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    steps = re.findall(r"^\(\d+\) Exchange\nInput[^\n]*", capsys.readouterr().out, re.M)
+    assert len([s for s in steps if "title#" in s]) == 1
