@@ -33,6 +33,8 @@ from rota.session import written
 SIGN_IN_OPS = ("login", "bootstrap", "logout", "add_login")
 FACTS = ("confirm_ok", "password_ok", "password_hash", "configured_key",
          "new_session_token", "new_csrf_token", "new_item_id", "new_account_id")
+# What is read of a request once it is judged.
+JUDGED = ("seq", "ts", "op", "account_id", "outcome", "item_id", "title", "cooldown", "due_date", "new_item_id", "password_hash")
 STORED = -2**63  # stands for the seq of rows that were there before the log
 
 
@@ -216,8 +218,9 @@ def _task_changes(items: DataFrame, judged: DataFrame):
 
 def decoded_log(log: DataFrame) -> DataFrame:
     """The requests of ``log`` as the replay reads them, a row each; repeated deliveries may stay."""
-    return decoded_rows(log, keep=FACTS).withColumn("stored_email", F.when(
-        F.col("op") == "add_login", X.fit(F.col("email"), EMAIL_LIMIT)).otherwise(F.col("email")))
+    return decoded_rows(log, keep=FACTS).drop("form_csrf_token").withColumns({
+        "stored_email": F.when(F.col("op") == "add_login", X.fit(F.col("email"), EMAIL_LIMIT)).otherwise(F.col("email")),
+        "sent_csrf_token": F.when(F.col("op").isin(*CSRF_OPS), F.col("sent_csrf_token"))})
 
 
 def _applied(tables: dict[str, DataFrame], decoded: DataFrame):
@@ -225,7 +228,7 @@ def _applied(tables: dict[str, DataFrame], decoded: DataFrame):
     requests = written(decoded)
     before = Store.of(tables, requests)
     effects = _settled_effects(requests, before)
-    judged = written(_judged(requests, before.after(effects)))
+    judged = written(_judged(requests, before.after(effects)).select(*JUDGED, F.col("session.since").alias("session_since")))
     items, handled = _task_changes(tables["upkeep_items"], judged)
     return effects, judged.join(handled, "seq", "left").withColumn("outcome", F.coalesce("handled", "outcome")), items
 
@@ -255,7 +258,7 @@ def visits(tables: dict[str, DataFrame], decoded: DataFrame) -> DataFrame:
     """
     effects, judged, _ = _applied(tables, decoded)
     changed = F.col("op").isin("create", *item_ops.OPS) & (F.col("outcome") == "ok")
-    used = judged.filter(F.col("session.since") != STORED).groupBy(F.col("session.since").alias("seq")).agg(
+    used = judged.filter(F.col("session_since") != STORED).groupBy(F.col("session_since").alias("seq")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(changed).alias("changes"), F.max("ts").alias("last_request_at"),
         F.bool_or((F.col("op") == "logout") & (F.col("outcome") == "ok")).alias("signed_out"))
     opened = effects.filter("op in ('login', 'bootstrap')").select(

@@ -285,3 +285,8 @@ def test_whole_requests_are_shuffled_once(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     steps = re.findall(r"^\(\d+\) Exchange\nInput[^\n]*", capsys.readouterr().out, re.M)
     assert len([s for s in steps if "title#" in s]) == 1
+
+
+def test_only_tokens_that_are_compared_are_kept(spark):
+    _, log = _made_up_log(spark)
+    assert {r.seq: r.sent_csrf_token for r in operator.decoded_log(log).collect()} == {1: None, 2: "csrf"}
