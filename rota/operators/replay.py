@@ -223,9 +223,8 @@ def decoded_log(log: DataFrame) -> DataFrame:
         "sent_csrf_token": F.when(F.col("op").isin(*CSRF_OPS), F.col("sent_csrf_token"))})
 
 
-def _applied(tables: dict[str, DataFrame], decoded: DataFrame):
-    """(accepted sign-in requests, all judged requests, new task table)."""
-    requests = written(decoded)
+def _applied(tables: dict[str, DataFrame], requests: DataFrame):
+    """(accepted sign-in requests, all judged requests, new task table). ``requests`` is read several times."""
     before = Store.of(tables, requests)
     effects = _settled_effects(requests, before)
     judged = written(_judged(requests, before.after(effects)).select(*JUDGED, F.col("session.since").alias("session_since")))
@@ -244,7 +243,7 @@ def replay_log(tables: dict[str, DataFrame], log: DataFrame):
     Returns ``(new tables, outcomes)``; outcomes are seq, op, account_id (of the
     caller's session) and outcome. The new tables hold distinct rows.
     """
-    effects, judged, items = _applied(tables, decoded_log(log))
+    effects, judged, items = _applied(tables, written(decoded_log(log)))
     outcomes = judged.select("seq", "op", "account_id", "outcome")
     return {**_changed_accounts(tables, effects, judged), "upkeep_items": items}, outcomes
 
@@ -252,7 +251,7 @@ def replay_log(tables: dict[str, DataFrame], log: DataFrame):
 def visits(tables: dict[str, DataFrame], decoded: DataFrame) -> DataFrame:
     """What is done with each session that a login or a one-time key opens in the log.
 
-    ``decoded`` comes from :func:`decoded_log`. Columns: seq (of the opening
+    ``decoded`` comes from :func:`decoded_log` and is best stored, as it is read several times. Columns: seq (of the opening
     request), account_id, opened_at, requests (sent with the session, whatever
     their outcome), changes (accepted ones to tasks), last_request_at and signed_out.
     """

@@ -290,3 +290,16 @@ def test_whole_requests_are_shuffled_once(spark, capsys):
 def test_only_tokens_that_are_compared_are_kept(spark):
     _, log = _made_up_log(spark)
     assert {r.seq: r.sent_csrf_token for r in operator.decoded_log(log).collect()} == {1: None, 2: "csrf"}
+
+
+def test_visits_read_a_stored_log_without_another_copy(spark, monkeypatch):
+    tables, log = _made_up_log(spark)
+    stored, copied, write = operator.written(operator.decoded_log(log)), [], operator.written
+
+    def recorded(df):
+        out = write(df)
+        copied.append(out.count() if "sent_csrf_token" in out.columns else 0)
+        return out
+
+    monkeypatch.setattr(operator, "written", recorded)
+    assert operator.visits(tables, stored).count() == 0 and not any(copied)
