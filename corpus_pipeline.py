@@ -32,6 +32,20 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.sparkSession.read.parquet(path), row
 
 
+def chosen(rows: DataFrame, row: str, kept: DataFrame) -> DataFrame:
+    """The ``rows`` whose number is in ``kept``, a table of the column ``row``.
+
+    The numbers are joined as bitmaps, one bit for each row, which stay small
+    enough to send to the documents. So texts need no shuffle.
+    """
+    block, bits = unused(rows, "_block"), unused(rows, "_bits")
+    bit = F.bitmap_bit_position(row)
+    maps = written(kept.groupBy(F.bitmap_bucket_number(row).alias(block)).agg(F.bitmap_construct_agg(bit).alias(bits)))
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn(block, F.bitmap_bucket_number(row)).join(maps, block)
+            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group whose members share 80% of their five-word shingles: the one with the smallest doc_id."""
     rows, row = numbered(docs)
@@ -40,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     # Row numbers depend on how files are split, so they only decide between equal texts of one doc_id.
     thin = rows.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row).alias("order"))
     kept = thin.join(groups, row).groupBy("component_id").agg(F.min("order")[row].alias(row)).select(row)
-    return rows.join(written(kept), row, "left_semi").select(docs.columns)
+    return chosen(rows, row, kept).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,7 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     found = decontaminate.find_passages(
         rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
     clean = found.filter("n_hit = 0").select(F.col("doc_id").alias(row))
-    return rows.join(written(clean), row, "left_semi").select(docs.columns)
+    return chosen(rows, row, clean).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

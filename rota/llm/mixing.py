@@ -138,7 +138,7 @@ def _mixed(docs: DataFrame, size: Column, sources: Column, weights: Sequence[flo
     # Large documents are drawn one by one and go first or last, so that small ones fill the rest closely.
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     large = F.when(F.col("mix_size") * 50 <= F.col("_rest"), 1).when(draw < F.col("_share"), 0).otherwise(2)
-    sized = sized.join(plan, "_pattern").withColumn("_order", large + draw).withColumn(
+    sized = sized.join(F.broadcast(plan), "_pattern").withColumn("_order", large + draw).withColumn(
         "_bucket", F.floor(F.col("_order") * BUCKETS))
     thin = sized.select("doc_id", "mix_size", "_pattern", "_order", "_bucket", "_rest")
     # The order is summed by buckets first, then by document inside the bucket in which it ends.
@@ -155,7 +155,8 @@ def _mixed(docs: DataFrame, size: Column, sources: Column, weights: Sequence[flo
     ends = ends.join(last, ["_pattern", "_end"], "left").select("_pattern", "_end", "_until")
     more = (F.col("_bucket") < F.col("_end")) | ((F.col("_bucket") == F.col("_end")) & F.coalesce(
         F.struct("_order", "doc_id") <= F.col("_until"), F.lit(False)))
-    return (sized.join(ends, "_pattern", "left").join(stats, "_first")
+    # One row per pattern and per source: sent to the documents, so that these stay where they are.
+    return (sized.join(F.broadcast(ends), "_pattern", "left").join(F.broadcast(stats), "_first")
             .withColumn("mix_copies", F.when(F.col("mix_size") == 0, 0).otherwise(
                 F.col("_whole") + F.when(more, 1).otherwise(0)).cast("int"))
             .drop(*HELPERS))

@@ -339,6 +339,29 @@ def test_documents_without_or_with_repeated_ids(spark, odd_root):
     assert corpus_pipeline.drop_contaminated(spark, table, odd_root).count() == 5
 
 
+def test_rows_are_chosen_without_a_shuffle_of_texts(spark, scratch_dir, capsys):
+    spark.range(0, 200_000, 1, 3).select(
+        F.monotonically_increasing_id().alias("_row"), F.md5(F.col("id").cast("string")).alias("text")).write.parquet(scratch_dir + "/rows")
+    rows = spark.read.parquet(scratch_dir + "/rows")
+    want = rows.filter("hash(_row) % 3 <> 0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # below the size of the numbers themselves
+    try:
+        got = corpus_pipeline.chosen(rows, "_row", want.select("_row"))
+        got.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_mixed_documents_stay_where_they_are(spark, capsys):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), (F.col("id") % 3).cast("string").alias("source"))
+    mixing.mix(docs, mixing.words(), F.array("source"), (5, 2, 1)).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("SortMergeJoin" in line for line in joins[:2])
+
+
 def test_pipeline_on_all_documents(spark, odd_root):
     out = corpus_pipeline.run(spark, odd_root)
     counts = [r["count"] for r in out.groupBy("shard").count().collect()]
